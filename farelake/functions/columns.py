@@ -52,10 +52,14 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in names]
 
 
+def constant(value: list, kind: T.DataType | str) -> Column:
+    """A list, possibly nested, as one literal. `lit` would make a call to Spark for each element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
+
+
 def each_of(rows: Iterable[Sequence], schema: T.StructType) -> Column:
     """A generator that repeats its input row once for each of a few rows given as arguments."""
-    records = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
-    return F.inline(F.from_json(F.lit(records), T.ArrayType(schema)))
+    return F.inline(constant([dict(zip(schema.names, row)) for row in rows], T.ArrayType(schema)))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:

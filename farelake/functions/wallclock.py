@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import ColumnOrName, column
+from farelake.functions.columns import ColumnOrName, column, constant
 
 MINUTE = 60
 HOUR = 3600
@@ -18,6 +18,9 @@ MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1)
 
+# Looking a month up is several times faster than formatting it for each row.
+_MONTHS = [f"{month:02d}" for month in range(1, 13)]
+
 
 def wall_time(moment: datetime) -> Column:
     """A naive datetime as a literal with the same wall-clock reading."""
@@ -53,9 +56,9 @@ def window_number(time: ColumnOrName, length: Column | int) -> Column:
     return F.floor(epoch_seconds(time) / length)
 
 
-def window_start(time: ColumnOrName, length: Column | int) -> Column:
-    """The start of the window of `length` seconds that holds the time."""
-    return from_epoch_seconds(window_number(time, length) * length)
+def window_start(time: ColumnOrName, length: int) -> Column:
+    """A grouping key: the start of the window of `length` seconds. Rows without a time drop out."""
+    return F.window(time, f"{length} seconds")["start"]
 
 
 def year_text(time: ColumnOrName) -> Column:
@@ -65,7 +68,7 @@ def year_text(time: ColumnOrName) -> Column:
 
 def month_text(time: ColumnOrName) -> Column:
     """The time's month as MM."""
-    return F.lpad(F.month(time).cast("string"), 2, "0")
+    return F.element_at(constant(_MONTHS, "array<string>"), F.month(time))
 
 
 def period_text(time: ColumnOrName) -> Column:

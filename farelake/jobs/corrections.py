@@ -12,7 +12,7 @@ from farelake.operators.cleaning import LIMITS, SURVIVOR_ORDER, Limits, enrich,
 from farelake.operators.zones import ZONE_NAMES, with_zone_names
 from farelake.schemas import FEED_PERIOD, TRIP
 from farelake.sources.partitioned import PartitionedTable
-from farelake.sources.storage import materialize
+from farelake.sources.storage import materialize, materialize_measured
 
 _IDENTITY = [*TRIP, "taxi_type"]
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount", "tip_pct")
@@ -35,43 +35,47 @@ def late_trips(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     )
 
 
+def _amend(trips: DataFrame, late: DataFrame) -> DataFrame:
+    """The trips, with the amounts of their late version where they have one."""
+    amendments = late.withColumn("tip_pct", tip_pct()).select(
+        *_IDENTITY, F.struct(*_AMOUNTS).alias("late")
+    )
+    amounts = F.coalesce("late", F.struct(*_AMOUNTS))
+    amended = trips.join(amendments, _IDENTITY, "left")
+    return amended.withColumns({name: amounts[name] for name in _AMOUNTS})
+
+
 def merge_late_trips(
     table: PartitionedTable, rows: DataFrame, zones: DataFrame, limits: Limits = LIMITS
 ) -> DataFrame:
     """Upsert the `late_trips` among normalized rows, which a monthly load would discard.
 
     Every stored copy of a late trip takes its amounts, wherever it is filed; a trip that is not
-    stored is inserted. Returns each partition's rows, inserts, updates and fares afterwards.
+    stored is appended. Returns each partition's rows, inserts, updates and fares afterwards.
     """
     table.recover()
-    late = materialize(late_trips(rows, limits))
+    pickup_month = period_text("pickup_datetime")
+    late, measured = materialize_measured(
+        late_trips(rows, limits), months=F.collect_set(pickup_month)
+    )
     matches = materialize(
         table.read()
+        .where(pickup_month.isin(list(measured["months"])))
         .join(late, _IDENTITY, "left_semi")
-        .groupBy(*TRIP, *FEED_PERIOD)
-        .agg(F.count("*").alias("copies"))
+        .select(*TRIP, *FEED_PERIOD)
     )
-    new = late.join(matches, _IDENTITY, "left_anti")
+    new = late.join(matches.select(_IDENTITY).distinct(), _IDENTITY, "left_anti")
+
+    outdated = table.partitions_of(matches)
+    table.rewrite(outdated, _amend(table.read(outdated), late))
+    table.append(table.gathered(enrich(new, zones)))
+
     changes = (
         new.select(*FEED_PERIOD, F.lit(1).alias("inserted"), F.lit(0).alias("updated"))
-        .union(matches.select(*FEED_PERIOD, F.lit(0), "copies"))
+        .union(matches.select(*FEED_PERIOD, F.lit(0), F.lit(1)))
         .groupBy(*FEED_PERIOD)
         .agg(F.sum("inserted").alias("inserted_rows"), F.sum("updated").alias("updated_rows"))
     )
-
-    affected = table.partitions_of(changes)
-    amendments = late.withColumn("tip_pct", tip_pct()).select(
-        *_IDENTITY, F.struct(*_AMOUNTS).alias("late")
-    )
-    amounts = F.coalesce("late", F.struct(*_AMOUNTS))
-    amended = (
-        table.read(affected)
-        .join(amendments, _IDENTITY, "left")
-        .withColumns({name: amounts[name] for name in _AMOUNTS})
-        .drop("late")
-    )
-    table.rewrite(affected, amended.unionByName(enrich(new, zones)))
-
     return (
         partition_totals(table.read())
         .join(changes, list(FEED_PERIOD), "left")

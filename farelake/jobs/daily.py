@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs import gold, silver
@@ -13,6 +13,7 @@ from farelake.lake import Lake
 from farelake.operators.freshness import bronze_freshness
 from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, BOOLEAN, INT, STRING, schema_of
+from farelake.session import together
 from farelake.sources.bronze import list_objects
 from farelake.sources.partitioned import PartitionedTable
 
@@ -64,10 +65,14 @@ def run_period(
     require_fresh_bronze(spark, lake.bronze, period, now or datetime.now(UTC).replace(tzinfo=None))
     silver.load_month(spark, period, lake.bronze, lake.silver)
     silver.register_silver(spark, lake)
-    tests = gold.full_refresh(spark, lake)
-    validation = gold.validate(spark, lake, [period])
+    gold.build_marts(spark, lake)
+    tests, validation = together(
+        spark,
+        lambda: gold.run_data_tests(spark, lake),
+        lambda: gold.validate(spark, lake, [period]),
+    )
 
-    def count(rows: DataFrame):
+    def count(rows: DataFrame) -> Column:
         return rows.agg(F.count("*")).scalar()
 
     trips = spark.table(lake.table(silver.SILVER_TABLE))
@@ -81,6 +86,6 @@ def run_period(
     )
     succeeded = (F.col("failed_tests") == 0) & F.col("total_trips").eqNullSafe(F.col("silver_rows"))
     runs = run_log(spark, lake)
-    runs.replace(period, outcome.withColumn("succeeded", succeeded))
+    runs.store(outcome.withColumn("succeeded", succeeded))
     log.info("the run of %s is complete", period)
     return runs.read([period])

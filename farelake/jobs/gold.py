@@ -71,7 +71,7 @@ def refresh_period(spark: SparkSession, lake: Lake, period: Period) -> None:
     def refresh(name: str) -> None:
         mart = MARTS[name](staged)
         files = _mart_files(lake, name, mart)
-        files.replace(period, mart)
+        files.replace([period], mart)
         catalog.register(files, lake.table(name))
 
     concurrently(spark, refresh, MARTS)

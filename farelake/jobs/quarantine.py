@@ -11,8 +11,9 @@ from farelake.operators.cleaning import LIMITS, Limits, stack_feeds
 from farelake.operators.sketches import KeyFilter
 from farelake.periods import PERIOD
 from farelake.schemas import FEED_PERIOD, TRIP
-from farelake.session import concurrently
+from farelake.session import concurrently, together
 from farelake.sources.partitioned import PartitionedTable
+from farelake.sources.storage import materialize
 
 
 def _set_aside(rows: DataFrame, examined: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +23,7 @@ def _set_aside(rows: DataFrame, examined: DataFrame, folder: str) -> DataFrame:
     """
     table = PartitionedTable(rows.sparkSession, folder, rows.schema, FEED_PERIOD)
     files = table.partitions_of(examined)
-    for earlier in files & table.partitions():
-        table.replace(earlier, table.no_rows())
-    table.store(rows)
+    table.replace(files, rows)
     return table.read(files)
 
 
@@ -46,15 +45,20 @@ def quarantine_rejected(
 def screen_resent(rows: DataFrame, stored_trips: DataFrame, folder: str) -> DataFrame:
     """Store the normalized rows that the silver table probably holds already; count them per file.
 
-    No resent trip is missed, and about one new trip in 500 is flagged by mistake.
+    No resent trip is missed, and at most about one new trip in 500 is flagged by mistake. Most new
+    rows are from days of which silver has no trips, and are not even looked up.
     """
-    file = ["taxi_type", *PERIOD]
-    identified = rows.where(all_present(TRIP))
-    known = KeyFilter.of(stored_trips, ("taxi_type", *TRIP))
-    flagged = _set_aside(known.screen(identified), rows, folder)
+    file, day = ["taxi_type", *PERIOD], F.to_date("pickup_datetime")
+    files, stored_days, known = together(
+        rows.sparkSession,
+        lambda: materialize(rows.groupBy(file).agg(F.count_if(all_present(TRIP)).alias("row_count"))),
+        lambda: materialize(stored_trips.select(day.alias("day")).distinct()),
+        lambda: KeyFilter.of(stored_trips, ("taxi_type", *TRIP)),
+    )
+    suspects = rows.where(all_present(TRIP)).join(stored_days, day == F.col("day"), "left_semi")
+    flagged = _set_aside(known.screen(suspects), files, folder)
     return (
-        identified.groupBy(file)
-        .agg(F.count("*").alias("row_count"))
+        files.where(F.col("row_count") > 0)
         .join(flagged.groupBy(file).agg(F.count("*").alias("flagged_rows")), file, "left")
         .fillna(0)
     )

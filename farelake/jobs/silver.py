@@ -98,9 +98,9 @@ def load_month(
     raw = read_normalized(spark, bronze, slots)
     cleaned = clean(raw, read_zones(spark, bronze), limits)
     if period in loads.partitions():
-        loads.replace(period, loads.no_rows())
-    trips.replace(period, cleaned)
-    loads.replace(period, _account(raw, trips.read([period])))
+        loads.replace([period], loads.no_rows())
+    trips.replace([period], cleaned)
+    loads.store(_account(raw, trips.read([period])))
     return loads.read([period])
 
 

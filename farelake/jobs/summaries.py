@@ -11,5 +11,5 @@ def update_route_sketches(trips: DataFrame, gold: str) -> DataFrame:
     """Store the route sketches of the whole periods in `trips`; return those of all periods."""
     sketches = route_sketches(trips)
     table = PartitionedTable(trips.sparkSession, f"{gold}/route_sketches", sketches.schema, PERIOD)
-    table.store(sketches)
+    table.store(table.gathered(sketches))
     return table.read()

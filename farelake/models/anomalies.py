@@ -1,24 +1,28 @@
 """Scoring how unusual a trip is in fare, distance, duration and tip taken together.
 
-A 40-dollar fare is ordinary and so is half a mile, but not in one trip. The score is the Mahalanobis
-distance from the bulk of past trips, which sees such combinations where cleaning's ranges cannot.
-Card trips and all others are modelled apart, since only card tips are recorded.
+A 40-dollar fare is ordinary and so is half a mile, but not in one trip. The score is the
+Mahalanobis distance from the bulk of past trips, which sees such combinations where cleaning's
+ranges cannot. Card trips and all others are modelled apart, since only card tips are recorded.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from farelake.functions.columns import all_of, is_finite, is_true, literal_table
+from farelake.functions.columns import is_finite, is_true
 from farelake.functions.trips import CARD, duration_mins
 from farelake.periods import PERIOD
-from farelake.schemas import BOOLEAN, DOUBLE, TRIP, schema_of
+from farelake.schemas import TRIP
+from farelake.sources.storage import materialize
 
 SIGNALS = ("fare", "distance", "duration", "tip")
 
+# For fitting, trips are counted in a grid whose cells are this wide in each signal, about 5%.
+_CELL_WIDTH = 0.05
+
 # Added to each variance, so that a constant signal, like the tip of cash trips, can be inverted.
 _VARIANCE_FLOOR = 0.03**2
 
@@ -26,17 +30,19 @@ _VARIANCE_FLOOR = 0.03**2
 _TRIMMED_SCORE = 4.3
 
 
-def _with_signals(trips: DataFrame) -> DataFrame:
-    """Add the signals, on a scale that is logarithmic for large values and defined for all."""
+def _signals() -> dict[str, Column]:
+    """The signals, on a scale that is logarithmic for large values and defined for all."""
     tip_rate = F.coalesce("tip_amount", F.lit(0.0)) / F.greatest(F.abs("fare_amount"), F.lit(1.0))
-    values = (F.col("fare_amount"), F.col("trip_distance"), duration_mins(), tip_rate)
-    measured = trips.withColumns(dict(zip(SIGNALS, map(F.asinh, values))))
-    return measured.withColumns(
-        {
-            "by_card": is_true(F.col("payment_type") == CARD),
-            "is_complete": is_true(all_of(map(is_finite, SIGNALS))),
-        }
-    )
+    values = ("fare_amount", "trip_distance", "trip_duration_mins", tip_rate)
+    return dict(zip(SIGNALS, map(F.asinh, values)))
+
+
+def _by_card() -> Column:
+    return is_true(F.col("payment_type") == CARD)
+
+
+def _is_complete() -> Column:
+    return is_finite(sum(map(F.col, SIGNALS)))
 
 
 @dataclass(frozen=True)
@@ -47,47 +53,60 @@ class _Bulk:
     precision: np.ndarray
 
     @classmethod
-    def by_payment(cls, measured: DataFrame) -> dict[bool, "_Bulk"]:
+    def by_payment(cls, cells: DataFrame) -> dict[bool, "_Bulk"]:
         """The bulk of card trips and of other trips. If one kind is absent, the other serves."""
-        covariances = (F.array(*(F.covar_pop(*sorted((a, b))) for b in SIGNALS)) for a in SIGNALS)
-        rows = measured.groupBy("by_card").agg(F.array(*map(F.avg, SIGNALS)), F.array(*covariances))
+
+        def means(factor: str) -> Column:
+            return F.array(*(F.expr(f"sum(count * {factor} * {s}) / sum(count)") for s in SIGNALS))
+
+        moments = cells.groupBy("by_card").agg(means("1"), F.array(*map(means, SIGNALS)))
         floor = _VARIANCE_FLOOR * np.eye(len(SIGNALS))
         found = {
-            by_card: cls(np.array(mean), np.linalg.inv(np.array(covariance) + floor))
-            for by_card, mean, covariance in rows.collect()
+            by_card: cls(np.array(mean), np.linalg.inv(products - np.outer(mean, mean) + floor))
+            for by_card, mean, products in moments.collect()
         }
         return {kind: found.get(kind) or found[not kind] for kind in (True, False) if found}
 
+    def surprise(self, index: int) -> Column:
+        """By how many deviations a signal exceeds what the other signals lead one to expect."""
+        weights = self.precision[index] / np.sqrt(self.precision[index, index])
+        weighted = sum(F.col(name) * weight for name, weight in zip(SIGNALS, weights.tolist()))
+        return weighted - float(weights @ self.mean)
+
+    def distance(self) -> Column:
+        """The Mahalanobis distance, from the signals and their columns of `surprise`."""
+        scales = np.sqrt(self.precision.diagonal())
+        terms = (
+            F.col(f"{name}_surprise") * scale * (F.col(name) - mean)
+            for name, scale, mean in zip(SIGNALS, scales.tolist(), self.mean.tolist())
+        )
+        return F.sqrt(F.abs(sum(terms)))
+
 
 def _score(measured: DataFrame, bulks: dict[bool, _Bulk]) -> DataFrame:
-    """Add `anomaly_score`, and the `main_signal`: the one that the others explain least."""
-    vector = T.ArrayType(DOUBLE)
-    parameters = literal_table(
-        measured.sparkSession,
-        [(kind, bulk.mean.tolist(), bulk.precision.tolist()) for kind, bulk in bulks.items()],
-        schema_of(by_card=BOOLEAN, mean=vector, precision=T.ArrayType(vector)),
-    )
-    precision = F.col("precision")
-    offsets = [F.col(name) - F.col("mean")[i] for i, name in enumerate(SIGNALS)]
-    pulls = {
-        f"{name}_pull": sum(precision[i][j] * offset for j, offset in enumerate(offsets))
-        for i, name in enumerate(SIGNALS)
-    }
-    squared = sum(F.col(pull) * offset for pull, offset in zip(pulls, offsets))
-    surprises = (
-        F.struct(
-            (F.abs(pull) / F.sqrt(precision[i][i])).alias("size"),
-            F.when(F.col(pull) > 0, f"high_{name}").otherwise(f"low_{name}").alias("label"),
-        )
-        for i, (name, pull) in enumerate(zip(SIGNALS, pulls))
-    )
-    scorable = F.col("is_complete") & precision.isNotNull()
-    return (
-        measured.join(F.broadcast(parameters), "by_card", "left")
-        .withColumns(pulls)
-        .withColumn("anomaly_score", F.when(scorable, F.sqrt(F.abs(squared))))
-        .withColumn("main_signal", F.when(scorable, F.greatest(*surprises)["label"]).otherwise("unscorable"))
+    """Add the surprise of each signal and the `anomaly_score`, null if a signal is missing."""
+
+    def by_payment(value: Callable[..., Column], *arguments) -> Column:
+        if not bulks:
+            return F.lit(None).cast("double")
+        for_card, for_others = (value(bulks[kind], *arguments) for kind in (True, False))
+        return F.when(F.col("by_card"), for_card).otherwise(for_others)
+
+    surprised = measured.withColumns(
+        {f"{name}_surprise": by_payment(_Bulk.surprise, i) for i, name in enumerate(SIGNALS)}
     )
+    return surprised.withColumn("anomaly_score", F.when(_is_complete(), by_payment(_Bulk.distance)))
+
+
+def _main_signal() -> Column:
+    """The signal that the others explain least, with its direction."""
+    surprises = {name: F.col(f"{name}_surprise") for name in SIGNALS}
+    greatest = F.greatest(*map(F.abs, surprises.values()))
+    label = F.when(F.col("anomaly_score").isNull(), "unscorable")
+    for name, surprise in surprises.items():
+        label = label.when(surprise == greatest, f"high_{name}")
+        label = label.when(-surprise == greatest, f"low_{name}")
+    return label
 
 
 @dataclass(frozen=True)
@@ -98,30 +117,37 @@ class AnomalyModel:
     threshold: float | None
 
     @classmethod
-    def fit(cls, trips: DataFrame, flagged_share: float = 0.005) -> "AnomalyModel":
-        """Learn from past trips, and set the threshold so that `flagged_share` of them exceed it.
+    def fit(cls, trips: DataFrame, flagged_share: float = 0.01) -> "AnomalyModel":
+        """Learn from silver trips, with a threshold that about `flagged_share` of them exceed.
 
-        The history has anomalies of its own, so the fit is repeated without those that the first
-        one finds.
+        The trips are read once, into the grid. The history has anomalies of its own, so the fit is
+        repeated without the cells that the first one finds far off.
         """
-        measured = _with_signals(trips).where("is_complete")
-        rough = _score(measured, _Bulk.by_payment(measured))
+        grid = (
+            (F.rint(signal / _CELL_WIDTH) * _CELL_WIDTH).alias(name)
+            for name, signal in _signals().items()
+        )
+        counted = trips.groupBy(_by_card().alias("by_card"), *grid).count()
+        cells = materialize(counted).where(_is_complete())
+        rough = _score(cells, _Bulk.by_payment(cells))
         bulks = _Bulk.by_payment(rough.where(F.col("anomaly_score") <= _TRIMMED_SCORE))
-        quantile = F.percentile_approx("anomaly_score", 1 - flagged_share)
-        return cls(bulks, _score(measured, bulks).agg(quantile).first()[0])
+        tenths = F.ceil(F.col("anomaly_score") * 10)
+        threshold = F.percentile(tenths, 1 - flagged_share, F.col("count")) / 10
+        return cls(bulks, _score(cells, bulks).agg(threshold).first()[0])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Score every normalized or silver row. One that lacks a signal has no score and is flagged."""
+        """Score normalized or silver rows. One that lacks a signal has no score and is flagged."""
+        timed = rows.withColumns({"trip_duration_mins": duration_mins(), "by_card": _by_card()})
         is_normal = is_true(F.col("anomaly_score") <= F.lit(self.threshold))
-        return _score(_with_signals(rows), self.bulks).select(
+        return _score(timed.withColumns(_signals()), self.bulks).select(
             "taxi_type",
             *PERIOD,
             *TRIP,
             "fare_amount",
             "trip_distance",
-            duration_mins().alias("trip_duration_mins"),
+            "trip_duration_mins",
             "tip_amount",
             "anomaly_score",
-            "main_signal",
+            _main_signal().alias("main_signal"),
             (~is_normal).alias("needs_review"),
         )

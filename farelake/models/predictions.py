@@ -1,116 +1,38 @@
-"""Predicting a trip's duration and the chance of a generous tip.
-
-Both are ridge-penalized linear models over hashed features, so their size is fixed and a location
-that training never saw simply adds nothing. Training trips that look alike to the model are merged
-into weighted cells first: the optimizer's many passes then run over cells, whose number levels off,
-and the trips are read once.
-"""
+"""Predicting a trip's duration and the chance of a generous tip."""
 
 import math
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import CARD, is_rush_hour, is_weekend
+from farelake.models.linear import Category, Features, LinearModel
 from farelake.operators.cleaning import LIMITS
 from farelake.operators.staging import has_plausible_duration, paid_trips
 from farelake.schemas import ROUTE
-from farelake.sources.storage import materialize_measured, scratch_folder
 
 GENEROUS_TIP_PCT = 20.0
 
-_HASHED_FEATURES = 1 << 14
-
-# What is predicted when there was nothing to learn from.
-_UNTRAINED_MINS = 15.0
-_UNTRAINED_PROBABILITY = 0.5
+# A typical trip. Features are measured against it, and a model without training data predicts it.
+_TYPICAL_MILES, _TYPICAL_MINUTES, _TYPICAL_FARE = 2.5, 15.0, 18.0
 
 
 def _clamped(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
 
 
-def _log_in_steps(name: str, typical: float, limits: tuple[float, float]) -> Column:
-    """The logarithm of a value over a typical one, in steps of 5% so that trips share cells."""
-    return F.rint(F.log(_clamped(name, *limits) / typical) * 20) / 20
-
-
-def _places() -> dict[str, Column]:
-    names = ("taxi_type", "pickup_borough", "dropoff_borough", *ROUTE)
-    return {name: F.col(name).cast("string") for name in names}
-
-
-def _duration_features() -> dict[str, Column]:
-    hour, weekend = F.hour("pickup_datetime"), is_weekend("pickup_datetime")
-    angle = hour * (2 * math.pi / 24)
-    miles = _log_in_steps("trip_distance", 2.5, LIMITS.miles)
-    return _places() | {
-        "miles": miles,
-        "miles_squared": miles * miles,
-        "hour_of_week": F.concat_ws(":", weekend, hour),
-        "segment": F.concat_ws(":", weekend, is_rush_hour("pickup_datetime")),
-        "day_sine": F.sin(angle),
-        "day_cosine": F.cos(angle),
-    }
-
-
-def _tip_features() -> dict[str, Column]:
-    hour = F.hour("pickup_datetime")
-    fare = _log_in_steps("fare_amount", 18.0, LIMITS.fare)
-    return _places() | {
-        "fare": fare,
-        "fare_squared": fare * fare,
-        "hour": hour.cast("string"),
-        "part_of_day": F.when(hour < 6, "night").when(hour < 17, "day").otherwise("evening"),
-    }
-
-
-@dataclass(frozen=True)
-class TripModel:
-    """A fitted model: its features, MLlib's part of it, and how its answer is expressed."""
-
-    features: dict[str, Column]
-    fitted: PipelineModel
-    answer: Column
+def _size(name: str, typical: float, limits: tuple[float, float]) -> dict[str, Column]:
+    """The logarithm of a value, in steps of 5% so that trips share cells, and its square."""
+    size = F.rint(F.log(_clamped(name, *limits) / typical) * 20) / 20
+    return {"size": size, "size_squared": size * size}
 
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """The trips with the model's answer as a further column."""
-        inputs = {f"feature_{name}": value for name, value in self.features.items()}
-        return self.fitted.transform(trips.withColumns(inputs)).select(*trips.columns, self.answer)
 
-
-def _fit(
-    trips: DataFrame, features: dict[str, Column], label: Column, learner: Estimator, prior: float
-) -> PipelineModel:
-    """Fit on cells of equal features and label. The penalty weighs as much as `prior` trips."""
-    inputs = [value.alias(f"feature_{name}") for name, value in features.items()]
-    cells, measured = materialize_measured(
-        trips.groupBy(*inputs, label.alias("label")).agg(F.count("*").alias("weight")),
-        trips=F.sum("weight"),
-    )
-    if not measured["trips"]:
-        return PipelineModel([])
-    hasher = FeatureHasher(
-        inputCols=cells.columns[: len(inputs)], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    learner.setParams(
-        weightCol="weight",
-        regParam=prior / measured["trips"],
-        standardization=False,
-        maxIter=50,
-        tol=1e-5,
-    )
-    model = learner.fit(hasher.transform(cells))
-    # A fresh model holds its training summary and with it the session, which tasks cannot be sent.
-    path = f"{scratch_folder(trips.sparkSession)}/model"
-    model.write().session(trips.sparkSession).save(path)
-    return PipelineModel([hasher, model.read().session(trips.sparkSession).load(path)])
+def _places() -> dict[str, Category]:
+    names = ("taxi_type", "pickup_borough", "dropoff_borough")
+    by_name = {name: Category(F.xxhash64(name), 61) for name in names}
+    return by_name | {name: Category(F.col(name), 300) for name in ROUTE}
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -118,28 +40,45 @@ def timed_trips(trips: DataFrame) -> DataFrame:
     return trips.where((F.col("trip_distance") > 0) & has_plausible_duration())
 
 
-def fit_duration_model(trips: DataFrame) -> TripModel:
-    """Learn `predicted_mins` from `timed_trips`, by what is known when a trip starts.
+def learn_duration(trips: DataFrame) -> Column:
+    """Learn from `timed_trips` how many minutes a trip takes, by what is known when it starts.
 
     Delays multiply, so the model is linear in the logarithm and predicts a median.
     """
-    features = _duration_features()
-    label = _log_in_steps("trip_duration_mins", 1.0, LIMITS.minutes)
-    fitted = _fit(trips, features, label, LinearRegression(solver="l-bfgs"), prior=10)
-    minutes = F.exp("prediction") if fitted.stages else F.lit(_UNTRAINED_MINS)
-    return TripModel(features, fitted, _clamped(minutes, *LIMITS.minutes).alias("predicted_mins"))
+    weekend = is_weekend("pickup_datetime").cast("int")
+    times = {
+        "hour": Category(24 * weekend + F.hour("pickup_datetime"), 48),
+        "segment": Category(2 * weekend + is_rush_hour("pickup_datetime").cast("int"), 4),
+    }
+    model = LinearModel.fit(
+        trips,
+        Features(_places() | times, _size("trip_distance", _TYPICAL_MILES, LIMITS.miles)),
+        F.log("trip_duration_mins"),
+        partial(LinearRegression, solver="normal", standardization=False),
+        prior_trips=10,
+        default=math.log(_TYPICAL_MINUTES),
+    )
+    return _clamped(F.exp(model.score()), *LIMITS.minutes)
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
     """The paid silver trips whose tip is on record, with `is_generous`."""
-    recorded = paid_trips(trips).where((F.col("payment_type") == CARD) & F.col("tip_pct").isNotNull())
+    is_recorded = (F.col("payment_type") == CARD) & F.col("tip_pct").isNotNull()
+    recorded = paid_trips(trips).where(is_recorded)
     return recorded.withColumn("is_generous", F.col("tip_pct") >= GENEROUS_TIP_PCT)
 
 
-def fit_tip_model(trips: DataFrame) -> TripModel:
-    """Learn `generous_probability` from `card_trips`, by place, time of day and fare."""
-    features = _tip_features()
-    label = F.col("is_generous").cast("double")
-    fitted = _fit(trips, features, label, LogisticRegression(family="binomial"), prior=10)
-    chance = vector_to_array("probability")[1] if fitted.stages else F.lit(_UNTRAINED_PROBABILITY)
-    return TripModel(features, fitted, chance.alias("generous_probability"))
+def learn_generosity(trips: DataFrame) -> Column:
+    """Learn from `card_trips` the probability of a generous tip, by place, time of day and fare."""
+    hour = F.hour("pickup_datetime")
+    part_of_day = (hour >= 6).cast("int") + (hour >= 17).cast("int")
+    times = {"hour": Category(hour, 24), "part_of_day": Category(part_of_day, 3)}
+    model = LinearModel.fit(
+        trips,
+        Features(_places() | times, _size("fare_amount", _TYPICAL_FARE, LIMITS.fare)),
+        F.col("is_generous").cast("double"),
+        partial(GeneralizedLinearRegression, family="binomial", maxIter=8, tol=0.02),
+        prior_trips=50,
+        default=0.0,
+    )
+    return 1 / (1 + F.exp(-model.score()))

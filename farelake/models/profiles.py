@@ -5,15 +5,15 @@ end with fewer clusters than asked for; here the same trips always give the same
 clusters. The profiles stay in Spark, and only the centres are collected.
 """
 
-import json
 from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import constant
 from farelake.operators.demand import count_trips
-from farelake.sources.storage import materialize
+from farelake.sources.storage import materialize_measured
 
 _HOURS = range(24)
 
@@ -45,7 +45,7 @@ def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
         squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    table = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    table = constant(centres, "array<array<double>>")
     return (
         profiles.withColumn("distances", F.transform(table, distance))
         .withColumn("centre_distance", F.array_min("distances"))
@@ -78,7 +78,7 @@ def _recentre(profiles: DataFrame, centres: list[Centre]) -> list[Centre]:
 
 def zone_profile_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 10) -> DataFrame:
     """Cluster the locations that have enough trips by their 24 hourly shares of those trips."""
-    profiles = materialize(_profiles(trips, min_trips))
+    profiles, _ = materialize_measured(_profiles(trips, min_trips))
     centres, previous = [], None
     while centres != previous:
         previous = centres

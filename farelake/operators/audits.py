@@ -42,12 +42,14 @@ CHARGES = ("fare_amount", "extra", "tip_amount", "tolls_amount", "congestion_sur
 def cleaning_audit(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Count every normalized row once: as a duplicate, under its first broken rule, or as kept."""
     blamed = (F.when(broken, name) for name, broken in broken_rules(limits).items())
-    outcomes = F.create_map(
-        F.coalesce(*blamed, F.lit("kept")), F.lit(1), F.lit("duplicate"), F.col("copies") - 1
+    survivors = (
+        merge_copies(rows, F.count("*").alias("copies"))
+        .groupBy(*FEED_PERIOD, F.coalesce(*blamed, F.lit("kept")).alias("verdict"))
+        .agg(F.count("*").alias("trips"), F.sum(F.col("copies") - 1).alias("duplicates"))
     )
+    outcomes = F.create_map("verdict", "trips", F.lit("duplicate"), "duplicates")
     return (
-        merge_copies(rows, F.count("*").alias("copies"))
-        .select(*FEED_PERIOD, F.explode(outcomes).alias("outcome", "rows"))
+        survivors.select(*FEED_PERIOD, F.explode(outcomes).alias("outcome", "rows"))
         .where(F.col("rows") > 0)
         .groupBy(*FEED_PERIOD, "outcome")
         .agg(F.sum("rows").alias("row_count"))
@@ -85,19 +87,20 @@ def duplicate_trip_groups(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame
 
 def cross_file_repeats(rows: DataFrame) -> DataFrame:
     """Trips that several files hold, of one feed or of both, and so escape deduplication."""
-    return (
+    # A trip can be in no more files than there are feeds and months, however often it was sent.
+    file = F.struct(filed_period_text().alias("period"), "taxi_type")
+    trips = (
         rows.where(all_present(TRIP))
-        .groupBy(*TRIP, *_FILE)
-        .agg(F.count("*").alias("rows"))
         .groupBy(*TRIP)
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("rows").alias("row_count"),
-            (F.min("taxi_type") != F.max("taxi_type")).alias("in_both_feeds"),
-            F.min(filed_period_text()).alias("first_period"),
-            F.max(filed_period_text()).alias("last_period"),
-        )
-        .where(F.col("file_count") > 1)
+        .agg(F.collect_set(file).alias("files"), F.count("*").alias("row_count"))
+    )
+    return trips.where(F.size("files") > 1).select(
+        *TRIP,
+        F.size("files").cast("bigint").alias("file_count"),
+        "row_count",
+        (F.size(F.array_distinct("files.taxi_type")) > 1).alias("in_both_feeds"),
+        F.array_min("files.period").alias("first_period"),
+        F.array_max("files.period").alias("last_period"),
     )
 
 

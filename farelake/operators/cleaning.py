@@ -112,19 +112,19 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return numbered.where(F.col("copy") == 1).drop("copy")
 
 
-def survivor() -> Column:
-    """Aggregate: a struct with the values of the copy that `deduplicate` would keep."""
+def copy_rank() -> Column:
+    """A struct of the row's values that is least for the copy that `deduplicate` keeps."""
     fields = (
         field
         for name in SURVIVOR_ORDER
         for field in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))
     )
-    return F.min(F.struct(*fields))
+    return F.struct(*fields)
 
 
 def merge_copies(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """`deduplicate` as an aggregation, which can describe the copies and can run on a stream."""
-    merged = rows.groupBy(*COPY_KEY).agg(survivor().alias("survivor"), *aggregates)
+    """`deduplicate` as an aggregation, which can also describe the copies that it drops."""
+    merged = rows.groupBy(*COPY_KEY).agg(F.min(copy_rank()).alias("survivor"), *aggregates)
     values = {name: F.col("survivor")[name] for name in SURVIVOR_ORDER}
     return merged.withColumns(values).drop("survivor")
 

@@ -67,22 +67,27 @@ def _signed(count: str) -> Column:
     return F.when(F.col("frees"), F.col(count)).otherwise(-F.col(count))
 
 
-def _link(moves: DataFrame, pool: list[str], transfer: int, patience: int | None, links: str):
+def _per_minute(moves: DataFrame, pool: list[str]) -> DataFrame:
+    counters = [name for name in ("trips", "unlinked", *_LINKS) if name in moves.columns]
+    minutes = moves.groupBy(*_DAY, *pool, "minute", "frees")
+    return minutes.agg(*(F.sum(name).alias(name) for name in counters))
+
+
+def _link(
+    moves: DataFrame, pool: list[str], transfer: int, patience: int | None, links: str
+) -> DataFrame:
     """Give each unlinked pickup the vehicle that became ready last in its pool, if there is one.
 
     A vehicle waits under `patience` minutes; after that the next wider pool can use it just as well.
     With the last in going out first, vehicles stack up: a pickup is served as far as the stack has
     recently been lower, and a vehicle is taken as far as the stack will soon be lower.
     """
-    counters = [name for name in ("trips", "unlinked", *_LINKS) if name in moves.columns]
     pooled = (
-        moves.groupBy(*_DAY, *pool, "minute", "frees")
-        .agg(*(F.sum(name).alias(name) for name in counters))
-        .withColumn("tick", _tick(transfer))
-        .withColumn("after", running_total(_signed("unlinked"), [*_DAY, *pool], ["tick"]))
+        moves.withColumn("tick", _tick(transfer))
+        .withColumn("after", running_total(_signed("unlinked"), [*pool, *_DAY], ["tick"]))
         .withColumn("before", F.col("after") - _signed("unlinked"))
     )
-    in_order = Window.partitionBy(*_DAY, *pool).orderBy("tick")
+    in_order = Window.partitionBy(*pool, *_DAY).orderBy("tick")
     if patience is None:
         linked = F.col("before") - F.min("before").over(in_order)
     else:
@@ -103,9 +108,12 @@ def minimum_fleet_size(trips: DataFrame, transfers: Transfers = Transfers()) ->
     near, middle, far = transfers.same_location, transfers.same_borough, transfers.citywide
     in_order = F.col("dropoff_datetime") > F.col("pickup_datetime")
     moves = _moves(trips.where(has_plausible_duration() & in_order))
-    moves = _link(moves, ["borough", "location"], near, middle - near, _LINKS[0])
-    moves = _link(moves, ["borough"], middle, far - middle, _LINKS[1])
-    moves = _link(moves, [], far, None, _LINKS[2])
+    local, wider = ["location", "borough"], ["borough"]
+    # Counted per minute, a day is small enough for one task, which then takes it through all pools.
+    moves = _per_minute(moves, local).repartition(*_DAY)
+    moves = _link(moves, local, near, middle - near, _LINKS[0])
+    moves = _link(_per_minute(moves, wider), wider, middle, far - middle, _LINKS[1])
+    moves = _link(_per_minute(moves, []), [], far, None, _LINKS[2])
     return (
         moves.withColumn("busy", -running_total(_signed("trips"), _DAY, [_tick(near)]))
         .where(~F.col("frees"))

@@ -1,10 +1,11 @@
 """The city as a graph whose nodes are locations and whose edges are routes.
 
-The trips are read once, to count or time the routes. The iterations are joins and windows on that
-edge table, with the lineage cut in shared scratch space every few steps.
+The trips are read once, to count or time the routes. An iteration then joins its state with that
+edge table and aggregates, and every few steps the lineage is cut in shared scratch space.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from farelake.functions.wallclock import MINUTE
 from farelake.operators.demand import count_trips
 from farelake.operators.staging import has_plausible_duration
 from farelake.schemas import ROUTE
-from farelake.sources.storage import materialize, materialize_measured
+from farelake.sources.storage import broadcast_if_few, materialize, materialize_measured
 
 _ORIGIN, _DESTINATION = ROUTE
 
@@ -32,89 +33,83 @@ def _locations(routes: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, steps_per_job: int = 8
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_job: int = 20
 ) -> DataFrame:
     """PageRank of the locations: how often a taxi that follows the trips finds itself at each.
 
     With probability `damping` the taxi follows a random trip from where it is; otherwise, or if
-    none starts there, it moves to a random location. The iteration ends when the ranks of one job
-    differ from those of the last by under `tolerance` in total.
+    none starts there, it moves to a random location. The iteration ends when a step changes the
+    ranks by under `tolerance` in total.
     """
-    routes = materialize(count_trips(trips, *ROUTE))
-    locations, measured = materialize_measured(_locations(routes), count=F.count("*"))
+    routes, _ = materialize_measured(count_trips(trips, *ROUTE))
+    locations, measured = materialize_measured(_locations(routes))
     even = 1 / max(measured["count"], 1)
 
-    # A weightless loop keeps each location in the result even if no trip arrives there.
+    # A weightless loop keeps a location that no trip reaches, and shows what its rank was before.
     followed = damping * F.col("trip_count") / group_total("trip_count", [_ORIGIN])
     loops = locations.select("location_id", "location_id", F.lit(0.0))
-    edges = materialize(routes.select(*ROUTE, followed.alias("weight")).union(loops))
+    edges = routes.select(*ROUTE, followed).union(loops).toDF("location_id", "next", "weight")
+    edges, measured = materialize_measured(edges)
+    edges = broadcast_if_few(edges, measured["count"])
 
-    def step(ranks: DataFrame) -> DataFrame:
-        inflows = (
-            edges.join(ranks.select(F.col("location_id").alias(_ORIGIN), "flow_rank"), _ORIGIN)
-            .groupBy(F.col(_DESTINATION).alias("location_id"))
-            .agg(F.sum(F.col("weight") * F.col("flow_rank")).alias("inflow"))
-        )
-        return inflows.select("location_id", (F.col("inflow") + (1 - damping) * even).alias("flow_rank"))
+    rank, weight = F.col("flow_rank"), F.col("weight")
+    reached = F.col("next").alias("location_id")
+    new_rank = (F.sum(weight * rank) + (1 - damping) * even).alias("flow_rank")
+    old_rank = F.max(F.when(weight == 0, rank)).alias("earlier")
 
     # What flows into a dead end is not handed on. That scales all ranks alike, as the end undoes.
     ranks, change, total = locations.withColumn("flow_rank", F.lit(even)), math.inf, 1.0
     while change and change > tolerance:
-        stepped = ranks
         for _ in range(steps_per_job):
-            stepped = step(stepped)
-        earlier = ranks.drop("earlier").withColumnRenamed("flow_rank", "earlier")
+            ranks = ranks.join(edges, "location_id").groupBy(reached).agg(new_rank, old_rank)
         ranks, measured = materialize_measured(
-            earlier.join(stepped, "location_id"),
-            change=F.sum(F.abs(F.col("flow_rank") - F.col("earlier"))),
-            total=F.sum("flow_rank"),
+            ranks, change=F.sum(F.abs(rank - F.col("earlier"))), total=F.sum(rank)
         )
         change, total = measured["change"], measured["total"]
-    return ranks.select(*locations.columns, (F.col("flow_rank") / total).alias("flow_rank"))
+    ranked = locations.join(ranks, "location_id")
+    return ranked.select(*locations.columns, (rank / total).alias("flow_rank"))
 
 
-def zone_catchments(trips: DataFrame) -> DataFrame:
+def zone_catchments(trips: DataFrame, leaps_per_job: int = 7) -> DataFrame:
     """The areas that arise when each location is linked to its commonest other destination.
 
     With one link per location, following links always ends in a cycle, and an area has exactly one.
-    Pointer doubling reaches it, and finds its lowest id, in a logarithmic number of joins.
+    Joining the walks end to end multiplies their length, so a few jobs take each around its cycle.
     """
-    routes = materialize(count_trips(trips, *ROUTE))
+    routes, _ = materialize_measured(count_trips(trips, *ROUTE))
     commonest = F.min_by(_DESTINATION, F.struct(-F.col("trip_count"), _DESTINATION))
     links = (
         routes.where(F.col(_ORIGIN) != F.col(_DESTINATION))
         .groupBy(F.col(_ORIGIN).alias("location_id"))
         .agg(commonest.alias("main_destination"))
     )
-    locations, measured = materialize_measured(
-        _locations(routes).join(links, "location_id", "left"), count=F.count("*")
-    )
+    locations, measured = materialize_measured(_locations(routes).join(links, "location_id", "left"))
+    count = measured["count"]
+
+    def extend(walks: DataFrame, by: DataFrame) -> DataFrame:
+        """A walk has `reached` a location. It passed the `lowest` id, and lately that of `cycle`."""
+        onward = by.select("location_id", "reached", "lowest").toDF("reached", "further", "cycle")
+        return walks.drop("cycle").join(broadcast_if_few(onward, count), "reached").selectExpr(
+            "location_id", "further AS reached", "least(lowest, cycle) AS lowest", "cycle"
+        )
 
-    # After n steps, `reached` is where a walk stands and `lowest` the least id that it has left.
-    walks = locations.select(
+    length, walks = 1, locations.select(
         "location_id",
         F.coalesce("main_destination", "location_id").alias("reached"),
         F.col("location_id").alias("lowest"),
     )
-    for _ in range(measured["count"].bit_length() + 1):
-        walks = walks.drop("cycle")
-        onward = walks.toDF("reached", "further", "cycle")
-        walks = materialize(
-            walks.join(onward, "reached").select(
-                "location_id",
-                F.col("further").alias("reached"),
-                F.least("lowest", "cycle").alias("lowest"),
-                "cycle",
-            )
-        )
+    while length < count:
+        walks = materialize(reduce(extend, [walks] * leaps_per_job))
+        length *= leaps_per_job
 
-    members = locations.join(walks, "location_id")
+    members = locations.join(extend(walks, walks), "location_id")
     areas = members.groupBy("cycle").agg(
         F.min("location_id").alias("catchment_id"),
         F.count("*").alias("catchment_size"),
         F.sum("departures").alias("catchment_trips"),
     )
-    return members.select("cycle", "location_id", "main_destination").join(areas, "cycle").drop("cycle")
+    linked = members.select("cycle", "location_id", "main_destination")
+    return linked.join(areas, "cycle").drop("cycle")
 
 
 def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
@@ -131,64 +126,87 @@ def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
     )
 
 
-def zone_travel_times(trips: DataFrame, min_trips: int = 2) -> DataFrame:
+def zone_travel_times(trips: DataFrame, min_trips: int = 2, steps_per_job: int = 3) -> DataFrame:
     """The fastest chain of observed routes between every two connected locations.
 
-    This is Bellman-Ford from all origins at once. Step n extends only the chains that step n - 1
-    improved, and a chain must be strictly faster to win, so ties go to the one with fewer legs.
+    This is Bellman-Ford from all origins at once, partitioned by origin. Step n extends only the
+    chains of n legs, which the step before found. Of equally fast chains the shorter wins.
     """
     pair = ["origin_id", "destination_id"]
-    legs, measured = materialize_measured(_legs(trips, min_trips), improved=F.count("*"))
-    onward = legs.toDF("via", "destination_id", "leg_seconds")
-
-    best, length = legs.withColumn("leg_count", F.lit(1)), 1
-    while measured["improved"]:
-        extended = (
-            best.where(F.col("leg_count") == length)
-            .withColumnRenamed("destination_id", "via")
-            .join(onward, "via")
-            .where(F.col("origin_id") != F.col("destination_id"))
-            .select(*pair, (F.col("seconds") + F.col("leg_seconds")).alias("offer"))
-        )
-        length += 1
-        holds = F.min("seconds") <= F.coalesce(F.min("offer"), F.min("seconds"))
+    legs, measured = materialize_measured(_legs(trips, min_trips), growing=F.count("*"))
+
+    # One number orders chains by time and then length: the seconds, and in its low digits the legs.
+    base = measured["count"] + 1
+    cost, leg_count = F.col("cost"), F.col("cost") % base
+    best = legs.select(*pair, (F.col("seconds") * base + 1).alias("cost"))
+    stops = legs.select(pair[1], pair[1], F.lit(0)).distinct()
+    onward = broadcast_if_few(best.union(stops).toDF("via", "next", "leg_cost"), 2 * base)
+
+    length = 1
+    while measured["growing"]:
+        best = best.repartition(_shuffle_width(trips), "origin_id")
+        for _ in range(steps_per_job):
+            open_end = F.when(leg_count == length, F.col("destination_id"))
+            best = (
+                best.join(onward, open_end == F.col("via"), "left")
+                .groupBy("origin_id", F.coalesce("next", "destination_id").alias("destination_id"))
+                .agg(F.min(cost + F.coalesce("leg_cost", F.lit(0))).alias("cost"))
+            )
+            length += 1
         best, measured = materialize_measured(
-            best.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*pair)
-            .agg(
-                F.least(F.min("seconds"), F.min("offer")).alias("seconds"),
-                F.when(holds, F.min("leg_count")).otherwise(length).alias("leg_count"),
-            ),
-            improved=F.count_if(F.col("leg_count") == length),
+            best.where(F.col("origin_id") != F.col("destination_id")),
+            growing=F.count_if(leg_count == length),
         )
 
-    direct = legs.withColumnRenamed("seconds", "direct_seconds")
-    return best.withColumnRenamed("seconds", "travel_seconds").join(direct, pair, "left")
+    return best.join(legs, pair, "left").select(
+        *pair,
+        F.expr(f"cost DIV {base}").alias("travel_seconds"),
+        leg_count.cast("int").alias("leg_count"),
+        F.col("seconds").alias("direct_seconds"),
+    )
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a small table that a join will multiply."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def flow_matrix_balancing(
-    trips: DataFrame, recent: DataFrame, passes: int = 20, passes_per_job: int = 5
+    trips: DataFrame, recent: DataFrame, passes: int = 20, passes_per_job: int = 10
 ) -> DataFrame:
     """Scale the trips' origin-destination matrix to the pickup and dropoff totals of `recent`.
 
-    This is iterative proportional fitting: each pass scales the rows, then the columns. Recent
-    trips from or to a location that the matrix lacks on that side are left out of the totals.
+    This is iterative proportional fitting: each pass scales the rows, then the columns. A cell is
+    always its count times a factor of its origin and one of its destination, so only the factors
+    are iterated. Recent trips with an end that the matrix lacks are left out of the totals.
     """
-    cells = materialize(count_trips(trips, *ROUTE))
+    cells, measured = materialize_measured(count_trips(trips, *ROUTE))
     wanted = count_trips(recent, *ROUTE)
     for end in ROUTE:
         wanted = wanted.join(cells.select(end).distinct(), end)
-    wanted = materialize(wanted)
+    wanted, _ = materialize_measured(wanted)
     for end in ROUTE:
         targets = wanted.groupBy(end).agg(F.sum("trip_count").alias(f"{end}_target"))
         cells = cells.join(targets, end, "left")
-
-    cells = cells.withColumn("balanced_trips", F.col("trip_count").cast("double"))
-    for number in range(passes):
-        if number and number % passes_per_job == 0:
-            cells = materialize(cells)
-        for end in ROUTE:
-            factor = F.try_divide(f"{end}_target", group_total("balanced_trips", [end]))
-            scaled = F.coalesce(F.col("balanced_trips") * factor, F.lit(0.0))
-            cells = cells.withColumn("balanced_trips", scaled)
-    return cells.select(*ROUTE, F.col("trip_count").alias("history_trips"), "balanced_trips")
+    cells, _ = materialize_measured(cells)
+    matrix = broadcast_if_few(cells, measured["count"])
+
+    def fit(end: str, other_factors: DataFrame) -> DataFrame:
+        """The factors with which the cells of each location at `end` add up to its target."""
+        factor = F.expr(f"coalesce(try_divide(max({end}_target), sum(trip_count * factor)), 0)")
+        scaled = other_factors.join(matrix, other_factors.columns[0])
+        return scaled.groupBy(end).agg(factor.alias("factor"))
+
+    by_destination = cells.select(_DESTINATION, F.lit(1.0).alias("factor")).distinct()
+    for remaining in reversed(range(passes)):
+        by_origin = fit(_ORIGIN, by_destination)
+        if remaining % passes_per_job == 0:
+            by_origin, _ = materialize_measured(by_origin)
+        by_destination = fit(_DESTINATION, by_origin)
+
+    balanced = F.col("trip_count") * F.col("origin_factor") * F.col("factor")
+    return (
+        cells.join(by_origin.toDF(_ORIGIN, "origin_factor"), _ORIGIN)
+        .join(by_destination, _DESTINATION)
+        .select(*ROUTE, F.col("trip_count").alias("history_trips"), balanced.alias("balanced_trips"))
+    )

@@ -59,7 +59,7 @@ def gold_period_refresh(
     gold.build_marts(spark, lake)
 
     reloaded = inputs.cleaned_period(spark, data_dir, period)
-    silver.trips_table(spark, lake.silver).replace(period, reloaded)
+    silver.trips_table(spark, lake.silver).replace([period], reloaded)
     silver.register_silver(spark, lake)
     gold.refresh_period(spark, lake, period)
     return gold.mart_inventory(spark, lake).withColumn("refreshed", period.matches())

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from farelake.jobs import corrections, daily, silver
 from farelake.jobs.landing import land
+from farelake.lake import Lake
 from farelake.operators.cleaning import stack_feeds
 from farelake.operators.zones import count_namesakes
 from farelake.periods import Period, periods_in
 from farelake.plans import inputs
 from farelake.plans.inputs import LOAD_PERIOD
 from farelake.schemas import FEEDS, METERED_FEEDS
+from farelake.session import together
 from farelake.sources.tables import SourceTables
 from farelake.sources.zones import read_zones, write_zones
 
@@ -36,10 +38,13 @@ def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_namesakes(read_zones(spark, bronze))
 
 
-def _landed_lake(tables: SourceTables, periods: Sequence[Period]):
-    lake = inputs.empty_lake(tables.spark)
-    land(tables.spark, tables.feeds(), periods, lake.bronze, expected=METERED_FEEDS)
-    write_zones(tables.zones(), lake.bronze)
+def _landed_lake(tables: SourceTables, periods: Sequence[Period]) -> Lake:
+    spark, lake = tables.spark, inputs.empty_lake(tables.spark)
+    together(
+        spark,
+        lambda: land(spark, tables.feeds(), periods, lake.bronze, expected=METERED_FEEDS),
+        lambda: write_zones(tables.zones(), lake.bronze),
+    )
     return lake
 
 
@@ -63,7 +68,7 @@ def silver_period_replace(
 ) -> DataFrame:
     """Reload one month into a copy of the history; report what each partition then holds."""
     table = silver.trips_table(spark, inputs.lake_with_history(spark, data_dir).silver)
-    table.replace(period, inputs.cleaned_period(spark, data_dir, period))
+    table.replace([period], inputs.cleaned_period(spark, data_dir, period))
     return silver.partition_totals(table.read())
 
 

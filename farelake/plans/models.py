@@ -30,15 +30,15 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predicted durations of later trips, learned from route, distance and time of day."""
     earlier, later = _split(predictions.timed_trips(history(spark, data_dir)), cutoff)
-    scored = predictions.fit_duration_model(earlier).predict(later)
-    return scored.select(*_TRIP, "trip_distance", "trip_duration_mins", "predicted_mins")
+    minutes = predictions.learn_duration(earlier).alias("predicted_mins")
+    return later.select(*_TRIP, "trip_distance", "trip_duration_mins", minutes)
 
 
 def generous_tip_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability that each later card trip earns a tip of 20% or more."""
     earlier, later = _split(predictions.card_trips(history(spark, data_dir)), cutoff)
-    scored = predictions.fit_tip_model(earlier).predict(later)
-    return scored.select(*_TRIP, "fare_amount", "is_generous", "generous_probability")
+    probability = predictions.learn_generosity(earlier).alias("generous_probability")
+    return later.select(*_TRIP, "fare_amount", "is_generous", probability)
 
 
 def zone_demand_forecast(

@@ -9,6 +9,7 @@ from farelake.sources.storage import scratch_folder
 from farelake.sources.tables import SourceTables
 from farelake.streaming import metrics, trips
 from farelake.streaming.runner import Runner
+from farelake.streaming.silver import silver_load
 
 
 def _or_trial(spark: SparkSession, runner: Runner | None) -> Runner:
@@ -21,7 +22,7 @@ def stream_silver_load(
     """Keep a silver table current from the raw feeds, with repeats resolved across batches."""
     tables, runner = SourceTables(spark, data_dir), _or_trial(spark, runner)
     table = trips_table(spark, runner.path("silver"))
-    stored = trips.silver_load(tables.feed_streams(), tables.zones(), table, runner).result()
+    stored = silver_load(tables.feed_streams(), tables.zones(), table, runner).result()
     measures = ("trip_duration_mins", "trip_distance", "fare_amount", "tip_amount", "total_amount")
     return stored.select("taxi_type", *PERIOD, *TRIP, "pickup_zone", "dropoff_zone", *measures)
 

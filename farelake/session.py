@@ -1,18 +1,21 @@
 """Starting a Spark session, and running independent Spark actions side by side in it."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get a session for the lake's jobs. Sizing and the catalog are left to `spark-submit`."""
     builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
     if master:
@@ -33,6 +36,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, compute the rows once. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 4
 ) -> list[Result]:
@@ -44,3 +56,8 @@ def concurrently(
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few different Spark actions `concurrently`."""
+    return concurrently(spark, operator.call, actions, width=len(actions))

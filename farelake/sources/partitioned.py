@@ -1,9 +1,11 @@
-"""A plain partitioned Parquet table, and the three ways in which jobs write to one."""
+"""A plain partitioned Parquet table, and the ways in which jobs write to one."""
 
+import json
+import secrets
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.functions.columns import empty_table
@@ -15,8 +17,10 @@ from farelake.sources.storage import Partition
 class PartitionedTable:
     """Parquet files in `path`, in one folder level per string column of `partition_by`.
 
-    Every write can be repeated without doubling rows. As with any Parquet folder, a partition
-    takes one writer at a time, and a reader may find it incomplete while it is being replaced.
+    Where a method takes partitions, leading values stand for all that begin with them: a period
+    names the partitions of all its feeds. No write shuffles, so a partition that holds most of the
+    rows is still written by every task. As with any Parquet folder, a partition takes one writer at
+    a time, and a reader may miss it during the moment in which a write is committed.
     """
 
     spark: SparkSession
@@ -25,7 +29,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...]
 
     def partitions(self) -> set[Partition]:
-        """The partitions that are stored."""
+        """The partitions that have a folder."""
         return storage.list_partitions(self.spark, self.path, self.partition_by)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -33,7 +37,7 @@ class PartitionedTable:
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
     def folder(self, partition: Partition) -> str:
-        """The folder of a partition, or of all partitions that begin with the given values."""
+        """The folder of a partition."""
         return storage.partition_folder(self.path, self.partition_by, partition)
 
     def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
@@ -41,63 +45,84 @@ class PartitionedTable:
 
         The declared schema keeps a folder such as `month=02` from being read as the number 2.
         """
-        folders = [path for path in map(self.folder, partitions) if storage.exists(self.spark, path)]
+        wanted = sorted(set(map(self.folder, partitions)))
+        folders = [folder for folder in wanted if storage.exists(self.spark, folder)]
         if not folders:
             return self.no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's schema."""
         return empty_table(self.spark, self.schema)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Thinly spread rows shuffled into few files. Adaptive execution splits a big partition."""
+        return rows.hint("rebalance", *self.partition_by)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows to those that are stored."""
+        # Under the default attempt id, the commit would also adopt files left by a job that died.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+
     def store(self, rows: DataFrame) -> None:
         """Write the partitions that occur in `rows`, replacing those and keeping all others."""
-        self.recover()
-        self._write(self._clustered(rows), self.path, "dynamic")
+        self.replace((), rows)
 
-    def replace(self, partition: Partition, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a partition, or of a group of them such as a period.
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """`store` the rows, and clear those of `partitions` that get none.
 
-        Partitions of the group that get no rows disappear. The rows must all belong to the group
-        and must not be read from it; see `rewrite` for that.
+        The old rows stay until all new ones are written, so a failed job leaves them in place.
         """
         self.recover()
-        self._write(rows, self.folder(partition), "static", depth=len(partition))
+        self._overwrite(partitions, rows)
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Replace `partitions` with `rows` that are derived from their present content.
+        """`replace` partitions with rows that are derived from their present content.
 
-        The old files are the only copy of that content, so the new rows are first committed beside
-        the table. A job that stops while they are copied in loses nothing: `recover` finishes the
-        copy. Call `recover` before reading the rows from which `rows` are derived.
+        The old files are the only copy of that content, and Spark's commit deletes them before it
+        moves the new ones in. The new rows are therefore first written beside the table, from where
+        `recover` finishes an interrupted rewrite. Call that before reading the present content.
         """
-        self._write(self._clustered(rows), self._pending, "static")
-        filled = storage.list_partitions(self.spark, self._pending, self.partition_by)
-        self._publish_pending()
-        for emptied in (set(partitions) - filled) & self.partitions():
-            self.replace(emptied, self.no_rows())
+        if partitions:
+            self._writer(rows).mode("overwrite").parquet(self._staged)
+            storage.write_text(self.spark, self._unfinished, json.dumps(sorted(partitions)))
+            self.recover()
 
     def recover(self) -> None:
-        """Finish a `rewrite` that was interrupted after its rows were committed, if any."""
-        if storage.is_committed(self.spark, self._pending):
-            self._publish_pending()
+        """Finish a `rewrite` whose rows were all written, if there is one."""
+        unfinished = storage.read_text(self.spark, self._unfinished)
+        if unfinished:
+            rows = self.spark.read.schema(self.schema).parquet(self._staged)
+            self._overwrite([tuple(partition) for partition in json.loads(unfinished)], rows)
+            storage.write_text(self.spark, self._unfinished, "")
+            self._clear(self._staged)
 
     @property
-    def _pending(self) -> str:
-        return f"{self.path}.pending"
+    def _staged(self) -> str:
+        return f"{self.path}.rewrite/rows"
 
-    def _publish_pending(self) -> None:
-        if storage.list_partitions(self.spark, self._pending, self.partition_by):
-            pending = self.spark.read.schema(self.schema).parquet(self._pending)
-            self._write(pending, self.path, "dynamic")
-            self._write(self.no_rows(), self._pending, "static")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few large files per partition; adaptive execution splits a big one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str, depth: int = 0) -> None:
-        columns = [name for name in self.schema.names if name not in self.partition_by[:depth]]
-        writer = rows.select(columns).write.option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").partitionBy(*self.partition_by[depth:]).parquet(folder)
+    @property
+    def _unfinished(self) -> str:
+        return f"{self.path}.rewrite/partitions.json"
+
+    def _overwrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        # A dynamic overwrite skips partitions without new rows. They still hold an old file after it.
+        old_files = {
+            self.folder(stored): storage.some_data_file(self.spark, self.folder(stored))
+            for stored in (self.partitions() if partitions else ())
+            if any(stored[: len(partition)] == partition for partition in partitions)
+        }
+        self._writer(rows, "dynamic").mode("overwrite").parquet(self.path)
+        for folder, old_file in old_files.items():
+            if old_file and storage.exists(self.spark, old_file):
+                self._clear(folder)
+
+    def _clear(self, folder: str) -> None:
+        self._writer(self.no_rows()).mode("overwrite").parquet(folder)
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+        writer = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).write
+        writer.option("partitionOverwriteMode", overwrite_mode)
+        return writer.partitionBy(*self.partition_by)

@@ -4,9 +4,13 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.functions.columns import named
 
 Partition = tuple[str, ...]
 
@@ -14,6 +18,12 @@ Partition = tuple[str, ...]
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Fewer rows than this are processed sooner than a further task is started for them.
+_ROWS_PER_TASK = 100_000
+
+# This many rows of a few numbers make a hash table of some tens of megabytes.
+_ROWS_TO_BROADCAST = 500_000
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,6 +53,33 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def some_data_file(spark: SparkSession, folder: str) -> str | None:
+    """Any one of the folder's files that Spark would read, without listing the others."""
+    file_system, location = _locate(spark, folder)
+    files = file_system.listStatusIterator(location)
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            return path.toString()
+    return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def partition_folder(root: str, columns: Sequence[str], values: Partition) -> str:
     """The folder `root/column=value/...` for values of the leading partition columns."""
     escaped = (_ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", value or "") for value in values)
@@ -98,7 +135,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, and aggregates over all the rows, which are taken while they are written."""
+    """`materialize`, with the `count` of the rows and other aggregates, taken as they are written.
+
+    The rows are read back by no more tasks than their count is worth. That spares the many short
+    steps of an iteration their shuffles while its state is small, and changes nothing if it is not.
+    """
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    stored = materialize(rows.observe(observation, *named({"count": F.count("*")} | measures)))
+    return stored.coalesce(observation.get["count"] // _ROWS_PER_TASK + 1), observation.get
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows as one side of a join: broadcast if their measured `count` allows, else shuffled."""
+    return F.broadcast(rows) if count <= _ROWS_TO_BROADCAST else rows

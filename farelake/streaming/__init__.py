@@ -1,7 +1,12 @@
 """Structured Streaming jobs that keep Parquet tables current.
 
 Trips turn up months late and with clocks that are wrong by years, so no job uses a watermark: one
-would discard the first kind, and the second kind would make it discard everything. Each job is an
-aggregation in update mode, whose state is on disk in RocksDB, and an idempotent write of the rows
-that a batch changed. Results therefore do not depend on batching, arrival order or restarts.
+would discard the first kind, and the second kind would make it discard everything. Nothing can then
+be evicted, which decides where a job keeps what it has to remember:
+
+- Totals per zone, vendor, alarm or window are streaming aggregations in Spark's state store.
+- What is needed per trip or sample would make that store as large as the lake. It is kept in Parquet
+  tables instead, of which a batch reads only the months or days that it touches.
+
+All writes are idempotent, so results do not depend on batching, arrival order or restarts.
 """

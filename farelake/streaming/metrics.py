@@ -14,11 +14,12 @@ from farelake.functions.wallclock import (
 from farelake.operators import monitoring
 from farelake.operators.monitoring import ALARM, SERIES
 from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from farelake.session import cached
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import Runner, RunningJob
-from farelake.streaming.upsert import keep_current, merge, upsert
+from farelake.streaming.upsert import RunningTotals, keep_current, merge, upsert
 
-_BREACHES = schema_of(rule_name=STRING, resource_name=STRING, window_start=TIMESTAMP)
+_BREACHES = schema_of(rule_name=STRING, resource_name=STRING, window_start=TIMESTAMP, period=STRING)
 _BOARD = schema_of(
     rule_name=STRING,
     resource_name=STRING,
@@ -39,23 +40,24 @@ def metric_rollup(
     so replaying the stream gives the same series.
     """
     is_late = seconds_between("sampled_at", "received_at") > late_after
-    samples = monitoring.with_values(samples)
+    samples = monitoring.with_values(samples).withColumn("is_late", is_late)
     timely = F.when(~F.col("is_late"), F.col("metric_value"))
-    series = (
-        samples.withColumn("is_late", is_late)
-        .groupBy(*SERIES, window_start("sampled_at", length).alias("window_start"))
-        .agg(
+
+    def per_window(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy(*SERIES, window_start("sampled_at", length).alias("window_start"))
+        return windows.agg(
             F.count(timely).alias("sample_count"),
             F.count_if("is_late").alias("late_count"),
             F.sum(timely).alias("value_sum"),
             F.max(timely).alias("value_max"),
-            F.avg(timely).alias("value_mean"),
-        )
-    )
-    day = F.to_date("window_start").cast("string")
-    rollup = keep_current(runner, "series", series, ("window_start", *SERIES), day)
-    late = runner.append("late_samples", samples.where(is_late))
-    return RunningJob(rollup.queries + late.queries, rollup.read)
+        ).withColumn("period", F.to_date("window_start").cast("string"))
+
+    sums = dict.fromkeys(("sample_count", "late_count", "value_sum"), F.sum)
+    series = RunningTotals.like(per_window(samples), runner.path("series"), value_max=F.max, **sums)
+    rollup = runner.on_batches("series", samples, lambda rows, n: series.add(per_window(rows), n))
+    late = runner.append("late_samples", samples.where("is_late").drop("is_late"))
+    mean = F.try_divide("value_sum", "sample_count")
+    return RunningJob((rollup, *late.queries), lambda: series.read().withColumn("value_mean", mean))
 
 
 def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> RunningJob:
@@ -65,16 +67,18 @@ def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> Running
     kept in a table of their own, from which the board's counts are taken after each batch.
     """
     spark = samples.sparkSession
-    breaches = PartitionedTable(spark, runner.path("breaches"), _BREACHES, ("rule_name",))
+    breaches = PartitionedTable(spark, runner.path("breaches"), _BREACHES, ("period",))
     board = PartitionedTable(spark, runner.path("board"), _BOARD, ("rule_name",))
 
-    def write(windows: DataFrame, _: int) -> None:
-        breaching = windows.where(F.col("state") == "ALARM").select(_BREACHES.names)
-        upsert(breaches, windows, _BREACHES.names, new=breaching)
-        merge(board, windows, lambda stored: _revise_board(stored, windows, breaches.read()))
+    def write(revised: DataFrame, _: int) -> None:
+        with cached(revised):
+            windows = revised.withColumn("period", period_text("window_start"))
+            breaching = windows.where(F.col("state") == "ALARM").select(_BREACHES.names)
+            upsert(breaches, windows, _BREACHES.names, new=breaching)
+            merge(board, windows, lambda stored: _revise_board(stored, windows, breaches.read()))
 
-    query = runner.on_changes("board", monitoring.metric_alarms(samples, rules), write)
-    return RunningJob((query,), board.read)
+    states = monitoring.metric_alarms(samples, rules).select(*ALARM, "window_start", "state")
+    return RunningJob((runner.on_batches("board", states, write),), board.read)
 
 
 def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) -> DataFrame:

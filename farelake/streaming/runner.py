@@ -55,23 +55,15 @@ class Runner:
         """The folder of one of the job's tables."""
         return f"{self.folder}/{name}"
 
-    def on_changes(
-        self, name: str, aggregated: DataFrame, write: Callable[[DataFrame, int], object]
+    def on_batches(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """After each batch, call `write` with the rows that it changed and its number.
+        """Call `write` with each batch's rows, or the aggregates that it changed, and its number.
 
         After a failure the last batch comes again, so `write` must be idempotent.
         """
-
-        def write_batch(changes: DataFrame, number: int) -> None:
-            changes.persist()
-            try:
-                write(changes, number)
-            finally:
-                changes.unpersist()
-
-        writer = aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
-        with default_settings(aggregated.sparkSession, _STATE_ON_DISK):
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
+        with default_settings(rows.sparkSession, _STATE_ON_DISK):
             return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:

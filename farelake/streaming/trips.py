@@ -5,99 +5,55 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, all_present, any_of, is_finite
+from farelake.functions.columns import all_present, any_of, is_finite
 from farelake.functions.wallclock import HOUR, period_text, window_start
-from farelake.operators import fares, marts
-from farelake.operators.cleaning import (
-    COPY_KEY,
-    LIMITS,
-    Limits,
-    broken_rules,
-    enrich,
-    keep_valid,
-    merge_copies,
-    normalize,
-    rules,
-)
+from farelake.operators import marts
+from farelake.operators.cleaning import LIMITS, Limits, broken_rules, normalize, rules
 from farelake.operators.demand import count_trips
+from farelake.operators.fares import exceeds, fare_baselines, score_fares
 from farelake.operators.staging import stage
 from farelake.periods import PERIOD
-from farelake.schemas import BIGINT, ROUTE, STRING, TIMESTAMP, TRIP, schema_of
+from farelake.schemas import ROUTE, TRIP
+from farelake.session import cached
 from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import Runner, RunningJob
-from farelake.streaming.upsert import keep_current, merge, upsert, without_keys
-
-# The cleaning rules on which all copies of a trip agree, since they read only its identity.
-_IDENTITY_RULES = ("missing_field", "location", "period", "duration")
-
-_HOURLY_DEMAND = schema_of(
-    taxi_type=STRING,
-    pulocationid=BIGINT,
-    hour_start=TIMESTAMP,
-    trip_count=BIGINT,
-    batch=BIGINT,
-    period=STRING,
+from farelake.streaming.upsert import (
+    RunningTotals,
+    keep_current,
+    merge,
+    not_yet_in,
+    record,
+    without_keys,
 )
 
 
-def silver_load(
-    feeds: Mapping[str, DataFrame],
-    zones: DataFrame,
-    table: PartitionedTable,
-    runner: Runner,
-    limits: Limits = LIMITS,
-) -> RunningJob:
-    """Keep the silver table equal to a batch load of all the raw rows that have arrived.
-
-    The state holds each trip's least copy, valid or not. A lesser copy that arrives later replaces
-    the stored trip, or removes it if that copy is invalid.
-    """
-    holds = rules(limits)
-    candidates = normalize(feeds).where(all_of(holds[name] for name in _IDENTITY_RULES))
-
-    def write(survivors: DataFrame, _: int) -> None:
-        upsert(table, survivors, COPY_KEY, new=enrich(keep_valid(survivors, limits), zones))
-
-    return RunningJob((runner.on_changes("silver", merge_copies(candidates), write),), table.read)
-
-
 def zone_hourly_demand(
     feeds: Mapping[str, DataFrame], runner: Runner, limits: Limits = LIMITS
 ) -> RunningJob:
     """Count distinct trips per feed, pickup location and hour.
 
-    `dropDuplicates` would send every copy of a trip to one task. An aggregation folds copies before
-    the shuffle, and knows a trip as new by its having been seen in one batch only. Each stored count
-    notes the last batch that was added to it, so a batch that comes again adds nothing.
+    A ledger holds the trips that each batch brought. Those that no earlier batch brought too are
+    added to the counts.
     """
-    key = ("hour_start", "pulocationid", "taxi_type")
-    new_trips = (
-        normalize(feeds, F.current_timestamp().alias("batch_time"))
-        .where(all_present(TRIP) & rules(limits)["location"])
-        .groupBy(*TRIP, "taxi_type")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .withColumn("hour_start", window_start("pickup_datetime", HOUR))
-        .select(*key)
-    )
-    spark = new_trips.sparkSession
-    table = PartitionedTable(spark, runner.path("demand"), _HOURLY_DEMAND, ("period",))
+    identity = (*TRIP, "taxi_type")
+    usable = all_present(TRIP) & rules(limits)["location"]
+    arriving = normalize(feeds).where(usable).select(*identity)
 
-    def write(trips: DataFrame, batch: int) -> None:
-        counts = count_trips(trips, *key).withColumns(
-            {"batch": F.lit(batch), "period": period_text("hour_start")}
-        )
+    def per_hour(trips: DataFrame) -> DataFrame:
+        hour = window_start("pickup_datetime", HOUR).alias("hour_start")
+        counts = count_trips(trips, "taxi_type", "pulocationid", hour)
+        return counts.withColumn("period", period_text("hour_start"))
 
-        def add_to(stored: DataFrame) -> DataFrame:
-            outstanding = without_keys(counts, stored.where(F.col("batch") >= batch), key)
-            totals = (F.sum("trip_count").alias("trip_count"), F.max("batch").alias("batch"))
-            return stored.unionByName(outstanding).groupBy(*key, "period").agg(*totals)
+    demand = RunningTotals.like(per_hour(arriving), runner.path("demand"), trip_count=F.sum)
 
-        merge(table, counts, add_to)
+    def write(rows: DataFrame, batch: int) -> None:
+        trips = rows.distinct().withColumn("period", period_text("pickup_datetime"))
+        seen, is_current = record(runner.path("trips"), trips, batch), F.col("batch") == str(batch)
+        new = not_yet_in(seen.where(~is_current), seen.where(is_current), identity)
+        demand.add(per_hour(new), batch)
 
-    query = runner.on_changes("demand", new_trips, write)
-    return RunningJob((query,), lambda: table.read().drop("batch", "period"))
+    return RunningJob((runner.on_batches("demand", arriving, write),), demand.read)
 
 
 def sliding_borough_demand(
@@ -136,7 +92,7 @@ def payment_mart(trips: DataFrame, runner: Runner) -> RunningJob:
 
         merge(table, changes, apply)
 
-    return RunningJob((runner.on_changes("mart", totals, write),), table.read)
+    return RunningJob((runner.on_batches("mart", totals, write),), table.read)
 
 
 def quality_counts(raw: DataFrame, feed: str, runner: Runner, limits: Limits = LIMITS) -> RunningJob:
@@ -175,10 +131,10 @@ def fare_alerts(
     spark, location, saved = raw.sparkSession, ["pulocationid"], runner.path("baselines")
     if not storage.is_committed(spark, saved):
         charged = history.where((F.col("fare_amount") > 0) & is_finite("fare_amount"))
-        storage.save(fares.fare_baselines(charged, location, min_trips), saved)
+        storage.save(fare_baselines(charged, location, min_trips), saved)
     alerts = (
-        fares.score_fares(normalize({feed: raw}), spark.read.parquet(saved), location)
-        .where(fares.exceeds(F.col("z_score"), deviations))
+        score_fares(normalize({feed: raw}), spark.read.parquet(saved), location)
+        .where(exceeds(F.col("z_score"), deviations))
         .select("pickup_datetime", *ROUTE, "fare_amount", "baseline_fare", "z_score")
     )
     return runner.append("alerts", alerts)
@@ -187,21 +143,41 @@ def fare_alerts(
 def fare_reversals(raw: DataFrame, feed: str, runner: Runner) -> RunningJob:
     """Match a feed's negative fares with the charges of the same trip and amount.
 
-    Both sides are counted under one key, so their order does not matter and, unlike in a join of
-    the stream with itself, repeated rows make no pairs.
+    A ledger holds the fares by pickup month, and each batch matches the months that it touches
+    anew. Only the few fares whose digest occurs among the reversals go on to be counted. Both sides
+    are counted under one key, so that, unlike in a join of the two, repeated rows make no pairs.
     """
-    fare, key = F.col("fare_amount"), (*TRIP, "fare_amount")
-    charges, reversals = F.col("charge_rows"), F.col("reversal_rows")
-    matches = (
+    fare, is_charge = F.col("fare_amount"), F.col("fare_amount") > 0
+    digest = F.xxhash64(*TRIP, F.abs(fare))
+    arriving = (
         normalize({feed: raw})
         .where(all_present(TRIP) & is_finite(fare) & (fare != 0))
-        .select(*TRIP, F.abs(fare).alias("fare_amount"), (fare > 0).alias("is_charge"))
-        .groupBy(*key)
-        .agg(
-            F.count_if("is_charge").alias("charge_rows"),
-            F.count_if(~F.col("is_charge")).alias("reversal_rows"),
+        .select(*TRIP, fare, period_text("pickup_datetime").alias("period"))
+    )
+
+    def match(fares: DataFrame) -> DataFrame:
+        charges, reversals = F.col("charge_rows"), F.col("reversal_rows")
+        return (
+            fares.groupBy(*TRIP, F.abs(fare).alias("fare_amount"), "period")
+            .agg(
+                F.count_if(is_charge).alias("charge_rows"),
+                F.count_if(~is_charge).alias("reversal_rows"),
+            )
+            .where((charges > 0) & (reversals > 0))
+            .withColumn("fully_reversed", reversals >= charges)
         )
-        .where((charges > 0) & (reversals > 0))
-        .withColumn("fully_reversed", reversals >= charges)
+
+    schema = match(arriving).schema
+    matches = PartitionedTable(raw.sparkSession, runner.path("reversals"), schema, ("period",))
+
+    def write(rows: DataFrame, batch: int) -> None:
+        fares = record(runner.path("fares"), rows, batch)
+        with cached(fares.where(~is_charge).select(digest.alias("digest")).distinct()) as wanted:
+            # Counting them also tells Spark whether they are few enough to broadcast.
+            if wanted.count():
+                candidates = fares.join(wanted, digest == F.col("digest"), "left_semi")
+                matches.store(match(candidates))
+
+    return RunningJob(
+        (runner.on_batches("reversals", arriving, write),), lambda: matches.read().drop("period")
     )
-    return keep_current(runner, "reversals", matches, key, period_text("pickup_datetime"))

@@ -1,10 +1,17 @@
-"""Applying a batch of changes to the partitions of a Parquet table that it touches."""
+"""Applying a batch to the partitions of a Parquet table that it touches.
 
-from collections.abc import Callable, Sequence
+After a failure Spark hands over the last batch again, so everything here is harmless to repeat.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of
+from farelake.session import cached
+from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import Runner, RunningJob
 
@@ -14,25 +21,35 @@ def merge(
 ) -> None:
     """Replace the stored rows of the partitions that `changes` fall in with `apply` of them."""
     table.recover()
-    touched = table.partitions_of(changes)
-    stored = touched & table.partitions()
-    if stored:
-        table.rewrite(stored, apply(table.read(stored)))
-    elif touched:
-        table.store(apply(table.no_rows()))
+    if not table.partitions():
+        table.store(table.gathered(apply(table.no_rows())))
+        return
+    with cached(changes):
+        touched = table.partitions_of(changes)
+        table.rewrite(touched, table.gathered(apply(table.read(touched))))
 
 
 def without_keys(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `changes`. A null key equals a null key."""
-    changed = changes.select(*(changes[name].alias(f"changed_{name}") for name in key))
-    same_key = all_of(rows[name].eqNullSafe(changed[f"changed_{name}"]) for name in key)
+    changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in key))
+    same_key = all_of(F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in key)
     return rows.join(changed, same_key, "left_anti")
 
 
+def not_yet_in(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The arrived rows whose key is not stored.
+
+    An anti join can only broadcast the stored side. Narrowing that to the arrived keys first lets a
+    small batch scan a large table without shuffling it.
+    """
+    known = stored.select(*key).join(arrived.select(*key), list(key), "left_semi")
+    return arrived.join(known, list(key), "left_anti")
+
+
 def upsert(
     table: PartitionedTable, changes: DataFrame, key: Sequence[str], new: DataFrame | None = None
 ) -> None:
-    """Replace the stored rows that share a key with `changes`. Doing so twice changes nothing.
+    """Replace the stored rows that share a key with `changes`.
 
     They are replaced by the changes themselves, or by `new`, in which a key may have no rows.
     """
@@ -50,5 +67,54 @@ def keep_current(
     """
     rows = aggregated.withColumn("period", period)
     table = PartitionedTable(rows.sparkSession, runner.path(name), rows.schema, ("period",))
-    query = runner.on_changes(name, rows, lambda changes, _: upsert(table, changes, key))
+    query = runner.on_batches(name, rows, lambda changes, _: upsert(table, changes, key))
     return RunningJob((query,), lambda: table.read().drop("period"))
+
+
+def record(folder: str, rows: DataFrame, batch: int) -> DataFrame:
+    """Add a batch's rows to a ledger, which has a folder per `period` and `batch`.
+
+    Returns all that the ledger holds for the periods of these rows, from this and earlier batches.
+    """
+    rows = rows.withColumn("batch", F.lit(str(batch)))
+    ledger = PartitionedTable(rows.sparkSession, folder, rows.schema, ("period", "batch"))
+    ledger.store(rows)
+    written = storage.matching(ledger.spark, f"{folder}/period=*/batch={batch}")
+    return ledger.read(storage.partition_values(path, 2)[:1] for path in written)
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A table of totals by `period`, to which each batch's own totals are added.
+
+    `combine` gives the aggregate that adds up each measure; the other columns are the key. A stored
+    row notes the last batch that went into it, so a batch that comes again adds nothing.
+    """
+
+    table: PartitionedTable
+    combine: Mapping[str, Callable[[str], Column]]
+
+    @classmethod
+    def like(
+        cls, totals: DataFrame, folder: str, **combine: Callable[[str], Column]
+    ) -> "RunningTotals":
+        """The running totals in `folder` of rows that have the columns of `totals`."""
+        schema = totals.withColumn("batch", F.lit(0).cast("bigint")).schema
+        table = PartitionedTable(totals.sparkSession, folder, schema, ("period",))
+        return cls(table, combine | {"batch": F.max})
+
+    def add(self, totals: DataFrame, batch: int) -> None:
+        """Add the totals of a batch."""
+        totals = totals.withColumn("batch", F.lit(batch).cast("bigint"))
+        key = [name for name in totals.columns if name not in self.combine]
+
+        def added_to(stored: DataFrame) -> DataFrame:
+            outstanding = without_keys(totals, stored.where(F.col("batch") >= batch), key)
+            combined = (combine(name).alias(name) for name, combine in self.combine.items())
+            return stored.unionByName(outstanding).groupBy(*key).agg(*combined)
+
+        merge(self.table, totals, added_to)
+
+    def read(self) -> DataFrame:
+        """The totals as they stand."""
+        return self.table.read().drop("period", "batch")
