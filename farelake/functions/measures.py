@@ -17,6 +17,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part) * 100.0, whole)
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of `value` over the rows that meet the condition; 0 if none does."""
+    return F.sum(F.when(condition, column(value)).otherwise(0))
+
+
 def group_total(value: ColumnOrName, within: Sequence[ColumnOrName]) -> Column:
     """The sum of `value` over all rows that agree in `within`."""
     return F.sum(value).over(Window.partitionBy(*within))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.measures import sum_where
 from farelake.operators.demand import count_trips
 from farelake.sources.storage import materialize_measured
 
@@ -64,9 +65,7 @@ def zone_demand_forecast(trips: DataFrame, since: date, start: date, days: int =
             (F.sum("seen") / span).alias("baseline_trips"),
             F.sum(usual).alias("total"),
             F.sum(usual * day).alias("day_sum"),
-            F.array(*(F.sum(F.when(weekday == n, usual).otherwise(0)) for n in range(7))).alias(
-                "by_weekday"
-            ),
+            F.array(*(sum_where(weekday == n, usual) for n in range(7))).alias("by_weekday"),
         )
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     )

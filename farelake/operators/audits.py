@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, all_present, is_finite, is_true
-from farelake.functions.measures import percent, share_pct
+from farelake.functions.measures import percent, share_pct, sum_where
 from farelake.functions.money import hundredths
 from farelake.functions.wallclock import filed_period_text, in_filed_period, period_text
 from farelake.operators.cleaning import (
@@ -133,19 +133,15 @@ def raw_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     value, rows = F.col("value"), F.col("rows")
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, rows).otherwise(0))
-
     return histogram.groupBy(*_FILE, "column_name").agg(
         F.sum(rows).alias("row_count"),
-        rows_where(value.isNull()).alias("missing_count"),
-        rows_where(value == 0).alias("zero_count"),
-        rows_where(value < 0).alias("negative_count"),
+        sum_where(value.isNull(), rows).alias("missing_count"),
+        sum_where(value == 0, rows).alias("zero_count"),
+        sum_where(value < 0, rows).alias("negative_count"),
         F.count(value).alias("distinct_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        F.try_divide(F.sum(value * rows), rows_where(value.isNotNull())).alias("mean_value"),
+        F.try_divide(F.sum(value * rows), sum_where(value.isNotNull(), rows)).alias("mean_value"),
     )
 
 

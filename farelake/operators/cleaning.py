@@ -134,19 +134,21 @@ def keep_valid(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     return rows.where(all_of(rules(limits).values()))
 
 
+def derived_columns() -> dict[str, Column]:
+    """The silver columns that follow from a normalized row, by name."""
+    return {
+        "trip_duration_mins": trip.duration_mins(),
+        "pickup_hour": F.hour("pickup_datetime"),
+        "pickup_day_of_week": F.dayofweek("pickup_datetime"),
+        "is_weekend": trip.is_weekend("pickup_datetime"),
+        "is_rush_hour": trip.is_rush_hour("pickup_datetime"),
+        "tip_pct": trip.tip_pct(),
+    }
+
+
 def enrich(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Normalized rows in the silver schema: with duration, time segments, tip rate and zones."""
-    derived = rows.withColumns(
-        {
-            "trip_duration_mins": trip.duration_mins(),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_day_of_week": F.dayofweek("pickup_datetime"),
-            "is_weekend": trip.is_weekend("pickup_datetime"),
-            "is_rush_hour": trip.is_rush_hour("pickup_datetime"),
-            "tip_pct": trip.tip_pct(),
-        }
-    )
-    return with_zone_names(derived, zones).select(SILVER_TRIPS.names)
+    return with_zone_names(rows.withColumns(derived_columns()), zones).select(SILVER_TRIPS.names)
 
 
 def clean(rows: DataFrame, zones: DataFrame, limits: Limits = LIMITS) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.measures import group_total
+from farelake.functions.measures import group_total, sum_where
 from farelake.operators.demand import count_trips
 from farelake.operators.zones import look_up
 from farelake.schemas import ROUTE
@@ -45,7 +45,7 @@ def _assess(graph: _Graph, members: DataFrame, min_gain: float) -> _Division:
     # A node's pull toward a group is its trips with the group minus those that chance would give.
     chance = F.col("degree") / graph.weight
     at_home = F.col("target") == F.col("community")
-    inside = F.sum(F.when(at_home, F.col("weight")).otherwise(0))
+    inside = sum_where(at_home, "weight")
     others_at_home = F.col("volume") - F.col("degree")
     home_pull = inside - F.coalesce(F.sum("loop"), F.lit(0)) - chance * others_at_home
     pull = (F.col("weight") - chance * F.col("size")).alias("pull")

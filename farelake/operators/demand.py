@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.measures import percent, position
+from farelake.functions.measures import percent, position, sum_where
 from farelake.functions.trips import WEEKDAY_NAMES
 from farelake.functions.wallclock import DAY, HOUR, from_epoch_seconds, in_filed_period, window_number
 from farelake.operators.cleaning import stack_feeds
@@ -57,7 +57,7 @@ def weekday_hour_heatmap(trips: DataFrame) -> DataFrame:
 
     def trips_where(condition: Column) -> Column:
         in_row = F.col("hour") == F.col("pickup_hour")
-        return F.sum(F.when(in_row & condition, F.col("trip_count")).otherwise(0))
+        return sum_where(in_row & condition, "trip_count")
 
     weekdays = (
         trips_where(F.col("weekday") == number).alias(f"{name}_trips")
@@ -124,10 +124,7 @@ def feed_market_share(feeds: Mapping[str, DataFrame], zones: DataFrame) -> DataF
     """Each raw feed's distinct trips per month and pickup borough, and its share of them."""
     trips = stack_feeds(feeds, *TRIP).where(in_filed_period("pickup_datetime")).distinct()
     locations = count_trips(trips, *FEED_PERIOD, "pulocationid")
-    counts = {
-        feed: F.sum(F.when(F.col("taxi_type") == feed, F.col("trip_count")).otherwise(0))
-        for feed in feeds
-    }
+    counts = {feed: sum_where(F.col("taxi_type") == feed, "trip_count") for feed in feeds}
     return (
         look_up(locations, zones, "pulocationid", pickup_borough="borough")
         .groupBy(*PERIOD, "pickup_borough")

@@ -194,16 +194,14 @@ def fare_sigma_clipping(trips: DataFrame, deviations: float = 3.0, passes: int =
     `rounds` counts the passes that removed something. All passes are windows over the same
     partitioning of the fare counts, so they share one shuffle and need no loop of Spark jobs.
     """
-    location = ["pulocationid"]
+    location, cents = ["pulocationid"], F.col("cents")
     kept = F.when(F.col("removed_in") == 0, F.col("trip_count"))
-    offset = F.col("cents") - F.col("mean")
+    count, total, squares = (group_total(kept * cents**power, location) for power in range(3))
+    differ = F.count(kept).over(Window.partitionBy(*location)) > 1
+    deviation = F.when(differ, F.sqrt(F.abs(count * squares - total * total)) / count).otherwise(0.0)
 
     def with_moments(fares: DataFrame) -> DataFrame:
-        def kept_mean(value: Column) -> Column:
-            return group_total(kept * value, location) / group_total(kept, location)
-
-        centred = fares.withColumn("mean", kept_mean(F.col("cents")))
-        return centred.withColumn("deviation", F.sqrt(kept_mean(offset * offset)))
+        return fares.withColumns({"mean": total / count, "deviation": deviation})
 
     fares = count_trips(trips, *location, hundredths("fare_amount").alias("cents"))
     fares = with_moments(fares.withColumn("removed_in", F.lit(0)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import is_true
-from farelake.functions.measures import running_total
+from farelake.functions.measures import running_total, sum_where
 from farelake.functions.wallclock import (
     DAY,
     EPOCH,
@@ -40,6 +40,11 @@ def with_values(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("metric_value").isNotNull())
 
 
+def value_of(metric: str) -> Column:
+    """The sample's value if it is of that metric, else null."""
+    return F.when(F.col("metric_name") == metric, F.col("metric_value"))
+
+
 def metric_rollup(samples: DataFrame, lengths: Sequence[int] = DASHBOARD_SECONDS) -> DataFrame:
     """Count, sum, maximum and mean of each series in windows of each length, in seconds.
 
@@ -200,7 +205,7 @@ def alarm_episodes(samples: DataFrame, rules: DataFrame, start: datetime, end: d
             _start_of(F.min("first")).alias("started_at"),
             _start_of(F.max("last") + 1).alias("ended_at"),
             F.sum(length).alias("window_count"),
-            F.sum(F.when(F.col("has_data"), 0).otherwise(length)).alias("empty_windows"),
+            sum_where(~F.col("has_data"), length).alias("empty_windows"),
             (F.max("last") + 1 == _first_window_from(end)).alias("is_open"),
         )
         .drop("period_seconds", "episode")
@@ -239,10 +244,6 @@ def error_bursts(slots: DataFrame, quiet_seconds: int) -> DataFrame:
 def etl_run_summary(samples: DataFrame, slow_ms: float = SLOW_RUN_MS) -> DataFrame:
     """Span, elapsed time and failed tasks of each cleaning run, and whether it was slow."""
     elapsed, failed = "etl_elapsed_ms", "etl_failed_tasks"
-
-    def value_of(metric: str) -> Column:
-        return F.when(F.col("metric_name") == metric, F.col("metric_value"))
-
     return (
         with_values(samples)
         .where(F.col("metric_name").isin(elapsed, failed) & F.col("run_id").isNotNull())

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.measures import group_total, running_total
+from farelake.functions.measures import group_total, running_total, sum_where
 from farelake.functions.money import hundredths
 from farelake.functions.wallclock import MINUTE
 from farelake.operators.demand import count_trips
@@ -25,10 +25,8 @@ def _locations(routes: DataFrame) -> DataFrame:
     """Every location at either end of a route, with its `departures` and `arrivals`."""
     ends = routes.unpivot("trip_count", list(ROUTE), "end", "location_id")
     return ends.groupBy("location_id").agg(
-        *(
-            F.sum(F.when(F.col("end") == end, F.col("trip_count")).otherwise(0)).alias(name)
-            for end, name in zip(ROUTE, ("departures", "arrivals"))
-        )
+        sum_where(F.col("end") == _ORIGIN, "trip_count").alias("departures"),
+        sum_where(F.col("end") == _DESTINATION, "trip_count").alias("arrivals"),
     )
 
 

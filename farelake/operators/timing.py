@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import is_true
-from farelake.functions.measures import percent, running_total
+from farelake.functions.measures import percent, running_total, sum_where
 from farelake.functions.wallclock import HOUR, MICROS, epoch_micros, seconds_between, window_number
 from farelake.operators.demand import count_trips
 from farelake.operators.flows import count_ends, trip_ends
@@ -73,7 +73,7 @@ def next_pickup_wait(trips: DataFrame, max_wait_seconds: int = HOUR) -> DataFram
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     wait = F.when(F.col("wait") <= max_wait_seconds, F.col("wait"))
-    matched = F.sum(F.when(wait.isNotNull(), F.col("arrivals")).otherwise(0))
+    matched = sum_where(wait.isNotNull(), "arrivals")
     return (
         instants.unionByName(handed_back, allowMissingColumns=True)
         .withColumn("next_pickup", F.min("pickup").over(later))
@@ -124,7 +124,7 @@ def poolable_trips(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
         .agg(
             F.sum(count).alias("trip_count"),
             F.sum(pairs).alias("pair_count"),
-            F.sum(F.when(has_partner, count).otherwise(0)).alias("poolable_count"),
+            sum_where(has_partner, count).alias("poolable_count"),
         )
         .withColumn("poolable_pct", percent("poolable_count", "trip_count"))
     )

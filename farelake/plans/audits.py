@@ -1,10 +1,12 @@
-"""Queries that audit the raw feeds."""
+"""Queries that audit the raw feeds, and the silver table against them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.quarantine import quarantine_rejected
-from farelake.operators import audits
-from farelake.plans.inputs import empty_lake, raw_rows
+from farelake.operators import audits, reconciliation
+from farelake.operators.cleaning import deduplicate, keep_valid
+from farelake.periods import in_periods, periods_in
+from farelake.plans.inputs import empty_lake, history, raw_rows
 from farelake.schemas import FEEDS
 from farelake.sources.tables import SourceTables
 
@@ -54,3 +56,15 @@ def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhv_base_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire base's volume, and how completely it reports pickup zones."""
     return audits.fhv_base_reporting(SourceTables(spark, data_dir).read("fhv_tripdata"))
+
+
+def silver_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trips that break today's cleaning rules or have outdated derived columns."""
+    return reconciliation.rule_audit(history(spark, data_dir))
+
+
+def silver_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that reloading every month of the raw feeds would add, remove and change."""
+    raw = raw_rows(spark, data_dir)
+    stored = history(spark, data_dir).where(in_periods(periods_in(raw)))
+    return reconciliation.reload_preview(stored, keep_valid(deduplicate(raw)))

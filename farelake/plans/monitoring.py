@@ -1,11 +1,11 @@
-"""Queries on the health of the lake: freshness, landed files, metrics and alarms."""
+"""Queries on the health of the lake: freshness, landed files, metrics, alarms and costs."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators import freshness, monitoring
+from farelake.operators import freshness, monitoring, usage
 from farelake.periods import Period
 from farelake.plans.inputs import history
 from farelake.sources.tables import SourceTables
@@ -80,3 +80,20 @@ def alarm_episodes(
 def etl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaning run's elapsed time and failed tasks, with the slow ones flagged."""
     return monitoring.etl_run_summary(_samples(spark, data_dir))
+
+
+def ingest_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ingest function's calls, error rate and duration per day."""
+    return usage.ingest_reliability(_samples(spark, data_dir))
+
+
+def query_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query group's scanned bytes and their cost per day, and its queries at the limit."""
+    return usage.query_scan_costs(_samples(spark, data_dir))
+
+
+def bronze_storage_audit(
+    spark: SparkSession, data_dir: str, as_of: datetime = LISTED_AT
+) -> DataFrame:
+    """Each bucket's bytes that are superseded, stray or due for the archive."""
+    return usage.bronze_storage_audit(_objects(spark, data_dir), as_of)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present, any_of, is_finite
+from farelake.functions.columns import all_present, any_of, is_finite, union_all
 from farelake.functions.wallclock import HOUR, period_text, window_start
 from farelake.operators import marts
 from farelake.operators.cleaning import LIMITS, Limits, broken_rules, normalize, rules
@@ -49,9 +49,8 @@ def zone_hourly_demand(
 
     def write(rows: DataFrame, batch: int) -> None:
         trips = rows.distinct().withColumn("period", period_text("pickup_datetime"))
-        seen, is_current = record(runner.path("trips"), trips, batch), F.col("batch") == str(batch)
-        new = not_yet_in(seen.where(~is_current), seen.where(is_current), identity)
-        demand.add(per_hour(new), batch)
+        current, earlier = record(runner.path("trips"), trips, batch)
+        demand.add(per_hour(not_yet_in(earlier, current, identity)), batch)
 
     return RunningJob((runner.on_batches("demand", arriving, write),), demand.read)
 
@@ -171,7 +170,7 @@ def fare_reversals(raw: DataFrame, feed: str, runner: Runner) -> RunningJob:
     matches = PartitionedTable(raw.sparkSession, runner.path("reversals"), schema, ("period",))
 
     def write(rows: DataFrame, batch: int) -> None:
-        fares = record(runner.path("fares"), rows, batch)
+        fares = union_all(record(runner.path("fares"), rows, batch))
         with cached(fares.where(~is_charge).select(digest.alias("digest")).distinct()) as wanted:
             # Counting them also tells Spark whether they are few enough to broadcast.
             if wanted.count():

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of
 from farelake.session import cached
-from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import Runner, RunningJob
 
@@ -71,16 +70,20 @@ def keep_current(
     return RunningJob((query,), lambda: table.read().drop("period"))
 
 
-def record(folder: str, rows: DataFrame, batch: int) -> DataFrame:
+def record(folder: str, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
     """Add a batch's rows to a ledger, which has a folder per `period` and `batch`.
 
-    Returns all that the ledger holds for the periods of these rows, from this and earlier batches.
+    Returns the rows as recorded, and those that earlier batches recorded for the same periods.
     """
-    rows = rows.withColumn("batch", F.lit(str(batch)))
+    number = str(batch)
+    rows = rows.withColumn("batch", F.lit(number))
     ledger = PartitionedTable(rows.sparkSession, folder, rows.schema, ("period", "batch"))
     ledger.store(rows)
-    written = storage.matching(ledger.spark, f"{folder}/period=*/batch={batch}")
-    return ledger.read(storage.partition_values(path, 2)[:1] for path in written)
+    entries = ledger.partitions()
+    touched = {period for period, entered_by in entries if entered_by == number}
+    current = {(period, number) for period in touched}
+    earlier = {entry for entry in entries - current if entry[0] in touched}
+    return ledger.read(current), ledger.read(earlier)
 
 
 @dataclass(frozen=True)
