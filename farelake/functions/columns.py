@@ -53,7 +53,7 @@ def nulls_last(*names: str) -> list[Column]:
 
 
 def constant(value: list, kind: T.DataType | str) -> Column:
-    """A list, possibly nested, as one literal. `lit` would make a call to Spark for each element."""
+    """A list, possibly nested, as one literal. `lit` would call Spark for each element."""
     return F.from_json(F.lit(json.dumps(value, default=str)), kind)
 
 

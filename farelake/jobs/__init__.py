@@ -1 +1 @@
-"""Batch jobs that change the lake. Each can be run again, after success or failure, without harm."""
+"""Batch jobs that change the lake. Each is safe to run again, after success or failure."""

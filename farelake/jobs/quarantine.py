@@ -48,14 +48,14 @@ def screen_resent(rows: DataFrame, stored_trips: DataFrame, folder: str) -> Data
     No resent trip is missed, and at most about one new trip in 500 is flagged by mistake. Most new
     rows are from days of which silver has no trips, and are not even looked up.
     """
-    file, day = ["taxi_type", *PERIOD], F.to_date("pickup_datetime")
+    file, day, identified = ["taxi_type", *PERIOD], F.to_date("pickup_datetime"), all_present(TRIP)
     files, stored_days, known = together(
         rows.sparkSession,
-        lambda: materialize(rows.groupBy(file).agg(F.count_if(all_present(TRIP)).alias("row_count"))),
+        lambda: materialize(rows.groupBy(file).agg(F.count_if(identified).alias("row_count"))),
         lambda: materialize(stored_trips.select(day.alias("day")).distinct()),
         lambda: KeyFilter.of(stored_trips, ("taxi_type", *TRIP)),
     )
-    suspects = rows.where(all_present(TRIP)).join(stored_days, day == F.col("day"), "left_semi")
+    suspects = rows.where(identified).join(stored_days, day == F.col("day"), "left_semi")
     flagged = _set_aside(known.screen(suspects), files, folder)
     return (
         files.where(F.col("row_count") > 0)

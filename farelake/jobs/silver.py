@@ -61,12 +61,14 @@ def read_normalized(spark: SparkSession, bronze: str, slots: Iterable[Slot]) ->
     Each slot is read with the schema that it has and typed before the union, because Parquet schema
     merging fails on a column that is an integer in one month and a double in the next.
     """
+
+    def typed(slot: Slot) -> DataFrame:
+        return normalize({slot.feed: read_slot(spark, bronze, slot)})
+
     metered = [slot for slot in slots if slot.feed in METERED_FEEDS]
     if not metered:
         return normalize({"yellow": empty_table(spark, YELLOW_FEED)})
-    return union_all(
-        concurrently(spark, lambda slot: normalize({slot.feed: read_slot(spark, bronze, slot)}), metered)
-    )
+    return union_all(concurrently(spark, typed, metered))
 
 
 def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def load_month(
     have been archived.
     """
     trips, loads = trips_table(spark, silver), load_log(spark, silver)
-    slots = [slot for slot in landed_slots(spark, bronze) if slot.period == period]
+    slots = landed_slots(spark, bronze, period)
     if not slots:
         log.warning("nothing has landed for %s; its silver rows are left as they are", period)
         return loads.no_rows()

@@ -1,8 +1,8 @@
 """Linear models that MLlib fits and a plain column expression applies.
 
-Training trips that look alike to the model are first merged into weighted cells, whose number levels
-off, so the trips are read once. A model's size is fixed by its features, and applying it takes no
-join and no UDF.
+Training trips that look alike to the model are first merged into weighted cells, whose number
+levels off, so the trips are read once. A model's size is fixed by its features, and applying it
+takes no join and no UDF.
 """
 
 from collections.abc import Callable

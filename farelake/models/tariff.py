@@ -26,13 +26,14 @@ def fare_tariff_fit(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     determinant = F.when(determinant > _COLLINEAR * var_miles * var_minutes, determinant)
     per_mile = (with_miles * var_minutes - with_minutes * together) / determinant
     per_minute = (with_minutes * var_miles - with_miles * together) / determinant
+    base_fare = F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes
     return (
         trips.where(has_plausible_duration())
         .groupBy("taxi_type", *PERIOD)
         .agg(
             F.count("*").alias("trip_count"),
-            (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
+            base_fare.alias("base_fare"),
             per_mile.alias("per_mile"),
             per_minute.alias("per_minute"),
             F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),

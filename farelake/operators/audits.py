@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, all_present, is_finite, is_true
@@ -39,12 +39,16 @@ PROFILED_COLUMNS = (
 CHARGES = ("fare_amount", "extra", "tip_amount", "tolls_amount", "congestion_surcharge")
 
 
+def _names_if_broken(limits: Limits) -> list[Column]:
+    return [F.when(broken, name) for name, broken in broken_rules(limits).items()]
+
+
 def cleaning_audit(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Count every normalized row once: as a duplicate, under its first broken rule, or as kept."""
-    blamed = (F.when(broken, name) for name, broken in broken_rules(limits).items())
+    verdict = F.coalesce(*_names_if_broken(limits), F.lit("kept"))
     survivors = (
         merge_copies(rows, F.count("*").alias("copies"))
-        .groupBy(*FEED_PERIOD, F.coalesce(*blamed, F.lit("kept")).alias("verdict"))
+        .groupBy(*FEED_PERIOD, verdict.alias("verdict"))
         .agg(F.count("*").alias("trips"), F.sum(F.col("copies") - 1).alias("duplicates"))
     )
     outcomes = F.create_map("verdict", "trips", F.lit("duplicate"), "duplicates")
@@ -59,7 +63,7 @@ def cleaning_audit(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame:
 
 def rejected_rows(raw: DataFrame, feed: str, limits: Limits = LIMITS) -> DataFrame:
     """A feed's rows that break a rule, unchanged, with `taxi_type` and all their `broken_rules`."""
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in broken_rules(limits).items()))
+    reasons = F.concat_ws(",", *_names_if_broken(limits))
     return (
         normalize({feed: raw.withColumn("original", F.struct("*"))}, "original")
         .where(~is_true(all_of(rules(limits).values())))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.measures import percent, position, sum_where
 from farelake.functions.trips import WEEKDAY_NAMES
-from farelake.functions.wallclock import DAY, HOUR, from_epoch_seconds, in_filed_period, window_number
+from farelake.functions.wallclock import (
+    DAY,
+    HOUR,
+    from_epoch_seconds,
+    in_filed_period,
+    window_number,
+)
 from farelake.operators.cleaning import stack_feeds
 from farelake.operators.zones import look_up
 from farelake.periods import PERIOD
@@ -38,8 +44,9 @@ def peak_zone_rank_movement(trips: DataFrame, top: int = 10) -> DataFrame:
         }
     )
     by_location = Window.partitionBy(*segment, "pulocationid").orderBy("period_number")
+    previous_rank = F.max("zone_rank").over(by_location.rangeBetween(-1, -1))
     return (
-        ranked.withColumn("previous_rank", F.max("zone_rank").over(by_location.rangeBetween(-1, -1)))
+        ranked.withColumn("previous_rank", previous_rank)
         .where(F.col("zone_rank") <= top)
         .select(*segment, *PERIOD, "zone_rank", "pulocationid", "trip_count", "previous_rank")
         .withColumn("rank_gain", F.col("previous_rank") - F.col("zone_rank"))

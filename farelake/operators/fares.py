@@ -107,7 +107,7 @@ def period_fare_drift(trips: DataFrame, bin_width: float = 5.0, bins: int = 21)
             *feed_period,
             "trip_count",
             F.lag("trip_count").over(by_period).alias("previous_trips"),
-            F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
+            F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("stability_index"),
         )
     )
 
@@ -158,8 +158,9 @@ def fare_baselines(trips: DataFrame, key: Sequence[str], min_trips: int) -> Data
 
 def score_fares(trips: DataFrame, baselines: DataFrame, key: Sequence[str]) -> DataFrame:
     """The trips that have a finite fare and one of `fare_baselines`, with their `z_score`."""
-    scored = trips.where(is_finite("fare_amount")).join(baselines, list(key))
-    return scored.withColumn("z_score", z_score("fare_amount", "baseline_fare", "baseline_deviation"))
+    score = z_score("fare_amount", "baseline_fare", "baseline_deviation")
+    compared = trips.where(is_finite("fare_amount")).join(baselines, list(key))
+    return compared.withColumn("z_score", score)
 
 
 def exceeds(score: Column, deviations: float) -> Column:
@@ -197,11 +198,11 @@ def fare_sigma_clipping(trips: DataFrame, deviations: float = 3.0, passes: int =
     location, cents = ["pulocationid"], F.col("cents")
     kept = F.when(F.col("removed_in") == 0, F.col("trip_count"))
     count, total, squares = (group_total(kept * cents**power, location) for power in range(3))
-    differ = F.count(kept).over(Window.partitionBy(*location)) > 1
-    deviation = F.when(differ, F.sqrt(F.abs(count * squares - total * total)) / count).otherwise(0.0)
+    all_equal = F.count(kept).over(Window.partitionBy(*location)) == 1
+    scatter = F.when(all_equal, 0.0).otherwise(F.abs(count * squares - total * total))
 
     def with_moments(fares: DataFrame) -> DataFrame:
-        return fares.withColumns({"mean": total / count, "deviation": deviation})
+        return fares.withColumns({"mean": total / count, "deviation": F.sqrt(scatter) / count})
 
     fares = count_trips(trips, *location, hundredths("fare_amount").alias("cents"))
     fares = with_moments(fares.withColumn("removed_in", F.lit(0)))

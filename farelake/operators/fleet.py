@@ -78,7 +78,7 @@ def _link(
 ) -> DataFrame:
     """Give each unlinked pickup the vehicle that became ready last in its pool, if there is one.
 
-    A vehicle waits under `patience` minutes; after that the next wider pool can use it just as well.
+    A vehicle waits under `patience` minutes; after that a wider pool can use it just as well.
     With the last in going out first, vehicles stack up: a pickup is served as far as the stack has
     recently been lower, and a vehicle is taken as far as the stack will soon be lower.
     """

@@ -171,7 +171,9 @@ def _stretches(samples: DataFrame, rules: DataFrame, start: datetime, end: datet
     return stretches.where(F.col("first") <= F.col("last"))
 
 
-def alarm_timeline(samples: DataFrame, rules: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def alarm_timeline(
+    samples: DataFrame, rules: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """Every alarm's state in every window that starts from `start` and before `end`.
 
     A window without values is in alarm if the rule says that missing data breaches.
@@ -191,10 +193,12 @@ def alarm_timeline(samples: DataFrame, rules: DataFrame, start: datetime, end: d
     )
 
 
-def alarm_episodes(samples: DataFrame, rules: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def alarm_episodes(
+    samples: DataFrame, rules: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """The unbroken runs of breaching windows in `alarm_timeline`: one row, one alert, for each."""
     length = F.col("last") - F.col("first") + 1
-    # Along a run, the position grows as fast as the count of breaches, so their difference names it.
+    # Along a run, position and count of breaches grow alike, so their difference names the run.
     episode = F.col("last") - running_total(length, ALARM, ["first"])
     return (
         _stretches(samples, rules, start, end)

@@ -81,11 +81,12 @@ def zone_catchments(trips: DataFrame, leaps_per_job: int = 7) -> DataFrame:
         .groupBy(F.col(_ORIGIN).alias("location_id"))
         .agg(commonest.alias("main_destination"))
     )
-    locations, measured = materialize_measured(_locations(routes).join(links, "location_id", "left"))
+    locations = _locations(routes).join(links, "location_id", "left")
+    locations, measured = materialize_measured(locations)
     count = measured["count"]
 
     def extend(walks: DataFrame, by: DataFrame) -> DataFrame:
-        """A walk has `reached` a location. It passed the `lowest` id, and lately that of `cycle`."""
+        """Walk on from where each walk has `reached`; `cycle` is the `lowest` id on that part."""
         onward = by.select("location_id", "reached", "lowest").toDF("reached", "further", "cycle")
         return walks.drop("cycle").join(broadcast_if_few(onward, count), "reached").selectExpr(
             "location_id", "further AS reached", "least(lowest, cycle) AS lowest", "cycle"
@@ -206,5 +207,6 @@ def flow_matrix_balancing(
     return (
         cells.join(by_origin.toDF(_ORIGIN, "origin_factor"), _ORIGIN)
         .join(by_destination, _DESTINATION)
-        .select(*ROUTE, F.col("trip_count").alias("history_trips"), balanced.alias("balanced_trips"))
+        .select(*ROUTE, "trip_count", balanced.alias("balanced_trips"))
+        .withColumnRenamed("trip_count", "history_trips")
     )

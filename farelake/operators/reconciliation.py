@@ -50,8 +50,8 @@ def reload_preview(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
 def rule_audit(trips: DataFrame, limits: Limits = LIMITS) -> DataFrame:
     """Per silver partition and finding, the stored rows that a load would not write so today.
 
-    A finding is a cleaning rule that the row breaks, or a derived column that no longer follows from
-    the row. A cent of difference in the tip rate is put down to rounding.
+    A finding is a cleaning rule that the row breaks, or a derived column that no longer follows
+    from the row. A cent of difference in the tip rate is put down to rounding.
     """
     findings = {f"breaks_{name}": broken for name, broken in broken_rules(limits).items()}
     for name, derived in derived_columns().items():

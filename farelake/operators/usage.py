@@ -1,4 +1,4 @@
-"""What running the lake takes: the storage that it fills, and the work of its queries and ingest."""
+"""What running the lake takes: its storage, and the work of its queries and its ingest."""
 
 from datetime import datetime, timedelta
 

@@ -14,7 +14,7 @@ ZONE_NAMES = ("pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"
 
 
 def look_up(rows: DataFrame, zones: DataFrame, location: str, **attributes: str) -> DataFrame:
-    """Add attributes of the zone in column `location`, as `new_name="attribute"`; null on a miss."""
+    """Add attributes of the zone in column `location`, as `name="attribute"`; null on a miss."""
     wanted = (F.col(attribute).alias(name) for name, attribute in attributes.items())
     return rows.join(zones.select(F.col("location_id").alias(location), *wanted), location, "left")
 

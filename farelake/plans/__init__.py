@@ -23,7 +23,7 @@ from farelake.plans import (
     streams,
 )
 
-_AREAS = (loading, gold, reports, audits, monitoring, analytics, streams, estimates, network, models)
+_AREAS = loading, gold, reports, audits, monitoring, analytics, streams, estimates, network, models
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

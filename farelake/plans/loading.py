@@ -48,7 +48,9 @@ def _landed_lake(tables: SourceTables, periods: Sequence[Period]) -> Lake:
     return lake
 
 
-def silver_month_load(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
+def silver_month_load(
+    spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD
+) -> DataFrame:
     """Land and clean one month into a silver table; return the trips that were stored."""
     lake = _landed_lake(SourceTables(spark, data_dir), [period])
     silver.load_month(spark, period, lake.bronze, lake.silver)
@@ -72,7 +74,9 @@ def silver_period_replace(
     return silver.partition_totals(table.read())
 
 
-def silver_catalog_register(spark: SparkSession, data_dir: str, new_year: str = "2026") -> DataFrame:
+def silver_catalog_register(
+    spark: SparkSession, data_dir: str, new_year: str = "2026"
+) -> DataFrame:
     """Register the other years of the history as a table, add one year, and list the partitions."""
     lake, history = inputs.empty_lake(spark), inputs.history(spark, data_dir)
     table = silver.trips_table(spark, lake.silver)

@@ -31,7 +31,7 @@ class Slot(NamedTuple):
 
 
 def monthly_files(spark: SparkSession, folder: str, period: Period) -> dict[str, DataFrame]:
-    """The feeds for which `folder` holds a file `<feed>_tripdata_YYYY-MM.parquet`, ready to land."""
+    """The feeds of which `folder` has a file `<feed>_tripdata_YYYY-MM.parquet`, ready to land."""
     paths = {feed: f"{folder}/{feed}_tripdata_{period}.parquet" for feed in FEEDS}
     return {
         feed: period.stamp(spark.read.parquet(path))
@@ -40,10 +40,11 @@ def monthly_files(spark: SparkSession, folder: str, period: Period) -> dict[str,
     }
 
 
-def landed_slots(spark: SparkSession, bronze: str) -> list[Slot]:
-    """The slots that exist, by period and feed."""
+def landed_slots(spark: SparkSession, bronze: str, period: Period | None = None) -> list[Slot]:
+    """The slots that exist, of one period or of all, by period and feed."""
     found = storage.list_partitions(spark, bronze, _LEVELS)
-    return sorted(Slot(Period(year, month), feed) for year, month, feed in found)
+    slots = (Slot(Period(year, month), feed) for year, month, feed in found)
+    return sorted(slot for slot in slots if period in (None, slot.period))
 
 
 def write_slots(rows: DataFrame, feed: str, bronze: str) -> None:

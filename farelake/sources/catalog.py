@@ -1,6 +1,7 @@
 """Giving stored files a name in the session's catalog. No function here reads or moves data."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -28,7 +29,7 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
 
 
 def create_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: tuple[str, ...] = ()
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:
     """Name the Parquet files at `path` as an external table, unless that is done already.
 

@@ -90,6 +90,11 @@ class PartitionedTable:
             storage.write_text(self.spark, self._unfinished, json.dumps(sorted(partitions)))
             self.recover()
 
+    def compact(self, partitions: Collection[Partition]) -> None:
+        """Merge the small files that appends have left in the partitions."""
+        self.recover()
+        self.rewrite(partitions, self.gathered(self.read(partitions)))
+
     def recover(self) -> None:
         """Finish a `rewrite` whose rows were all written, if there is one."""
         unfinished = storage.read_text(self.spark, self._unfinished)
@@ -108,7 +113,7 @@ class PartitionedTable:
         return f"{self.path}.rewrite/partitions.json"
 
     def _overwrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        # A dynamic overwrite skips partitions without new rows. They still hold an old file after it.
+        # A dynamic overwrite skips partitions without new rows, which then still hold old files.
         old_files = {
             self.folder(stored): storage.some_data_file(self.spark, self.folder(stored))
             for stored in (self.partitions() if partitions else ())

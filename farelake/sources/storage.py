@@ -146,5 +146,5 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Narrow rows as one side of a join: broadcast if their measured `count` allows, else shuffled."""
+    """Narrow rows as a side of a join: broadcast if their measured `count` is low, else as is."""
     return F.broadcast(rows) if count <= _ROWS_TO_BROADCAST else rows

@@ -17,20 +17,34 @@ def zone_file(bronze: str) -> str:
     return f"{bronze}/reference/zones.csv"
 
 
+def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
+    """A zone file as the zone dimension, with names exactly as the file spells them."""
+    return read_csv(spark, path, ZONE_FILE, line_end=None).toDF(*ZONE_COLUMNS)
+
+
 def read_zones(spark: SparkSession, bronze: str) -> DataFrame:
-    """The zone dimension, with names exactly as the file spells them."""
-    return read_csv(spark, zone_file(bronze), ZONE_FILE, line_end=None).toDF(*ZONE_COLUMNS)
+    """The zone dimension of a bronze layer."""
+    return read_zone_file(spark, zone_file(bronze))
+
+
+def require_unique_ids(zones: DataFrame) -> DataFrame:
+    """The zones, or an error if an id occurs twice: a lookup would double that zone's trips."""
+    repeated = zones.groupBy("location_id").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"the zone list repeats the id {repeated.location_id}")
+    return zones
 
 
 def write_zones(zones: DataFrame, bronze: str) -> None:
     """Publish the zone dimension as the zone file, with quoted strings and empty fields for nulls.
 
-    Spark's CSV writer can only quote all fields, nulls included, so the lines are put together here.
+    Spark's CSV writer can only quote all fields, nulls included, so the lines are built here. The
+    list has a line per zone of a city and is kept as one file.
     """
     fields = [F.col("location_id").cast("string"), *map(_quoted, ZONE_COLUMNS[1:])]
     lines = zones.select("location_id", F.concat_ws(",", *fields).alias("line"))
     header = literal_table(zones.sparkSession, [(None, ",".join(ZONE_FILE.names))], lines.schema)
-    in_order = header.union(lines).coalesce(1).sortWithinPartitions(F.asc_nulls_first("location_id"))
+    in_order = header.union(lines).coalesce(1).sortWithinPartitions("location_id")
     in_order.select("line").write.mode("overwrite").text(zone_file(bronze))
 
 

@@ -5,8 +5,8 @@ would discard the first kind, and the second kind would make it discard everythi
 be evicted, which decides where a job keeps what it has to remember:
 
 - Totals per zone, vendor, alarm or window are streaming aggregations in Spark's state store.
-- What is needed per trip or sample would make that store as large as the lake. It is kept in Parquet
-  tables instead, of which a batch reads only the months or days that it touches.
+- What is needed per trip or sample would make that store as large as the lake. It is kept in
+  Parquet tables instead, of which a batch reads only the months or days that it touches.
 
 All writes are idempotent, so results do not depend on batching, arrival order or restarts.
 """

@@ -83,8 +83,8 @@ def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> Running
 
 def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) -> DataFrame:
     def candidates(rows: DataFrame, start: str, is_revised: bool) -> DataFrame:
-        fields = (F.col(start).alias("latest_window"), F.lit(is_revised).alias("is_revised"), "state")
-        return rows.select(*ALARM, F.struct(*fields).alias("latest"))
+        recency = (F.col(start).alias("latest_window"), F.lit(is_revised).alias("is_revised"))
+        return rows.select(*ALARM, F.struct(*recency, "state").alias("latest"))
 
     latest = (
         candidates(board, "latest_window", is_revised=False)
@@ -99,11 +99,13 @@ def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) ->
     return latest.join(counts, list(ALARM), "left").fillna(0, "breach_windows")
 
 
-def error_bursts(samples: DataFrame, runner: Runner, quiet_seconds: int = 30 * MINUTE) -> RunningJob:
+def error_bursts(
+    samples: DataFrame, runner: Runner, quiet_seconds: int = 30 * MINUTE
+) -> RunningJob:
     """Group error samples into incidents that gaps of over `quiet_seconds` separate.
 
     A session window needs a watermark before it emits anything. The job instead stores fixed slots,
-    which a late sample merely updates, and `read` joins the slots into incidents, open ones included.
+    which a late sample merely updates, and `read` joins them into incidents, open ones included.
     """
     slots = monitoring.error_slots(samples, quiet_seconds)
     month = period_text(from_epoch_seconds(F.col("slot") * quiet_seconds))

@@ -68,9 +68,9 @@ class Runner:
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:
         """Append each row exactly once to the Parquet table `name`."""
-        path = self.path(name)
+        path, reader = self.path(name), rows.sparkSession.read.schema(rows.schema)
         query = self._start(name, rows.writeStream.format("parquet").option("path", path))
-        return RunningJob((query,), lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+        return RunningJob((query,), lambda: reader.parquet(path))
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -94,7 +94,9 @@ def payment_mart(trips: DataFrame, runner: Runner) -> RunningJob:
     return RunningJob((runner.on_batches("mart", totals, write),), table.read)
 
 
-def quality_counts(raw: DataFrame, feed: str, runner: Runner, limits: Limits = LIMITS) -> RunningJob:
+def quality_counts(
+    raw: DataFrame, feed: str, runner: Runner, limits: Limits = LIMITS
+) -> RunningJob:
     """Count a feed's rows that break each cleaning rule, per period and meter vendor.
 
     A missing field has no count of its own, as it also breaks the rule that reads the field.
