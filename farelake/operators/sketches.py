@@ -72,10 +72,12 @@ def heavy_routes(rows: DataFrame, share: float = 0.001, mergers: int = 256) -> D
         )
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    counted = partial.agg(
+    # Without a grouping key, a task that has no sketch to merge would fail on its empty result.
+    whole = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", merged, reported).alias("routes"),
         F.sum("rows").alias("total_trips"),
-    ).select(F.inline("routes"), "total_trips")
+    )
+    counted = whole.select(F.inline("routes"), "total_trips")
     ends = F.split("item", ">")
     return counted.where(F.col("count") >= 0.75 * share * F.col("total_trips")).select(
         *(ends[index].cast("bigint").alias(name) for index, name in enumerate(ROUTE)),

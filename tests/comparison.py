@@ -23,6 +23,17 @@ def open_tables(data_dir):
     return connection
 
 
+def select(data_dir, sql):
+    """The rows that DuckDB gives for a statement over the source tables."""
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def values(result, name):
+    """One column of a DataFrame, in the order of its rows."""
+    return [row[name] for row in result.collect()]
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -42,7 +53,8 @@ def assert_rows(result, expected):
     expected = sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
     for left, right in zip(found, expected):
-        assert len(left) == len(right) and all(map(_same, left, right, slacks)), f"{left} != {right}"
+        is_same = len(left) == len(right) and all(map(_same, left, right, slacks))
+        assert is_same, f"{left} != {right}"
 
 
 def assert_matches_sql(result, sql, data_dir):
