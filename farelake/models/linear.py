@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import constant, named
 from farelake.session import cached
 
+# The trips of a cell share whatever the model does not know about it, and may be mere copies. With
+# this correlation among them, even a billion are no more evidence than 100 independent trips.
+_CELL_CORRELATION = 0.01
+
 
 class Category(NamedTuple):
     """A feature with a weight for each of `size` values. Codes beyond that share weights."""
@@ -77,7 +81,8 @@ class LinearModel:
 
         The penalty keeps a rare location near the average. Without trips, every score is `default`.
         """
-        totals = (F.count("*").alias("weight"), F.avg(label).alias("label"))
+        evidence = F.count("*") / (1 + _CELL_CORRELATION * (F.count("*") - 1))
+        totals = (evidence.alias("weight"), F.avg(label).alias("label"))
         with cached(trips.groupBy(features.columns()).agg(*totals)) as cells:
             count = cells.agg(F.sum("weight")).first()[0]
             if not count:

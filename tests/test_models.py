@@ -65,14 +65,26 @@ def test_predicted_durations_beat_the_median(spark, sample_dir):
     assert error <= 0.7 * (median - scored.trip_duration_mins).abs().mean()
 
 
-def test_tip_probabilities_rank_trips_and_are_calibrated(spark, sample_dir):
-    scored = models.generous_tip_model(spark, sample_dir).toPandas()
+def assert_ranks_and_is_calibrated(scored_trips):
+    scored = scored_trips.toPandas()
     generous, ranks = scored.is_generous.sum(), scored.generous_probability.rank()
     wins = ranks[scored.is_generous].sum() - generous * (generous + 1) / 2
     assert wins / generous / (len(scored) - generous) >= 0.65
     assert scored.generous_probability.mean() == pytest.approx(generous / len(scored), abs=0.05)
 
 
+def test_tip_probabilities_rank_trips_and_are_calibrated(spark, sample_dir):
+    assert_ranks_and_is_calibrated(models.generous_tip_model(spark, sample_dir))
+
+
+def test_a_flood_of_copies_of_one_trip_does_not_mislead_the_tip_model(spark, sample_dir):
+    trips = predictions.card_trips(inputs.history(spark, sample_dir))
+    earlier, later = trips.where("year = '2025'"), trips.where("year = '2026'")
+    copies = earlier.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    chance = predictions.learn_generosity(earlier.union(copies.drop("copy")))
+    assert_ranks_and_is_calibrated(later.withColumn("generous_probability", chance))
+
+
 @pytest.mark.parametrize("training_trips", [0, 1, 2000])
 def test_any_training_set_gives_answers_that_do_not_need_the_outcome(
     spark, odd_dir, training_trips
