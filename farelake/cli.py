@@ -34,6 +34,10 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
             add("--period", dest=parameter, help="the month, for a query that takes one", **month)
         case "first" | "last":
             add(f"--{parameter}", required=True, help=f"the {parameter} month", **month)
+        case "through":
+            add("--through", help="also take the following months up to this one", **month)
+        case "statement":
+            add(parameter, help="a query in Spark SQL")
         case "reload":
             add("--reload", action="store_true", help="also load the months that are done")
         case "as_of":

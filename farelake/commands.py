@@ -20,6 +20,7 @@ from farelake.operators.reports import REPORTS
 from farelake.periods import Period
 from farelake.plans import QUERIES
 from farelake.schemas import METERED_FEEDS
+from farelake.session import concurrently
 from farelake.sources import bronze, storage, zones
 from farelake.streaming.runner import Runner
 
@@ -31,6 +32,13 @@ def _show(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _register(spark: SparkSession, lake: Lake) -> None:
     """Name the lake's tables, which a session without a lasting catalog has not heard of."""
     silver.register_silver(spark, lake)
@@ -42,9 +50,16 @@ def publish_zones(spark: SparkSession, lake: Lake, source: str) -> None:
     zones.write_zones(zones.require_unique_ids(zones.read_zone_file(spark, source)), lake.bronze)
 
 
-def land(spark: SparkSession, lake: Lake, source: str, period: Period) -> None:
-    """Copy a month's feed files into bronze, and report which were there."""
-    _show(landing.land(spark, bronze.monthly_files(spark, source, period), [period], lake.bronze))
+def land(
+    spark: SparkSession, lake: Lake, source: str, period: Period, through: Period | None
+) -> None:
+    """Copy the feed files of one or more months into bronze, and report which were there."""
+
+    def land_month(month: Period) -> DataFrame:
+        return landing.land(spark, bronze.monthly_files(spark, source, month), [month], lake.bronze)
+
+    for arrivals in concurrently(spark, land_month, period.through(through or period)):
+        _show(arrivals)
 
 
 def load(spark: SparkSession, lake: Lake, period: Period) -> None:
@@ -102,6 +117,17 @@ def report(spark: SparkSession, lake: Lake, report_name: str, period: Period) ->
     _show(saved.run(spark.table(lake.table(saved.mart)), period))
 
 
+def sql(spark: SparkSession, lake: Lake, statement: str, output: str | None) -> None:
+    """Run a SQL query on `trips`, `staged_trips` and the marts."""
+    _register(spark, lake)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(lake.database)
+    try:
+        _deliver(spark.sql(statement), output)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def export(spark: SparkSession, lake: Lake, period: Period) -> None:
     """Write all saved reports as CSV into the lake's results folder."""
     _register(spark, lake)
@@ -148,11 +174,7 @@ def query(
     function = QUERIES[query_name]
     if for_period and "period" not in inspect.signature(function).parameters:
         raise ValueError(f"{query_name} does not take a period")
-    rows = function(spark, tables, **({"period": for_period} if for_period else {}))
-    if output:
-        rows.write.parquet(output)
-    else:
-        _show(rows)
+    _deliver(function(spark, tables, **({"period": for_period} if for_period else {})), output)
 
 
 def stream(
@@ -174,6 +196,7 @@ COMMANDS = (
     validate,
     freshness,
     report,
+    sql,
     export,
     quarantine,
     merge_late,

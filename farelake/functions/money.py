@@ -6,6 +6,8 @@ add without error up to 2**53 (90 trillion dollars a group) and beyond that with
 that lies on a half is then seen as one and goes away from zero, however the rows are partitioned.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def hundredths(amount: ColumnOrName) -> Column:
     return F.rint(column(amount) * 1e8) / 1e6
 
 
+def nearest_whole(value: Column) -> Column:
+    """`round`, with halves away from zero, but without its detour through a decimal string."""
+    # `rint` takes halves to the even side, so they are nudged outward. Adding 0 turns -0 into 0.
+    return F.rint(value * math.nextafter(1, 2)) + 0.0
+
+
 def exact_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the unrounded sum; null without values."""
     return F.sum(hundredths(amount)) / 100
@@ -34,20 +42,20 @@ def exact_mean(amount: ColumnOrName) -> Column:
 
 def rounded_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the sum to two decimals; null without values."""
-    return F.round(F.sum(hundredths(amount))) / 100
+    return nearest_whole(F.sum(hundredths(amount))) / 100
 
 
 def rounded_mean(amount: ColumnOrName) -> Column:
     """Aggregate: the mean to two decimals; null without values."""
-    return F.round(F.avg(hundredths(amount))) / 100
+    return nearest_whole(F.avg(hundredths(amount))) / 100
 
 
 def rounded_quotient(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """An amount per item, to two decimals; null for no items."""
-    return F.round(F.try_divide(hundredths(amount), count)) / 100
+    return nearest_whole(F.try_divide(hundredths(amount), count)) / 100
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, decimals: int = 2) -> Column:
     """One count, or number of hundredths, in percent of another; null if that is 0."""
     scale = 10.0**decimals
-    return F.round(F.try_divide(column(part) * (100 * scale), whole)) / scale
+    return nearest_whole(F.try_divide(column(part) * (100 * scale), whole)) / scale

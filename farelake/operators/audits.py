@@ -6,9 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, all_present, is_finite, is_true
+from farelake.functions.columns import all_of, all_present, is_finite, is_true, union_all
 from farelake.functions.measures import percent, share_pct, sum_where
-from farelake.functions.money import hundredths
+from farelake.functions.money import hundredths, nearest_whole
 from farelake.functions.wallclock import filed_period_text, in_filed_period, period_text
 from farelake.operators.cleaning import (
     LIMITS,
@@ -130,12 +130,13 @@ def raw_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     All figures, the exact distinct count among them, come from one histogram of the values, which
     map tasks build before anything is shuffled.
     """
-    numbers = stack_feeds(feeds, *(F.col(name).try_cast("double") for name in PROFILED_COLUMNS))
-    histogram = (
-        numbers.unpivot(list(_FILE), list(PROFILED_COLUMNS), "column_name", "value")
-        .groupBy(*_FILE, "column_name", F.when(is_finite("value"), F.col("value")).alias("value"))
-        .agg(F.count("*").alias("rows"))
-    )
+    numbers = F.array(*(F.col(name).try_cast("double") for name in PROFILED_COLUMNS))
+    histogram = union_all(
+        raw.select(*PERIOD, F.posexplode(numbers).alias("index", "number"))
+        .groupBy(*PERIOD, "index", F.when(is_finite("number"), F.col("number")).alias("value"))
+        .agg(F.count("*").alias("rows"), F.lit(feed).alias("taxi_type"))
+        for feed, raw in feeds.items()
+    ).withColumn("column_name", F.get(F.lit(list(PROFILED_COLUMNS)), "index"))
     value, rows = F.col("value"), F.col("rows")
     return histogram.groupBy(*_FILE, "column_name").agg(
         F.sum(rows).alias("row_count"),
@@ -170,7 +171,7 @@ def charge_reconciliation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     A missing charge counts as 0. A row with no total, or with NaN or infinity, goes unchecked.
     """
     charged = sum(F.coalesce(hundredths(name), F.lit(0.0)) for name in CHARGES)
-    cents = F.round(hundredths("total_amount") - charged)
+    cents = nearest_whole(hundredths("total_amount") - charged)
     gap = F.when(is_finite("cents"), F.col("cents"))
     return (
         stack_feeds(feeds, "vendorid", cents.alias("cents"))

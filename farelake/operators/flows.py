@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.measures import group_total, percent, position, running_total, share_pct
-from farelake.functions.money import exact_mean, exact_sum, hundredths
+from farelake.functions.money import exact_mean, exact_sum, hundredths, nearest_whole
 from farelake.functions.trips import speed_mph
 from farelake.operators.staging import has_plausible_duration
 from farelake.operators.zones import look_up
@@ -68,12 +68,13 @@ def top_destinations(trips: DataFrame, zones: DataFrame, top: int = 5) -> DataFr
 
 def route_revenue_concentration(trips: DataFrame) -> DataFrame:
     """Each month's routes by revenue, marking the fewest that together earn 80% of it."""
+    cents = nearest_whole(hundredths("fare_amount")).try_cast("bigint")
     richest_first = [F.desc("revenue_cents"), *ROUTE]
     so_far = running_total("revenue_cents", PERIOD, richest_first)
     total = group_total("revenue_cents", PERIOD)
     return (
         trips.groupBy(*PERIOD, *ROUTE)
-        .agg(F.sum(F.round(hundredths("fare_amount")).try_cast("bigint")).alias("revenue_cents"))
+        .agg(F.sum(cents).alias("revenue_cents"))
         .withColumns(
             {
                 "revenue_rank": position(PERIOD, richest_first),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.measures import group_total, running_total, sum_where
-from farelake.functions.money import hundredths
+from farelake.functions.money import hundredths, nearest_whole
 from farelake.functions.wallclock import MINUTE
 from farelake.operators.demand import count_trips
 from farelake.operators.staging import has_plausible_duration
@@ -113,7 +113,7 @@ def zone_catchments(trips: DataFrame, leaps_per_job: int = 7) -> DataFrame:
 
 def _legs(trips: DataFrame, min_trips: int) -> DataFrame:
     """The lower median `seconds` of each route that has enough trips and leads elsewhere."""
-    seconds = F.round(hundredths(F.col("trip_duration_mins") * MINUTE) / 100).cast("bigint")
+    seconds = nearest_whole(hundredths(F.col("trip_duration_mins") * MINUTE) / 100).cast("bigint")
     timed = trips.where(has_plausible_duration() & (F.col(_ORIGIN) != F.col(_DESTINATION)))
     return (
         count_trips(timed, *ROUTE, seconds.alias("seconds"))

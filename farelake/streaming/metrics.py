@@ -16,7 +16,7 @@ from farelake.operators.monitoring import ALARM, SERIES
 from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from farelake.session import cached
 from farelake.sources.partitioned import PartitionedTable
-from farelake.streaming.runner import Runner, RunningJob
+from farelake.streaming.runner import MANY_KEYS, Runner, RunningJob
 from farelake.streaming.upsert import RunningTotals, keep_current, merge, upsert
 
 _BREACHES = schema_of(rule_name=STRING, resource_name=STRING, window_start=TIMESTAMP, period=STRING)
@@ -78,7 +78,7 @@ def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> Running
             merge(board, windows, lambda stored: _revise_board(stored, windows, breaches.read()))
 
     states = monitoring.metric_alarms(samples, rules).select(*ALARM, "window_start", "state")
-    return RunningJob((runner.on_batches("board", states, write),), board.read)
+    return RunningJob((runner.on_batches("board", states, write, MANY_KEYS),), board.read)
 
 
 def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) -> DataFrame:

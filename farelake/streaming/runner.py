@@ -1,15 +1,19 @@
 """Starting streaming queries with their checkpoint, trigger and state store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farelake.session import default_settings
+from farelake.session import temporary_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
+
+# Settings for an aggregation by the size of its state. Spark opens and commits a state store per
+# shuffle partition in every batch, which a few thousand keys are not worth.
+FEW_KEYS = {"spark.sql.shuffle.partitions": "2"}
+MANY_KEYS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -56,14 +60,19 @@ class Runner:
         return f"{self.folder}/{name}"
 
     def on_batches(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], object]
+        self,
+        name: str,
+        rows: DataFrame,
+        write: Callable[[DataFrame, int], object],
+        state: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Call `write` with each batch's rows, or the aggregates that it changed, and its number.
 
-        After a failure the last batch comes again, so `write` must be idempotent.
+        After a failure the last batch comes again, so `write` must be idempotent. An aggregation
+        says in `state` whether it has `FEW_KEYS` or `MANY_KEYS`.
         """
         writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        with default_settings(rows.sparkSession, _STATE_ON_DISK):
+        with temporary_settings(rows.sparkSession, state or {}):
             return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:

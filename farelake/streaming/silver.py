@@ -22,7 +22,6 @@ from farelake.session import cached
 from farelake.sources.partitioned import PartitionedTable
 from farelake.sources.storage import Partition
 from farelake.streaming.runner import Runner, RunningJob
-from farelake.streaming.upsert import not_yet_in
 
 # The cleaning rules on which all copies of a trip agree, since they read only its identity.
 _IDENTITY_RULES = ("missing_field", "location", "period", "duration")
@@ -47,6 +46,17 @@ def _remove_displaced(table: PartitionedTable, touched: set[Partition], copies:
     table.rewrite(outdated, challenged(outdated).where(~is_displaced))
 
 
+def _better_than(earlier: DataFrame, copies: DataFrame) -> DataFrame:
+    """The copies that are less than every earlier one of their trip.
+
+    The earlier ones are first narrowed to these trips, so a small batch does not shuffle them.
+    """
+    key = list(COPY_KEY)
+    same_trips = earlier.join(copies.select(key), key, "left_semi")
+    rivals = same_trips.groupBy(key).agg(F.min(copy_rank()).alias("rival"))
+    return copies.join(rivals, key, "left").where(~is_true(F.col("rival") <= copy_rank()))
+
+
 def silver_load(
     feeds: Mapping[str, DataFrame],
     zones: DataFrame,
@@ -63,18 +73,19 @@ def silver_load(
     arriving = normalize(feeds)
     invalid = PartitionedTable(table.spark, runner.path("invalid"), arriving.schema, FEED_PERIOD)
 
-    def add(copies: DataFrame) -> None:
-        table.append(enrich(keep_valid(copies, limits), zones))
+    def add(new: DataFrame, arrived: DataFrame) -> None:
+        table.append(enrich(keep_valid(new, limits), zones))
+        invalid.append(deduplicate(_invalid_copies(arrived, limits)))
 
     def write(rows: DataFrame, _: int) -> None:
         table.recover()
-        if table.partitions() or invalid.partitions():
-            touched = table.partitions_of(rows)
-            with cached(deduplicate(rows.unionByName(invalid.read(touched)))) as least:
-                _remove_displaced(table, touched, least)
-                add(not_yet_in(table.read(touched), least, COPY_KEY))
-        else:
-            add(deduplicate(rows))
-        invalid.append(deduplicate(_invalid_copies(rows, limits)))
+        if not table.partitions() and not invalid.partitions():
+            add(deduplicate(rows), rows)
+            return
+        with cached(deduplicate(rows)) as copies:
+            touched = table.partitions_of(copies)
+            _remove_displaced(table, touched, copies)
+            earlier = invalid.read(touched).union(table.read(touched).select(arriving.columns))
+            add(_better_than(earlier, copies), copies)
 
     return RunningJob((runner.on_batches("silver", arriving, write),), table.read)

@@ -17,7 +17,7 @@ from farelake.schemas import ROUTE, TRIP
 from farelake.session import cached
 from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
-from farelake.streaming.runner import Runner, RunningJob
+from farelake.streaming.runner import FEW_KEYS, Runner, RunningJob
 from farelake.streaming.upsert import (
     RunningTotals,
     keep_current,
@@ -91,7 +91,7 @@ def payment_mart(trips: DataFrame, runner: Runner) -> RunningJob:
 
         merge(table, changes, apply)
 
-    return RunningJob((runner.on_batches("mart", totals, write),), table.read)
+    return RunningJob((runner.on_batches("mart", totals, write, FEW_KEYS),), table.read)
 
 
 def quality_counts(
@@ -114,7 +114,7 @@ def quality_counts(
             F.count_if(any_of(map(F.col, broken))).alias("bad_rows"),
         )
     )
-    return keep_current(runner, "counts", counts, key, F.col("year"))
+    return keep_current(runner, "counts", counts, key, F.col("year"), FEW_KEYS)
 
 
 def fare_alerts(

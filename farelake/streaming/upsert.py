@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import all_of
 from farelake.session import cached
 from farelake.sources.partitioned import PartitionedTable
-from farelake.streaming.runner import Runner, RunningJob
+from farelake.streaming.runner import MANY_KEYS, Runner, RunningJob
 
 
 def merge(
@@ -57,7 +57,12 @@ def upsert(
 
 
 def keep_current(
-    runner: Runner, name: str, aggregated: DataFrame, key: Sequence[str], period: Column
+    runner: Runner,
+    name: str,
+    aggregated: DataFrame,
+    key: Sequence[str],
+    period: Column,
+    state: Mapping[str, str] = MANY_KEYS,
 ) -> RunningJob:
     """Keep the table `name` equal to a streaming aggregation.
 
@@ -66,7 +71,7 @@ def keep_current(
     """
     rows = aggregated.withColumn("period", period)
     table = PartitionedTable(rows.sparkSession, runner.path(name), rows.schema, ("period",))
-    query = runner.on_batches(name, rows, lambda changes, _: upsert(table, changes, key))
+    query = runner.on_batches(name, rows, lambda changes, _: upsert(table, changes, key), state)
     return RunningJob((query,), lambda: table.read().drop("period"))
 
 

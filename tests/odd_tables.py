@@ -135,7 +135,7 @@ def _rules():
 
 
 def _objects(draw):
-    folders = ["year=2026/month=02", "year=2026/month=2", "Year=2026/month=03", "year=2025/month=08"]
+    folders = "year=2026/month=02 year=2026/month=2 Year=2026/month=03 year=2025/month=08".split()
     files = ["source=yellow/data.parquet", "source=fhv/data.parquet", "source=fhv/data.parquet.bak"]
     ages = [timedelta(hours=hours) for hours in (-1, 26, 26.001, 90 * 24, 91 * 24)]
     return [

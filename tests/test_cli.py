@@ -35,7 +35,7 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
     assert run("quarantine", *february) == 0
     assert run("check") == 0
 
-    assert run("land", "--source", tmp_path, *march) == 0
+    assert run("land", "--source", tmp_path, *february, "--through", "2026-04") == 0
     assert run("backfill", "--first", "2026-01", "--last", "2026-03") == 0
     assert run("load", *march) == 0
     assert run("merge-late", *march) == 0
@@ -53,6 +53,8 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
     capsys.readouterr()
     assert run("report", "peak_demand_zones", *february) == 0
     assert "Marina" in capsys.readouterr().out
+    assert run("sql", "SELECT upper(pickup_zone) FROM mart_fare_analysis") == 0
+    assert "MARINA" in capsys.readouterr().out
     assert run("export", *february) == 0
     exported = spark.read.csv(f"{lake.results}/peak_demand_zones", header=True)
     assert_rows(exported.select("pickup_zone", "total_trips"), [("Marina", "2")])

@@ -3,8 +3,6 @@
 import math
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from farelake.jobs import quarantine, summaries
 from farelake.operators import sketches
 from farelake.operators.cleaning import normalize

@@ -31,9 +31,9 @@ IN_JANUARY, IN_MARCH = datetime(2026, 1, 5, 8), datetime(2026, 3, 2, 8)
 @pytest.fixture
 def trips(spark, lake):
     """The silver table of a lake that has zones, a January trip and two February trips."""
-    stored = [silver_trip(IN_JANUARY), silver_trip(fare_amount=99.0), silver_trip(taxi_type="green")]
+    february = [silver_trip(fare_amount=99.0), silver_trip(taxi_type="green")]
     table = silver.trips_table(spark, lake.silver)
-    table.store(rows.history(spark, stored))
+    table.store(rows.history(spark, [silver_trip(IN_JANUARY), *february]))
     write_zones(rows.zones(spark), lake.bronze)
     return table
 

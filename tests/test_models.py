@@ -105,8 +105,9 @@ def test_the_forecast_lists_actuals_and_baselines_for_28_days(spark, data_dir):
     ):
         pickups[location].append(day)
     horizon = [models.CUTOFF + timedelta(days=number) for number in range(28)]
+    training = {date(2025, 8, 1) + timedelta(days=number) for number in range(153)}
     expected = [
-        (location, day, days.count(day), sum(date(2025, 8, 1) <= d < horizon[0] for d in days) / 153)
+        (location, day, days.count(day), sum(one in training for one in days) / 153)
         for location, days in pickups.items()
         if min(days) < horizon[0]
         for day in horizon

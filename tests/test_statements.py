@@ -4,9 +4,13 @@ import pytest
 
 from farelake.plans import QUERIES
 from farelake.plans.sql import has_statement, statement
+from farelake.session import concurrently
 from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
-def test_query_matches_its_statement(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_query_matches_its_statement(spark, name, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])

@@ -122,7 +122,8 @@ def test_the_zone_file_quotes_strings_and_leaves_nulls_empty(spark, lake):
 
 def test_a_zone_file_from_elsewhere_is_read_and_checked(spark, tmp_path):
     file = tmp_path / "zones.csv"
-    file.write_bytes(b'"LocationID","Borough","Zone","service_zone"\r\n1,"a","b","c"\r\n1,d,e,f\r\n')
+    header = b'"LocationID","Borough","Zone","service_zone"'
+    file.write_bytes(header + b'\r\n1,"a","b","c"\r\n1,d,e,f\r\n')
     listed = zones.read_zone_file(spark, str(file))
     assert_rows(listed, [(1, "a", "b", "c"), (1, "d", "e", "f")])
     with pytest.raises(ValueError, match="repeats the id 1"):

@@ -49,12 +49,12 @@ def failing_before_the_commit():
     """A block in which a batch is written in full, but Spark never learns of it."""
     start = Runner.on_batches
 
-    def on_batches(runner, name, rows, write):
+    def on_batches(runner, name, rows, write, *state):
         def write_and_fail(*batch):
             write(*batch)
             raise Interrupted
 
-        return start(runner, name, rows, write_and_fail)
+        return start(runner, name, rows, write_and_fail, *state)
 
     return mock.patch.object(Runner, "on_batches", on_batches)
 
@@ -116,7 +116,7 @@ def test_samples_over_an_hour_late_are_set_aside(spark, folder, runner):
 
 def test_with_an_interval_a_job_keeps_running_and_takes_new_files(spark, folder, tmp_path):
     arriving = SourceTables(spark, folder).stream(FEEDS[0])
-    job = trips.quality_counts(arriving, "yellow", Runner(str(tmp_path / "job"), "100 milliseconds"))
+    job = trips.quality_counts(arriving, "yellow", Runner(f"{tmp_path}/job", "100 milliseconds"))
     [query] = job.queries
     for _ in range(2):
         add_file(folder, FEEDS[0], [raw_trip(fare_amount=1.0)])
