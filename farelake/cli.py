@@ -38,6 +38,8 @@ def _add_options(parser: argparse.ArgumentParser, parameter: str) -> None:
             add("--through", help="also take the following months up to this one", **month)
         case "statement":
             add(parameter, help="a query in Spark SQL")
+        case "incremental":
+            add("--incremental", action="store_true", help="rebuild only this month of the marts")
         case "reload":
             add("--reload", action="store_true", help="also load the months that are done")
         case "as_of":

@@ -104,10 +104,10 @@ def freshness(spark: SparkSession, lake: Lake, as_of: datetime) -> bool:
     return _show(storage.materialize(source_freshness(trips, [as_of]))).first().status != "error"
 
 
-def daily(spark: SparkSession, lake: Lake, source: str, period: Period) -> bool:
+def daily(spark: SparkSession, lake: Lake, source: str, period: Period, incremental: bool) -> bool:
     """Take a month from its feed files to tested and validated marts."""
     feeds = bronze.monthly_files(spark, source, period)
-    return _show(run_period(spark, lake, period, feeds)).first().succeeded
+    return _show(run_period(spark, lake, period, feeds, incremental=incremental)).first().succeeded
 
 
 def report(spark: SparkSession, lake: Lake, report_name: str, period: Period) -> None:

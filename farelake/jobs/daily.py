@@ -55,17 +55,22 @@ def run_period(
     period: Period,
     feeds: Mapping[str, DataFrame],
     now: datetime | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Land, check, clean, register, rebuild, test and validate; store and return the outcome.
 
     Every stage replaces what it wrote before, so the remedy for a failure at any stage is to run
-    again. Failed data tests do not stop the run; they make `succeeded` false.
+    again. Failed data tests do not stop the run; they make `succeeded` false. An `incremental`
+    run rebuilds only this period of the marts, which is enough if no other has changed in silver.
     """
     landing = land(spark, feeds, [period], lake.bronze)
     require_fresh_bronze(spark, lake.bronze, period, now or datetime.now(UTC).replace(tzinfo=None))
     silver.load_month(spark, period, lake.bronze, lake.silver)
     silver.register_silver(spark, lake)
-    gold.build_marts(spark, lake)
+    if incremental:
+        gold.refresh_period(spark, lake, period)
+    else:
+        gold.build_marts(spark, lake)
     tests, validation = together(
         spark,
         lambda: gold.run_data_tests(spark, lake),

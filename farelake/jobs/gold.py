@@ -66,7 +66,7 @@ def register_marts(spark: SparkSession, lake: Lake) -> None:
 
 def refresh_period(spark: SparkSession, lake: Lake, period: Period) -> None:
     """Rebuild one period of every mart from that period of silver. No other is read or written."""
-    staged = _staged(spark, lake).where(period.matches())
+    staged = publish_staging(spark, lake).where(period.matches())
 
     def refresh(name: str) -> None:
         mart = MARTS[name](staged)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import literal_table
 from farelake.operators.freshness import with_landing_status
-from farelake.periods import PERIOD, Period, in_periods, periods_in
+from farelake.periods import PERIOD, Period
 from farelake.schemas import FEED_PERIOD, FEED_PERIODS, FEEDS
 from farelake.session import concurrently
 from farelake.sources.bronze import Slot, count_slots, write_slots
@@ -28,15 +28,8 @@ def land(
     Feeds are published late and not all at once, so a missing one is reported as "not_found" and is
     no error. Whatever an earlier landing put in its slot stays there.
     """
-
-    def land_feed(feed: str) -> list[Slot]:
-        rows = feeds[feed].where(in_periods(periods))
-        delivered = periods_in(rows)
-        if delivered:
-            write_slots(rows, feed, bronze)
-        return [Slot(period, feed) for period in delivered]
-
-    landed = {slot for slots in concurrently(spark, land_feed, feeds) for slot in slots}
+    written = concurrently(spark, lambda f: write_slots(feeds[f], f, periods, bronze), feeds)
+    landed = set().union(*written)
     wanted = {Slot(period, feed) for period in periods for feed in expected}
     for slot in sorted(wanted - landed):
         log.warning("no %s file for %s", slot.feed, slot.period)

@@ -42,6 +42,7 @@ LOAD_LOG = schema_of(
     dropped_rows=BIGINT,
     total_fare=DOUBLE,
     total_tips=DOUBLE,
+    status=STRING,
 )
 
 
@@ -51,7 +52,11 @@ def trips_table(spark: SparkSession, silver: str) -> PartitionedTable:
 
 
 def load_log(spark: SparkSession, silver: str) -> PartitionedTable:
-    """What each finished load read, kept and dropped per feed. An unfinished load has no rows."""
+    """The outcome of each period's last load.
+
+    With the status "loaded" there is a row per feed on what was read, kept and dropped. A period
+    is otherwise "failed", or "reloading" if a load has begun to replace an earlier one.
+    """
     return PartitionedTable(spark, f"{silver}/loads", LOAD_LOG, PERIOD)
 
 
@@ -80,7 +85,13 @@ def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
     totals = {name: F.coalesce(name, F.lit(0)) for name in kept.columns[len(FEED_PERIOD) :]}
     counted = read.join(kept, list(FEED_PERIOD), "left").withColumns(totals)
-    return counted.withColumn("dropped_rows", F.col("raw_rows") - F.col("silver_rows"))
+    dropped = F.col("raw_rows") - F.col("silver_rows")
+    return counted.withColumns({"dropped_rows": dropped, "status": F.lit("loaded")})
+
+
+def _set_status(loads: PartitionedTable, period: Period, status: str) -> None:
+    blank = literal_table(loads.spark, [period], LOAD_LOG)
+    loads.store(blank.withColumn("status", F.lit(status)))
 
 
 def load_month(
@@ -97,13 +108,20 @@ def load_month(
         log.warning("nothing has landed for %s; its silver rows are left as they are", period)
         return loads.no_rows()
 
-    raw = read_normalized(spark, bronze, slots)
-    cleaned = clean(raw, read_zones(spark, bronze), limits)
     if period in loads.partitions():
-        loads.replace([period], loads.no_rows())
-    trips.replace([period], cleaned)
-    loads.store(_account(raw, trips.read([period])))
-    return loads.read([period])
+        _set_status(loads, period, "reloading")
+    try:
+        raw = read_normalized(spark, bronze, slots)
+        trips.replace([period], clean(raw, read_zones(spark, bronze), limits))
+        loads.replace([period], _account(raw, trips.read([period])))
+    except Exception:
+        _set_status(loads, period, "failed")
+        raise
+
+    account = loads.read([period])
+    for feed in account.select("taxi_type", "raw_rows", "silver_rows", "dropped_rows").collect():
+        log.info("%s %s: %d rows read, %d kept, %d dropped", period, *feed)
+    return account
 
 
 def backfill(
@@ -117,14 +135,14 @@ def backfill(
 ) -> DataFrame:
     """Load every landed period from `first` to `last`, several at a time; return their log rows.
 
-    Each period reads only its own slots and is committed on its own. A restart skips those that
-    the log shows as finished, unless `reload` is set.
+    Each period reads only its own slots and is committed on its own, so one that fails does not
+    hold up the others. A restart skips those that the log shows as loaded, unless `reload` is set.
     """
     slots = landed_slots(spark, bronze)
     landed = {slot.period for slot in slots if slot.feed in METERED_FEEDS}
     periods = sorted(period for period in landed if first <= period <= last)
     loads = load_log(spark, silver)
-    finished = [] if reload else periods_in(loads.read(periods))
+    finished = [] if reload else periods_in(loads.read(periods).where("status = 'loaded'"))
     trips_table(spark, silver).recover()
     concurrently(
         spark,

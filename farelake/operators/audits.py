@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, all_present, is_finite, is_true, union_all
@@ -124,6 +124,30 @@ def misfiled_trips(rows: DataFrame) -> DataFrame:
     )
 
 
+def feed_day_coverage(feeds: Mapping[str, DataFrame], thin_share: float = 0.5) -> DataFrame:
+    """Per file, the days of its month that are missing or thin: the mark of a cut-off delivery.
+
+    A thin day has pickups, but under `thin_share` of those of the file's median day.
+    """
+    day = F.when(in_filed_period("pickup_datetime"), F.to_date("pickup_datetime"))
+    pickups = F.when(F.col("day").isNotNull(), F.col("count"))
+    month_length = F.day(F.last_day(F.concat(filed_period_text(), F.lit("-01")).try_cast("date")))
+    return (
+        stack_feeds(feeds, day.alias("day"))
+        .groupBy(*_FILE, "day")
+        .count()
+        .withColumn("usual", F.median(pickups).over(Window.partitionBy(*_FILE)))
+        .groupBy(*_FILE)
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.max("usual").alias("median_daily_rows"),
+            (month_length - F.count("day")).alias("missing_days"),
+            F.count_if(pickups < thin_share * F.col("usual")).alias("thin_days"),
+        )
+    )
+
+
 def raw_feed_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Counts, range and mean of each numeric column that cleaning reads, per file.
 

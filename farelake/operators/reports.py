@@ -62,6 +62,7 @@ def peak_demand_zones(demand_mart: DataFrame, period: Period, top: int = 10) ->
         .withColumn("rank", position(["is_rush_hour"], busiest_first))
         .where(F.col("rank") <= top)
         .orderBy(F.desc("is_rush_hour"), "rank")
+        .limit(2 * top)
         .select(
             "rank",
             "pickup_borough",

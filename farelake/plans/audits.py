@@ -37,6 +37,11 @@ def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misfiled_trips(raw_rows(spark, data_dir))
 
 
+def feed_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each monthly file lacks or covers thinly, to spot a cut-off delivery."""
+    return audits.feed_day_coverage(SourceTables(spark, data_dir).feeds(FEEDS))
+
+
 def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each numeric column per feed and month, to spot a bad delivery."""
     return audits.raw_feed_profile(SourceTables(spark, data_dir).feeds())

@@ -62,7 +62,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     periods = periods_in(stack_feeds(tables.feeds())) or [LOAD_PERIOD]
     lake = _landed_lake(tables, periods)
-    return silver.backfill(spark, periods[0], periods[-1], lake.bronze, lake.silver)
+    return silver.backfill(spark, periods[0], periods[-1], lake.bronze, lake.silver).drop("status")
 
 
 def silver_period_replace(

@@ -3,7 +3,7 @@
 Slots differ in schema between feeds and drift between months, so each is read on its own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import empty_table
 from farelake.functions.wallclock import from_epoch_seconds
-from farelake.periods import PERIOD, Period
+from farelake.periods import PERIOD, Period, in_periods
 from farelake.schemas import BRONZE_OBJECTS, FEEDS, STRING, schema_of
 from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
@@ -47,14 +47,18 @@ def landed_slots(spark: SparkSession, bronze: str, period: Period | None = None)
     return sorted(slot for slot in slots if period in (None, slot.period))
 
 
-def write_slots(rows: DataFrame, feed: str, bronze: str) -> None:
-    """Store a feed's rows, of any number of periods, in one pass without a shuffle.
+def write_slots(rows: DataFrame, feed: str, periods: Collection[Period], bronze: str) -> set[Slot]:
+    """Store a feed's rows of the periods in one pass without a shuffle; return the slots written.
 
     The slots that get rows are replaced and all others stay. The year and month columns become the
     slot's folder names.
     """
-    writer = rows.withColumn("source", F.lit(feed)).write.partitionBy(*_LEVELS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(bronze)
+    rows = rows.where(in_periods(periods)).withColumn("source", F.lit(feed))
+    slots = PartitionedTable(rows.sparkSession, bronze, rows.schema, _LEVELS)
+    wanted = {(*period, feed) for period in periods}
+    unchanged = slots.store(rows, wanted)
+    written = (wanted - unchanged) & slots.partitions()
+    return {Slot(Period(year, month), feed) for year, month, _ in written}
 
 
 def read_slot(spark: SparkSession, bronze: str, slot: Slot) -> DataFrame:

@@ -66,17 +66,19 @@ class PartitionedTable:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
-    def store(self, rows: DataFrame) -> None:
-        """Write the partitions that occur in `rows`, replacing those and keeping all others."""
-        self.replace((), rows)
-
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """`store` the rows, and clear those of `partitions` that get none.
+    def store(self, rows: DataFrame, watched: Collection[Partition] = ()) -> set[Partition]:
+        """Write the partitions that occur in `rows`, replacing those and keeping all others.
 
         The old rows stay until all new ones are written, so a failed job leaves them in place.
+        Returns those of the `watched` partitions that got no rows and still hold older ones.
         """
         self.recover()
-        self._overwrite(partitions, rows)
+        return self._overwrite(rows, watched)
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """`store` the rows, and clear those of `partitions` that get none."""
+        for outdated in self.store(rows, partitions):
+            self._clear(self.folder(outdated))
 
     def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """`replace` partitions with rows that are derived from their present content.
@@ -100,7 +102,8 @@ class PartitionedTable:
         unfinished = storage.read_text(self.spark, self._unfinished)
         if unfinished:
             rows = self.spark.read.schema(self.schema).parquet(self._staged)
-            self._overwrite([tuple(partition) for partition in json.loads(unfinished)], rows)
+            for emptied in self._overwrite(rows, list(map(tuple, json.loads(unfinished)))):
+                self._clear(self.folder(emptied))
             storage.write_text(self.spark, self._unfinished, "")
             self._clear(self._staged)
 
@@ -112,17 +115,14 @@ class PartitionedTable:
     def _unfinished(self) -> str:
         return f"{self.path}.rewrite/partitions.json"
 
-    def _overwrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        # A dynamic overwrite skips partitions without new rows, which then still hold old files.
+    def _overwrite(self, rows: DataFrame, watched: Collection[Partition]) -> set[Partition]:
         old_files = {
-            self.folder(stored): storage.some_data_file(self.spark, self.folder(stored))
-            for stored in (self.partitions() if partitions else ())
-            if any(stored[: len(partition)] == partition for partition in partitions)
+            stored: storage.some_data_file(self.spark, self.folder(stored))
+            for stored in (self.partitions() if watched else ())
+            if any(stored[: len(partition)] == partition for partition in watched)
         }
         self._writer(rows, "dynamic").mode("overwrite").parquet(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and storage.exists(self.spark, old_file):
-                self._clear(folder)
+        return {key for key, file in old_files.items() if file and storage.exists(self.spark, file)}
 
     def _clear(self, folder: str) -> None:
         self._writer(self.no_rows()).mode("overwrite").parquet(folder)

@@ -3,6 +3,8 @@
 import itertools
 from unittest import mock
 
+from pyspark import TaskContext
+
 
 class Interrupted(Exception):
     """A failure that a test has made up."""
@@ -23,3 +25,14 @@ def interrupted(owner, name, calls_allowed=0, after_call=False):
         raise Interrupted(name)
 
     return mock.patch.object(owner, name, failing)
+
+
+def failing_once(rows):
+    """The rows, from tasks that hand all of them on and then fail, unless they are a retry."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -31,7 +31,7 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
 
     publish_zone("Docks")
     assert run("daily", "--source", tmp_path, "--period", "2026-01") == 1
-    assert run("daily", "--source", tmp_path, *february) == 0
+    assert run("daily", "--source", tmp_path, *february, "--incremental") == 0
     assert run("quarantine", *february) == 0
     assert run("check") == 0
 

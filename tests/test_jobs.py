@@ -15,6 +15,7 @@ from farelake.jobs.quarantine import quarantine_rejected
 from farelake.operators.cleaning import normalize
 from farelake.operators.marts import DEMAND_MART, MARTS
 from farelake.operators.staging import stage
+from farelake.periods import periods_in
 from farelake.schemas import SILVER_TRIPS
 from farelake.sources.bronze import Slot, landed_slots, read_slot
 from farelake.sources.partitioned import PartitionedTable
@@ -62,7 +63,7 @@ def test_a_load_replaces_its_period_and_accounts_for_the_rows(spark, lake, trips
     land(spark, rows.feeds(spark, yellow=yellow), [FEBRUARY, MARCH], lake.bronze)
     for _ in range(2):
         account = silver.load_month(spark, FEBRUARY, lake.bronze, lake.silver)
-        assert_rows(account, [("2026", "02", "yellow", 3, 1, 2, 10.0, 2.0)])
+        assert_rows(account, [("2026", "02", "yellow", 3, 1, 2, 10.0, 2.0, "loaded")])
         assert_rows(fares_of(trips), [("01", "yellow", 10.0), ("02", "yellow", 10.0)])
 
 
@@ -79,7 +80,9 @@ def test_a_backfill_takes_drifted_months_and_resumes_with_the_unfinished(spark,
 
     with interrupted(silver, "_account", calls_allowed=1), pytest.raises(Interrupted):
         silver.backfill(spark, JANUARY, MARCH, lake.bronze, lake.silver)
-    [finished] = silver.load_log(spark, lake.silver).partitions()
+    outcomes = silver.load_log(spark, lake.silver).read()
+    assert sorted(values(outcomes, "status")) == ["failed", "loaded"]
+    [finished] = periods_in(outcomes.where("status = 'loaded'"))
     files = trips.read([finished]).inputFiles()
 
     account = silver.backfill(spark, JANUARY, MARCH, lake.bronze, lake.silver)

@@ -12,7 +12,7 @@ from farelake.sources import catalog, csv_files, storage, zones
 from farelake.sources.partitioned import PartitionedTable
 from tests import rows
 from tests.comparison import assert_rows
-from tests.faults import Interrupted, interrupted
+from tests.faults import Interrupted, failing_once, interrupted
 
 SCHEMA = schema_of(value=BIGINT, month=STRING, feed=STRING)
 STORED = [(1, "01", "a"), (2, "02", "a"), (3, "02", "b/c d=%")]
@@ -55,6 +55,13 @@ def test_a_replacement_whose_tasks_fail_leaves_the_old_rows(spark, table):
     assert_rows(table.read(), STORED)
 
 
+def test_rows_of_retried_tasks_are_written_and_counted_once(table):
+    table.rewrite([("02",)], failing_once(table.read([("02",)])))
+    stored, measured = storage.materialize_measured(failing_once(table.read()))
+    assert_rows(stored, STORED)
+    assert measured["count"] == len(STORED)
+
+
 def test_a_rewrite_that_lost_the_old_files_is_finished_later(table):
     with interrupted(PartitionedTable, "_overwrite"), pytest.raises(Interrupted):
         table.rewrite([("02",)], table.read([("02",)]).where("value = 2"))
