@@ -152,8 +152,8 @@ def fare_baselines(trips: DataFrame, key: Sequence[str], min_trips: int) -> Data
         exact_mean("fare_amount").alias("baseline_fare"),
         spread("fare_amount").alias("baseline_deviation"),
     )
-    usable = (F.col("baseline_trips") >= min_trips) & (F.col("baseline_deviation") > 0)
-    return baselines.where(usable)
+    differ = is_finite("baseline_deviation") & (F.col("baseline_deviation") > 0)
+    return baselines.where((F.col("baseline_trips") >= min_trips) & differ)
 
 
 def score_fares(trips: DataFrame, baselines: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import nulls_last
+from farelake.functions.columns import is_finite, nulls_last
 from farelake.functions.measures import group_total, position, spread
 from farelake.functions.money import (
     exact_mean,
@@ -117,7 +117,7 @@ def fare_anomaly_zones(
         }
     )
     return (
-        scored.where(F.abs("z") > deviations)
+        scored.where(is_finite("z") & (F.abs("z") > deviations))
         .select(
             *zone,
             "zone_avg_fare",

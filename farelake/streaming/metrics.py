@@ -13,11 +13,11 @@ from farelake.functions.wallclock import (
 )
 from farelake.operators import monitoring
 from farelake.operators.monitoring import ALARM, SERIES
-from farelake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from farelake.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from farelake.session import cached
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import MANY_KEYS, Runner, RunningJob
-from farelake.streaming.upsert import RunningTotals, keep_current, merge, upsert
+from farelake.streaming.upsert import RunningTotals, merge, upsert
 
 _BREACHES = schema_of(rule_name=STRING, resource_name=STRING, window_start=TIMESTAMP, period=STRING)
 _BOARD = schema_of(
@@ -28,6 +28,14 @@ _BOARD = schema_of(
     breach_windows=BIGINT,
     last_breach=TIMESTAMP,
 )
+_BURSTS = schema_of(
+    metric_name=STRING,
+    resource_name=STRING,
+    first_at=TIMESTAMP,
+    last_at=TIMESTAMP,
+    sample_count=BIGINT,
+    error_total=DOUBLE,
+)
 
 
 def metric_rollup(
@@ -102,12 +110,22 @@ def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) ->
 def error_bursts(
     samples: DataFrame, runner: Runner, quiet_seconds: int = 30 * MINUTE
 ) -> RunningJob:
-    """Group error samples into incidents that gaps of over `quiet_seconds` separate.
+    """Keep the incidents, open ones included, that gaps of over `quiet_seconds` separate.
 
-    A session window needs a watermark before it emits anything. The job instead stores fixed slots,
-    which a late sample merely updates, and `read` joins them into incidents, open ones included.
+    A session window needs a watermark before it emits anything. The job instead keeps fixed slots,
+    which a late sample merely updates, and joins those of each series that a batch touches anew.
     """
-    slots = monitoring.error_slots(samples, quiet_seconds)
     month = period_text(from_epoch_seconds(F.col("slot") * quiet_seconds))
-    job = keep_current(runner, "error_slots", slots, ("slot", *SERIES), month)
-    return RunningJob(job.queries, lambda: monitoring.error_bursts(job.read(), quiet_seconds))
+    counted = monitoring.error_slots(samples, quiet_seconds).withColumn("period", month)
+    spark = samples.sparkSession
+    slots = PartitionedTable(spark, runner.path("slots"), counted.schema, ("period",))
+    bursts = PartitionedTable(spark, runner.path("bursts"), _BURSTS, ("metric_name",))
+
+    def write(revised: DataFrame, _: int) -> None:
+        with cached(revised):
+            upsert(slots, revised, ("slot", *SERIES))
+            series = revised.select(*SERIES).distinct()
+            theirs = slots.read().join(series, list(SERIES), "left_semi")
+            upsert(bursts, series, SERIES, new=monitoring.error_bursts(theirs, quiet_seconds))
+
+    return RunningJob((runner.on_batches("bursts", counted, write, MANY_KEYS),), bursts.read)

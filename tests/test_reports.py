@@ -56,6 +56,7 @@ def test_a_report_takes_the_unweighted_mean_of_the_marts_means(spark):
     ("fares", "flags"),
     [
         ([10.1] * 6, []),
+        ([10.1] * 5 + [math.inf], []),
         ([10.1] * 4 + [20.3], []),
         ([10.1] * 5 + [20.3], [reports.HIGH_FARES]),
         ([10.1] * 5 + [3.3], [reports.LOW_FARES]),
