@@ -83,7 +83,9 @@ class LinearModel:
         """
         evidence = F.count("*") / (1 + _CELL_CORRELATION * (F.count("*") - 1))
         totals = (evidence.alias("weight"), F.avg(label).alias("label"))
-        with cached(trips.groupBy(features.columns()).agg(*totals)) as cells:
+        cells = trips.groupBy(features.columns()).agg(*totals)
+        # In each pass every task returns a matrix of all pairs of weights, so few tasks are best.
+        with cached(cells.coalesce(trips.sparkSession.sparkContext.defaultParallelism)) as cells:
             count = cells.agg(F.sum("weight")).first()[0]
             if not count:
                 return cls(Features({}, {}), default, [])

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Noting the Python line of every column expression takes longer than building the expression.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -20,7 +23,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get a session for the lake's jobs. Sizing and the catalog are left to `spark-submit`."""
-    builder = SparkSession.builder.appName("farelake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("farelake").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

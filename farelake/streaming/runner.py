@@ -3,16 +3,16 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.session import temporary_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Settings for an aggregation by the size of its state. Spark opens and commits a state store per
-# shuffle partition in every batch, which a few thousand keys are not worth.
-FEW_KEYS = {"spark.sql.shuffle.partitions": "2"}
+# Settings for an aggregation by the size of its state: thousands of keys, or too many for memory.
+FEW_KEYS = {_PARTITIONS: "2"}
 MANY_KEYS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +22,15 @@ MANY_KEYS = {
 }
 
 
+def _store_per_core(spark: SparkSession) -> dict[str, str]:
+    """Every batch commits a state store per shuffle partition, so more than one a core only cost.
+
+    The number is fixed at a job's first start, when a cluster may have few of its cores yet.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    return {_PARTITIONS: str(min(cores, int(spark.conf.get(_PARTITIONS))))}
+
+
 @dataclass(frozen=True)
 class RunningJob:
     """A started job: its streaming queries, and a way to `read` its result as it stands."""
@@ -72,7 +81,8 @@ class Runner:
         says in `state` whether it has `FEW_KEYS` or `MANY_KEYS`.
         """
         writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        with temporary_settings(rows.sparkSession, state or {}):
+        settings = {**_store_per_core(rows.sparkSession), **state} if state else {}
+        with temporary_settings(rows.sparkSession, settings):
             return self._start(name, writer)
 
     def append(self, name: str, rows: DataFrame) -> RunningJob:

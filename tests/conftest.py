@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",

@@ -114,6 +114,12 @@ def test_samples_over_an_hour_late_are_set_aside(spark, folder, runner):
     assert values(spark.read.parquet(runner.path("late_samples")), "metric_value") == [2.0]
 
 
+def test_a_job_leaves_the_settings_of_the_session_as_they_were(spark, folder, runner):
+    before = spark.conf.getAll
+    streams.stream_sliding_borough_demand(spark, folder, runner)
+    assert spark.conf.getAll == before
+
+
 def test_with_an_interval_a_job_keeps_running_and_takes_new_files(spark, folder, tmp_path):
     arriving = SourceTables(spark, folder).stream(FEEDS[0])
     job = trips.quality_counts(arriving, "yellow", Runner(f"{tmp_path}/job", "100 milliseconds"))
