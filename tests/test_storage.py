@@ -1,6 +1,7 @@
 """Partitioned tables, scratch space, CSV files and the catalog, also when a write goes wrong."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,8 +112,15 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_folder(cluster)
+
+
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " a ", "02", 'say "x", y', "a\nb", "a\r\nb", "\\", "#", "é", "null"]
+    texts = [None, "", " a ", "02", 'say "x", y', "a\nb", "a\r\nb", "\\", "#", "é", "null", ",\0"]
     schema = schema_of(text=STRING, number=BIGINT)
     content = [(text, number) for number, text in enumerate(texts)]
     csv_files.write_csv(literal_table(spark, content, schema), str(tmp_path))
