@@ -28,8 +28,11 @@ def land(
     Feeds are published late and not all at once, so a missing one is reported as "not_found" and is
     no error. Whatever an earlier landing put in its slot stays there.
     """
-    written = concurrently(spark, lambda f: write_slots(feeds[f], f, periods, bronze), feeds)
-    landed = set().union(*written)
+
+    def land_feed(feed: str) -> set[Slot]:
+        return write_slots(feeds[feed], feed, periods, bronze)
+
+    landed = set().union(*concurrently(spark, land_feed, feeds))
     wanted = {Slot(period, feed) for period in periods for feed in expected}
     for slot in sorted(wanted - landed):
         log.warning("no %s file for %s", slot.feed, slot.period)

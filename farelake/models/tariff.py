@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
 from farelake.functions.measures import spread
 from farelake.operators.staging import has_plausible_duration
 from farelake.periods import PERIOD
@@ -18,25 +19,41 @@ def fare_tariff_fit(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     unknowns have a closed form. Where miles and minutes cannot be told apart, the fit is null.
     """
     miles, minutes, fare = "trip_distance", "trip_duration_mins", "fare_amount"
-    var_miles, var_minutes = spread(miles) ** 2, spread(minutes) ** 2
-    together = F.covar_pop(miles, minutes)
-    with_miles, with_minutes = F.covar_pop(miles, fare), F.covar_pop(minutes, fare)
-
-    determinant = var_miles * var_minutes - together * together
-    determinant = F.when(determinant > _COLLINEAR * var_miles * var_minutes, determinant)
-    per_mile = (with_miles * var_minutes - with_minutes * together) / determinant
-    per_minute = (with_minutes * var_miles - with_miles * together) / determinant
-    base_fare = F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)
-    unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes
-    return (
+    moments = {
+        "mean_miles": F.avg(miles),
+        "mean_minutes": F.avg(minutes),
+        "mean_fare": F.avg(fare),
+        "var_miles": spread(miles) ** 2,
+        "var_minutes": spread(minutes) ** 2,
+        "var_fare": F.var_pop(fare),
+        "together": F.covar_pop(miles, minutes),
+        "with_miles": F.covar_pop(miles, fare),
+        "with_minutes": F.covar_pop(minutes, fare),
+    }
+    months = (
         trips.where(has_plausible_duration())
         .groupBy("taxi_type", *PERIOD)
-        .agg(
-            F.count("*").alias("trip_count"),
-            base_fare.alias("base_fare"),
-            per_mile.alias("per_mile"),
-            per_minute.alias("per_minute"),
-            F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
-        )
+        .agg(F.count("*").alias("trip_count"), *named(moments))
         .where(F.col("trip_count") >= min_trips)
     )
+    return _solve(months).select(
+        "taxi_type", *PERIOD, "trip_count", "base_fare", "per_mile", "per_minute", "rmse"
+    )
+
+
+def _solve(months: DataFrame) -> DataFrame:
+    var_miles, var_minutes, together = map(F.col, ("var_miles", "var_minutes", "together"))
+    with_miles, with_minutes = F.col("with_miles"), F.col("with_minutes")
+    determinant = var_miles * var_minutes - together * together
+    determinant = F.when(determinant > _COLLINEAR * var_miles * var_minutes, determinant)
+    rates = {
+        "per_mile": (with_miles * var_minutes - with_minutes * together) / determinant,
+        "per_minute": (with_minutes * var_miles - with_miles * together) / determinant,
+    }
+
+    per_mile, per_minute = map(F.col, rates)
+    metered = per_mile * F.col("mean_miles") + per_minute * F.col("mean_minutes")
+    unexplained = F.col("var_fare") - per_mile * with_miles - per_minute * with_minutes
+    rmse = F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained))
+    rated = months.withColumns(rates)
+    return rated.withColumns({"base_fare": F.col("mean_fare") - metered, "rmse": rmse})

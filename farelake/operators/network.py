@@ -88,11 +88,13 @@ def zone_catchments(trips: DataFrame, leaps_per_job: int = 7) -> DataFrame:
     def extend(walks: DataFrame, by: DataFrame) -> DataFrame:
         """Walk on from where each walk has `reached`; `cycle` is the `lowest` id on that part."""
         onward = by.select("location_id", "reached", "lowest").toDF("reached", "further", "cycle")
-        return walks.drop("cycle").join(broadcast_if_few(onward, count), "reached").selectExpr(
+        joined = walks.drop("cycle").join(broadcast_if_few(onward, count), "reached")
+        return joined.selectExpr(
             "location_id", "further AS reached", "least(lowest, cycle) AS lowest", "cycle"
         )
 
-    length, walks = 1, locations.select(
+    length = 1
+    walks = locations.select(
         "location_id",
         F.coalesce("main_destination", "location_id").alias("reached"),
         F.col("location_id").alias("lowest"),
@@ -138,7 +140,8 @@ def zone_travel_times(trips: DataFrame, min_trips: int = 2, steps_per_job: int =
     base = measured["count"] + 1
     cost, leg_count = F.col("cost"), F.col("cost") % base
     best = legs.select(*pair, (F.col("seconds") * base + 1).alias("cost"))
-    stops = legs.select(pair[1], pair[1], F.lit(0)).distinct()
+    # A free leg from each destination to itself keeps a chain beside its extensions.
+    stops = legs.select("destination_id", "destination_id", F.lit(0)).distinct()
     onward = broadcast_if_few(best.union(stops).toDF("via", "next", "leg_cost"), 2 * base)
 
     length = 1

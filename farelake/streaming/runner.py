@@ -23,7 +23,7 @@ MANY_KEYS = {
 
 
 def _store_per_core(spark: SparkSession) -> dict[str, str]:
-    """Every batch commits a state store per shuffle partition, so more than one a core only cost.
+    """At most one shuffle partition per core, since every batch commits a state store for each.
 
     The number is fixed at a job's first start, when a cluster may have few of its cores yet.
     """
