@@ -22,7 +22,6 @@ from farelake.functions.wallclock import (
     seconds_between,
     window_number,
 )
-from farelake.schemas import ALARM_RULES
 
 SERIES = ("metric_name", "resource_name")
 ALARM = ("rule_name", "resource_name")
@@ -107,8 +106,9 @@ def _evaluate(samples: DataFrame, rules: DataFrame, window: Column) -> DataFrame
     )
     return (
         samples.join(usable, "metric_name")
-        .groupBy(*ALARM_RULES.names, "resource_name", window.alias("window"))
+        .groupBy(*ALARM, "period_seconds", window.alias("window"))
         .agg(*_value_totals())
+        .join(usable, ["rule_name", "period_seconds"])
         .withColumn("statistic_value", chosen_by("statistic", statistics))
         .withColumn("breaches", chosen_by("comparison", comparisons))
     )
