@@ -140,9 +140,26 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     The rows are read back by no more tasks than their count is worth. That spares the many short
     steps of an iteration their shuffles while its state is small, and changes nothing if it is not.
     """
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named({"count": F.count("*")} | measures)))
-    return stored.coalesce(observation.get["count"] // _ROWS_PER_TASK + 1), observation.get
+    return Steps().advance(rows, **measures)
+
+
+class Steps:
+    """The successive states of an iteration, of which only the latest takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store the next state as `materialize_measured` does, and release the one before."""
+        folder, observation = scratch_folder(rows.sparkSession), Observation()
+        observed = rows.observe(observation, *named({"count": F.count("*")} | measures))
+        stored = save(observed, f"{folder}/rows")
+        if self._latest:
+            file_system, location = _locate(rows.sparkSession, self._latest)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+        self._latest = folder
+        return stored.coalesce(observation.get["count"] // _ROWS_PER_TASK + 1), observation.get
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
