@@ -20,6 +20,8 @@ FEATURES = {
     "in_core": "it lies inside (1) or outside (-1) that part; 0 if no part stands out",
     "next_in_core": "the same for the block after",
     "company": "unlinked words of it and its siblings, as a share of the most on the page",
+    "kin": "the same for only those siblings that have its tag",
+    "from_headline": "blocks since the last h1 that is no furniture; negative before it",
     "page_link_blocks": "blocks of the page that are mostly links",
 }
 
@@ -63,6 +65,9 @@ _QUALIFIERS = frozenset("and category has no tag with without".split())
 
 _ARTICLE, _CONTENT = 2, 1
 
+# Greater distances from the headline, in blocks, are not told apart.
+_FAR = 3
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>?
     | <(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
@@ -265,13 +270,21 @@ def describe(source: str) -> list[tuple[str, list[float]]]:
     link_blocks = sum(density > 0.5 for _, density in sizes)
     outside = -1 if core.in_core else 0
     in_core = [*(block.element.in_core or outside for block in page.blocks), outside]
+    by_tag, headline = Counter(), -_FAR
+    for number, block in enumerate(page.blocks):
+        if not _in_furniture(block):
+            by_tag[containers[number], block.element.box.tag] += block.words - block.linked_words
+            headline = number if block.element.box.tag == "h1" else headline
 
     def place(number: int, block: _Block) -> tuple[float, ...]:
         """Furniture gains nothing from lying inside or beside the article."""
         if _in_furniture(block):
-            return 1, 0, core.mark, -1, -1, 0
+            return 1, 0, core.mark, -1, -1, 0, 0, -_FAR
         mark, company = block.element.mark, containers[number].own_words / most_words
-        return 0, mark, max(core.mark - mark, 0), *in_core[number : number + 2], company
+        kin = by_tag[containers[number], block.element.box.tag] / most_words
+        marks = mark, max(core.mark - mark, 0)
+        since = min(max(number - headline, -_FAR), _FAR)
+        return 0, *marks, *in_core[number : number + 2], company, kin, since
 
     def features(number: int, block: _Block) -> list[float]:
         before, own, after = sizes[number : number + 3]
