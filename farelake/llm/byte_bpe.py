@@ -69,11 +69,34 @@ def _scan_in_chunks(texts: DataFrame, pattern: regex.Pattern, size: int, overlap
     )
 
 
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.binary())
+
+    def concatenate(lists: pa.Array) -> pa.Array:
+        flat = pc.list_flatten(lists).fill_null(unknown).to_numpy()
+        firsts = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        data, starts = raw_bytes(tokens.take(np.minimum(flat.view(np.uint32), unknown)))
+        is_valid = np.array(lists.is_valid())
+        strangers = np.flatnonzero(np.diff(starts) == 0)
+        is_valid[firsts.searchsorted(strangers, "right") - 1] = False
+        return pc.if_else(is_valid, recut(data, starts[firsts]), None)
+
+    return concatenate
+
+
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """`doc_id` and the token `ids` of each whole `text`, without special tokens.
 
+    With `round_trip`, the same task also adds `decoded`, which is what `decode` makes of the ids.
+
     The ids do not depend on `chunk_chars` or `overlap`. A text of one chunk is encoded where it is
     read; only longer ones are shuffled. A null or empty text has no ids, a null id is carried
     along, and repeated rows are each returned. An empty table gives no rows.
@@ -81,7 +104,7 @@ def encode(
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("chunks need a positive size and an overlap that is not negative")
     tables = docs.sparkSession.sparkContext.broadcast(vocabulary.tables())
-    pattern = regex.compile(vocabulary.pattern)
+    pattern, concatenate = regex.compile(vocabulary.pattern), _decoder(vocabulary)
 
     def stitched(text: pa.StringScalar, scans: pa.ListScalar) -> list[str]:
         lengths = (scan.values.to_numpy() for scan in scans)
@@ -97,12 +120,13 @@ def encode(
                 encoded = encoder.encode(rows["text"])
             data, starts = raw_bytes(encoded)
             ids = pa.ListArray.from_arrays(starts // TOKEN.itemsize, data.view("<i4"))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            found = pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            yield found.append_column("decoded", concatenate(ids)) if round_trip else found
 
     texts = docs.select("doc_id", text_of("text").alias("text"))
     is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
     chunked = _scan_in_chunks(texts.where(is_long), pattern, chunk_chars, overlap)
-    columns = f"doc_id {texts.dtypes[0][1]}, ids array<int>"
+    columns = f"doc_id {texts.dtypes[0][1]}, ids array<int>" + ", decoded binary" * round_trip
     kinds = texts.where(~is_long), chunked
     return union_all(rows.mapInArrow(encode_batches, columns) for rows in kinds)
 
@@ -112,18 +136,7 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
     No ids give no bytes. A list that is null, or holds a null or an unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.binary())
-
-    def concatenate(lists: pa.Array) -> pa.Array:
-        flat = pc.list_flatten(lists).fill_null(unknown).to_numpy()
-        firsts = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        data, starts = raw_bytes(tokens.take(np.minimum(flat.view(np.uint32), unknown)))
-        is_valid = np.array(lists.is_valid())
-        strangers = np.flatnonzero(np.diff(starts) == 0)
-        is_valid[firsts.searchsorted(strangers, "right") - 1] = False
-        return pc.if_else(is_valid, recut(data, starts[firsts]), None)
+    concatenate = _decoder(vocabulary)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (concatenate(lists[rows]) for lists in batches for rows in slices(lists))

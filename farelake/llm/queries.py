@@ -124,11 +124,12 @@ def token_digests(
 ) -> DataFrame:
     """Every document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_ranks_file(_located("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
