@@ -22,7 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose text is clearly in one of the languages that the documents name.
 
-    Null texts, texts without letters and texts in unknown scripts go. A null `lang` does no harm.
+    Null texts, texts without letters and texts in unknown scripts go. A null `lang` does no harm,
+    and if no document names a language, all stay.
     """
     return language_id.keep_identified(docs, language_id.fit(docs.where(~queries.held_out())))
 

@@ -189,6 +189,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, to which `identify` gives a language with at least `min_score`."""
+    """The rows, unchanged, to which `identify` gives a language with at least `min_score`.
+
+    A model without any language has no grounds to reject a row, and keeps them all.
+    """
+    if not model.languages:
+        return docs
     found = _prediction(docs.sparkSession, model, text)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

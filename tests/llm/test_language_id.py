@@ -56,6 +56,7 @@ def test_a_model_of_no_documents_determines_nothing(spark):
     model = language_id.fit(documents(spark, []))
     assert language_id.identify(documents(spark, [(1, "kato")]), model).first()[-2:] == ("und", 0)
     assert language_id.identify(documents(spark, []), model).collect() == []
+    assert language_id.keep_identified(documents(spark, [(1, "kato")]), model).count() == 1
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
