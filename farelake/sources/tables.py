@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "fhv_tripdata": schemas.FHV_FEED,
     "zone_lookup": schemas.ZONE_LOOKUP,
     "trip_history": schemas.SILVER_TRIPS,
+    "trip_provisional": schemas.SILVER_TRIPS,
     "bronze_objects": schemas.BRONZE_OBJECTS,
     "metric_samples": schemas.METRIC_SAMPLES,
     "alarm_rules": schemas.ALARM_RULES,
@@ -39,8 +40,9 @@ class SourceTables:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str) -> DataFrame:
-        """The rows of the table's files, and of those added to it later."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
+        """The rows of the table's files, and of those added later, however old they are."""
+        # By default, Spark skips a file that is dated over a week before the newest it has seen.
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "365000d")
         # A file stream takes a folder or a pattern; in braces, the name also fits a single file.
         pattern = self.path(f"{{{table}}}")
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)

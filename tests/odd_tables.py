@@ -170,4 +170,5 @@ def build(seed):
         "metric_samples": _samples(draw),
         "alarm_rules": _rules(),
         "bronze_objects": _objects(draw),
+        "trip_provisional": [row | {"month": "01", "pickup_hour": 24} for row in history[:200]],
     }

@@ -120,13 +120,13 @@ def zones(spark, rows=ZONES):
 
 
 def add_file(folder, table, rows):
-    """Add a file with the rows to one of the folder's tables."""
+    """Add a file with the rows to one of the folder's tables, and return its path."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     hidden = files / ".incoming"
     pq.write_table(_arrow(rows, TABLE_SCHEMAS[table]), hidden)
-    hidden.rename(files / f"{uuid.uuid4().hex}.parquet")
+    return hidden.rename(files / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **rows):
