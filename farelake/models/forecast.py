@@ -1,10 +1,12 @@
 """Forecasting each location's daily pickups."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import named
 from farelake.functions.measures import sum_where
 from farelake.operators.demand import count_trips
 from farelake.sources.storage import materialize_measured
@@ -13,73 +15,93 @@ from farelake.sources.storage import materialize_measured
 _WEEKLY_PRIOR_TRIPS = 300
 _TREND_PRIOR_TRIPS = 3000
 
-# A day counts for at most twice the location's eighth busiest, plus a few trips.
-_ORDINARY_DAY_RANK = 8
-_SPIKE_ALLOWANCE = 5
+# A location counts as newly opened if steady demand would start so late less often than this.
+_OPENING_CHANCE = 1e-6
 
+_WEEKDAYS = range(7)
+
+
+class _Span(NamedTuple):
+    """The last `length` days before day 0."""
+
+    length: Column
+
+    def middle(self) -> Column:
+        """The mean of the days' numbers."""
+        return -(self.length + 1) / 2
+
+    def variance(self) -> Column:
+        """The variance of the days' numbers."""
+        return (self.length**2 - 1) / 12
+
+    def share(self, weekday: Column | int) -> Column:
+        """The share of the days whose number leaves this remainder of 7."""
+        return F.floor((self.length + weekday) / 7) / self.length
 
-def _without_spikes(count: Column) -> Column:
-    busiest_first = (
-        Window.partitionBy("pulocationid")
-        .orderBy(count.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    ordinary = F.coalesce(F.nth_value(count, _ORDINARY_DAY_RANK).over(busiest_first), F.lit(0))
-    return F.least(count, 2 * ordinary + _SPIKE_ALLOWANCE)
+
+def _evidence(span: _Span) -> dict[str, Column]:
+    """Sums of a location whose quotients are its weekday factors and its relative slope.
+
+    Under a linear trend, the mean day of the trips lies as far from the middle day as the relative
+    slope times the variance of the days.
+    """
+    total = F.col("total")
+    return {
+        "drift": F.col("day_sum") - total * span.middle(),
+        "spread": total * span.variance(),
+        **{f"seen_{number}": F.col(f"seen_{number}") for number in _WEEKDAYS},
+        **{f"even_{number}": total * span.share(number) for number in _WEEKDAYS},
+    }
 
 
 def zone_demand_forecast(trips: DataFrame, since: date, start: date, days: int = 28) -> DataFrame:
     """Forecast `days` from `start` by the pickups from `since` up to it, beside what then happened.
 
-    A forecast is level times trend times weekday factor. The last two are the location's own as far
-    as it has the trips to show them, and otherwise the city's. One-off spikes are not projected.
-    `baseline_trips` is the plain daily mean, the forecast to beat.
+    A forecast is level times trend times weekday factor. The level is the daily mean since the
+    location opened. The other two are the location's own as far as it has the trips to show them,
+    and otherwise the city's. `baseline_trips` is the plain daily mean, the forecast to beat.
     """
-    location, span = ["pulocationid"], (start - since).days
-    day, weekday, usual = F.col("day"), F.pmod("day", F.lit(7)), F.col("usual")
-    in_training = F.when(day.between(-span, -1), F.col("trip_count")).otherwise(0)
-    daily, city = materialize_measured(
-        count_trips(trips, *location, F.datediff("pickup_datetime", F.lit(start)).alias("day"))
-        .withColumn("seen", in_training)
-        .withColumn("usual", _without_spikes(F.col("seen"))),
-        first_day=F.min(F.when(usual > 0, day)),
-        mean_day=F.try_divide(F.sum(usual * day), F.sum(usual)),
-        **{
-            f"share_{number}": F.try_divide(F.sum(F.when(weekday == number, usual)), F.sum(usual))
-            for number in range(7)
-        },
+    location, training_days = ["pulocationid"], (start - since).days
+    day, weekday = F.col("day"), F.pmod("day", F.lit(7))
+    seen = F.when(day.between(-training_days, -1), F.col("trip_count")).otherwise(0)
+    daily, measured = materialize_measured(
+        count_trips(trips, *location, F.datediff("pickup_datetime", F.lit(start)).alias("day")),
+        first_day=F.min(F.when(seen > 0, day)),
     )
 
-    # Days are numbered from `start`. Under a linear trend, the mean day of the trips lies as far
-    # from the middle day as the relative slope times the variance of the days.
-    observed = range(min(city["first_day"] or -span, -7), 0)
-    middle, variance = sum(observed) / len(observed), (len(observed) ** 2 - 1) / 12
-    weekday_days = F.lit([sum(d % 7 == number for d in observed) for number in range(7)])
-    city_shares = F.lit([city[f"share_{number}"] or 0.0 for number in range(7)])
-    city_mean_day = middle if city["mean_day"] is None else city["mean_day"]
-
+    city_days, own_days = max(-(measured["first_day"] or 0), 7), -F.min(F.when(seen > 0, day))
+    is_new = F.pow(own_days / city_days, F.sum(seen)) < _OPENING_CHANCE
+    span = _Span(F.col("open_days"))
     fitted = (
         daily.where(day < 0)
         .groupBy(*location)
         .agg(
-            (F.sum("seen") / span).alias("baseline_trips"),
-            F.sum(usual).alias("total"),
-            F.sum(usual * day).alias("day_sum"),
-            F.array(*(sum_where(weekday == n, usual) for n in range(7))).alias("by_weekday"),
+            F.sum(seen).alias("total"),
+            F.sum(seen * day).alias("day_sum"),
+            F.when(is_new, own_days).otherwise(city_days).alias("open_days"),
+            *(sum_where(weekday == number, seen).alias(f"seen_{number}") for number in _WEEKDAYS),
         )
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumns(_evidence(span))
     )
+    established = fitted.where(span.length == city_days)
+    city = established.select(named({name: F.sum(name) for name in _evidence(span)})).first()
+
+    def blended(part: str, whole: str, prior: float, neutral: float) -> Column:
+        usual = city[part] / city[whole] if city[whole] else neutral
+        return (F.col(part) + usual * prior) / (F.col(whole) + prior)
 
-    def blended(own_sum: Column, city_mean: Column | float, prior: int) -> Column:
-        return (own_sum + city_mean * prior) / (F.col("total") + prior)
-
-    share = blended(F.get("by_weekday", weekday), F.get(city_shares, weekday), _WEEKLY_PRIOR_TRIPS)
-    slope = (blended(F.col("day_sum"), city_mean_day, _TREND_PRIOR_TRIPS) - middle) / variance
-    trend = F.greatest(1 + slope * (day - middle), F.lit(0.0))
-    return fitted.join(daily, [*location, "day"], "left").select(
-        *location,
-        F.date_add(F.lit(start), day).alias("forecast_date"),
-        F.coalesce("trip_count", F.lit(0)).alias("actual_trips"),
-        "baseline_trips",
-        (F.col("total") * share / F.get(weekday_days, weekday) * trend).alias("forecast_trips"),
+    factors = [blended(f"seen_{n}", f"even_{n}", _WEEKLY_PRIOR_TRIPS / 7, 1) for n in _WEEKDAYS]
+    slope = blended("drift", "spread", _TREND_PRIOR_TRIPS * city_days**2 / 12, 0)
+    trend = F.greatest(1 + slope * (day - span.middle()), F.lit(0.0))
+    forecast = F.col("total") / span.length * trend * F.get(F.array(*factors), weekday)
+    return (
+        fitted.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .join(daily, [*location, "day"], "left")
+        .select(
+            *location,
+            F.date_add(F.lit(start), day).alias("forecast_date"),
+            F.coalesce("trip_count", F.lit(0)).alias("actual_trips"),
+            (F.col("total") / training_days).alias("baseline_trips"),
+            forecast.alias("forecast_trips"),
+        )
     )

@@ -1,62 +1,69 @@
 """Linear models that MLlib fits and a plain column expression applies.
 
-Training trips that look alike to the model are first merged into weighted cells, whose number
-levels off, so the trips are read once. A model's size is fixed by its features, and applying it
-takes no join and no UDF.
+Training trips that look alike to the model are first merged into cells that weigh as many trips as
+they hold. Their number levels off, and the trips are read once. A model has a weight per zone, hour
+and the like, and applying it takes no join and no UDF.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake.functions.columns import constant, named
 from farelake.session import cached
 
-# The trips of a cell share whatever the model does not know about it, and may be mere copies. With
-# this correlation among them, even a billion are no more evidence than 100 independent trips.
-_CELL_CORRELATION = 0.01
+_CELLS_PER_TASK = 100_000
 
 
-class Category(NamedTuple):
-    """A feature with a weight for each of `size` values. Codes beyond that share weights."""
+class Features(NamedTuple):
+    """What a model knows of a trip, by name. Only a category may be null."""
 
-    code: Column
-    size: int
+    categories: dict[str, Column]
+    numbers: dict[str, Column]
 
-    def index(self) -> Column:
-        """The number of the value's weight."""
-        return F.pmod(self.code, F.lit(self.size)).cast("int")
+    def columns(self) -> list[Column]:
+        """The features as columns."""
+        return named(self.categories | self.numbers)
 
 
-class Features(NamedTuple):
-    """What a model knows of a trip, by name. None of it may be null."""
+class Slots(NamedTuple):
+    """Numbers the weights of a category: unseen values, each of the `seen` ones, then null."""
 
-    categories: dict[str, Category]
-    numbers: dict[str, Column]
+    seen: list
+    kind: T.DataType
 
-    def columns(self) -> list[Column]:
-        """The features as columns. Declaring the sizes saves MLlib a pass to find them."""
-        indexes = [
-            category.index().alias(name, metadata={"ml_attr": _nominal(category.size)})
-            for name, category in self.categories.items()
-        ]
-        return [*indexes, *named(self.numbers)]
+    @property
+    def size(self) -> int:
+        """The number of weights."""
+        return len(self.seen) + 2
 
-    def as_vectors(self, cells: DataFrame) -> DataFrame:
-        """Add the vector `features` to rows that have the `columns`."""
-        encoded = [f"{name}_encoded" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=[*self.categories], outputCols=encoded, dropLast=False)
-        assembler = VectorAssembler(inputCols=[*encoded, *self.numbers], outputCol="features")
-        return assembler.transform(encoder.fit(cells).transform(cells))
+    def of(self, value: Column) -> Column:
+        """The number of the value's weight."""
+        place = F.array_position(constant(self.seen, T.ArrayType(self.kind)), value)
+        return F.coalesce(place, F.lit(self.size - 1)).cast("int")
+
+
+def _as_vectors(cells: DataFrame, slots: dict[str, Slots], numbers: list[str]) -> DataFrame:
+    """Add the vector `features`. Declaring the sizes saves MLlib a pass to find them."""
 
+    def index(name: str) -> Column:
+        nominal = {"type": "nominal", "num_vals": slots[name].size}
+        return slots[name].of(F.col(name)).alias(name, metadata={"ml_attr": nominal})
 
-def _nominal(size: int) -> dict:
-    return {"type": "nominal", "num_vals": size}
+    indexed = cells.select(*map(index, slots), *numbers, "label", "weight")
+    encoded = [f"{name}_encoded" for name in slots]
+    encoder = OneHotEncoder(inputCols=[*slots], outputCols=encoded, dropLast=False)
+    assembler = VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")
+    return assembler.transform(encoder.fit(indexed).transform(indexed))
 
 
 @dataclass(frozen=True)
@@ -64,41 +71,63 @@ class LinearModel:
     """An intercept, and the weights of the features in their order."""
 
     features: Features
+    slots: dict[str, Slots]
     intercept: float
     weights: list[float]
 
-    @classmethod
-    def fit(
-        cls,
-        trips: DataFrame,
-        features: Features,
-        label: Column,
-        learner: Callable[..., Estimator],
-        prior_trips: float,
-        default: float,
-    ) -> "LinearModel":
-        """Fit with a ridge penalty that weighs as much as `prior_trips`.
-
-        The penalty keeps a rare location near the average. Without trips, every score is `default`.
-        """
-        evidence = F.count("*") / (1 + _CELL_CORRELATION * (F.count("*") - 1))
-        totals = (evidence.alias("weight"), F.avg(label).alias("label"))
-        cells = trips.groupBy(features.columns()).agg(*totals)
-        # In each pass every task returns a matrix of all pairs of weights, so few tasks are best.
-        with cached(cells.coalesce(trips.sparkSession.sparkContext.defaultParallelism)) as cells:
-            count = cells.agg(F.sum("weight")).first()[0]
-            if not count:
-                return cls(Features({}, {}), default, [])
-            estimator = learner(weightCol="weight", regParam=prior_trips / count)
-            fitted = estimator.fit(features.as_vectors(cells))
-        return cls(features, fitted.intercept, fitted.coefficients.toArray().tolist())
-
     def score(self) -> Column:
         """The intercept plus the weighted features."""
         total, start = F.lit(self.intercept), 0
-        for category in self.features.categories.values():
-            weights = constant(self.weights[start : start + category.size], "array<double>")
-            total, start = total + F.get(weights, category.index()), start + category.size
+        for name, slots in self.slots.items():
+            weights = constant(self.weights[start : start + slots.size], "array<double>")
+            total += F.get(weights, slots.of(self.features.categories[name]))
+            start += slots.size
         for weight, number in zip(self.weights[start:], self.features.numbers.values()):
             total += weight * number
         return total
+
+
+def _fit(
+    cells: DataFrame,
+    features: Features,
+    learner: Callable[..., Estimator],
+    prior_trips: float,
+    default: float,
+) -> LinearModel:
+    with cached(cells):
+        seen = named({name: F.sort_array(F.collect_set(name)) for name in features.categories})
+        sizes = F.count("*").alias("cells"), F.sum("weight").alias("trips")
+        found = cells.agg(*sizes, *seen).first()
+        if not found.cells:
+            return LinearModel(features, {}, default, [])
+        kinds = {name: cells.schema[name].dataType for name in features.categories}
+        slots = {name: Slots(found[name], kind) for name, kind in kinds.items()}
+        # In each pass every task returns sums for all weights, so few tasks are best.
+        cores = cells.sparkSession.sparkContext.defaultParallelism
+        gathered = cells.coalesce(min(found.cells // _CELLS_PER_TASK + 1, cores))
+        penalty = prior_trips / found.trips
+        estimator = learner(weightCol="weight", regParam=penalty, standardization=False)
+        fitted = estimator.fit(_as_vectors(gathered, slots, [*features.numbers]))
+    return LinearModel(features, slots, fitted.intercept, fitted.coefficients.toArray().tolist())
+
+
+def fit_mean(
+    trips: DataFrame, features: Features, label: Column, prior_trips: float, default: float
+) -> LinearModel:
+    """Least squares, with a ridge penalty that weighs as much as `prior_trips`.
+
+    The penalty keeps a rare location near the average. Without trips, every score is `default`.
+    """
+    totals = F.count("*").alias("weight"), F.avg(label).alias("label")
+    cells = trips.groupBy(features.columns()).agg(*totals)
+    return _fit(cells, features, partial(LinearRegression, solver="normal"), prior_trips, default)
+
+
+def fit_log_odds(
+    trips: DataFrame, features: Features, outcome: Column, prior_trips: float
+) -> LinearModel:
+    """Logistic regression with the penalty of `fit_mean`. Without trips, the odds are even."""
+    key = *features.columns(), outcome.cast("double").alias("label")
+    cells = trips.groupBy(*key).agg(F.count("*").alias("weight"))
+    learner = partial(LogisticRegression, family="binomial", maxIter=150, tol=1e-5)
+    return _fit(cells, features, learner, prior_trips, default=0.0)

@@ -1,14 +1,12 @@
 """Predicting a trip's duration and the chance of a generous tip."""
 
 import math
-from functools import partial
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import CARD, is_rush_hour, is_weekend
-from farelake.models.linear import Category, Features, LinearModel
+from farelake.models.linear import Features, fit_log_odds, fit_mean
 from farelake.operators.cleaning import LIMITS
 from farelake.operators.staging import has_plausible_duration, paid_trips
 from farelake.schemas import ROUTE
@@ -29,10 +27,9 @@ def _size(name: str, typical: float, limits: tuple[float, float]) -> dict[str, C
     return {"size": size, "size_squared": size * size}
 
 
-def _places() -> dict[str, Category]:
-    names = ("taxi_type", "pickup_borough", "dropoff_borough")
-    by_name = {name: Category(F.xxhash64(name), 61) for name in names}
-    return by_name | {name: Category(F.col(name), 300) for name in ROUTE}
+def _places() -> dict[str, Column]:
+    names = ("taxi_type", "pickup_borough", "dropoff_borough", *ROUTE)
+    return {name: F.col(name) for name in names}
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -47,14 +44,13 @@ def learn_duration(trips: DataFrame) -> Column:
     """
     weekend = is_weekend("pickup_datetime").cast("int")
     times = {
-        "hour": Category(24 * weekend + F.hour("pickup_datetime"), 48),
-        "segment": Category(2 * weekend + is_rush_hour("pickup_datetime").cast("int"), 4),
+        "hour": 24 * weekend + F.hour("pickup_datetime"),
+        "segment": 2 * weekend + is_rush_hour("pickup_datetime").cast("int"),
     }
-    model = LinearModel.fit(
+    model = fit_mean(
         trips,
         Features(_places() | times, _size("trip_distance", _TYPICAL_MILES, LIMITS.miles)),
         F.log("trip_duration_mins"),
-        partial(LinearRegression, solver="normal", standardization=False),
         prior_trips=10,
         default=math.log(_TYPICAL_MINUTES),
     )
@@ -72,13 +68,11 @@ def learn_generosity(trips: DataFrame) -> Column:
     """Learn from `card_trips` the probability of a generous tip, by place, time of day and fare."""
     hour = F.hour("pickup_datetime")
     part_of_day = (hour >= 6).cast("int") + (hour >= 17).cast("int")
-    times = {"hour": Category(hour, 24), "part_of_day": Category(part_of_day, 3)}
-    model = LinearModel.fit(
+    times = {"hour": hour, "part_of_day": part_of_day}
+    model = fit_log_odds(
         trips,
         Features(_places() | times, _size("fare_amount", _TYPICAL_FARE, LIMITS.fare)),
-        F.col("is_generous").cast("double"),
-        partial(GeneralizedLinearRegression, family="binomial", maxIter=8, tol=0.02),
-        prior_trips=50,
-        default=0.0,
+        F.col("is_generous"),
+        prior_trips=10,
     )
     return 1 / (1 + F.exp(-model.score()))

@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.models import forecast, predictions, profiles, tariff
+from farelake.models import forecast, linear, predictions, profiles, tariff
 from farelake.models.anomalies import AnomalyModel
 from farelake.operators.cleaning import normalize
 from farelake.plans import analytics, inputs, models
@@ -77,14 +78,30 @@ def test_tip_probabilities_rank_trips_and_are_calibrated(spark, sample_dir):
     assert_ranks_and_is_calibrated(models.generous_tip_model(spark, sample_dir))
 
 
-def test_a_flood_of_copies_of_one_trip_does_not_mislead_the_tip_model(spark, sample_dir):
+@pytest.mark.parametrize("tip_pct", [0.0, 25.0])
+def test_the_tip_model_stays_calibrated_with_a_third_on_one_route(spark, sample_dir, tip_pct):
     trips = predictions.card_trips(inputs.history(spark, sample_dir))
-    earlier, later = trips.where("year = '2025'"), trips.where("year = '2026'")
-    copies = earlier.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
-    chance = predictions.learn_generosity(earlier.union(copies.drop("copy")))
+    one_trip = rows.silver_trip(tip_pct=tip_pct)
+    alike = {name: F.lit(one_trip[name]) for name in trips.columns[3:16]}
+    at_eight = F.expr("make_timestamp_ntz(year, month, 5, 8, 0, 0)")
+    hot = trips.where(F.hash("pickup_datetime") % 2 == 0).withColumns(alike)
+    trips = predictions.card_trips(trips.union(hot.withColumn("pickup_datetime", at_eight)))
+    chance = predictions.learn_generosity(trips.where("year = '2025'"))
+    later = trips.where("year = '2026'")
     assert_ranks_and_is_calibrated(later.withColumn("generous_probability", chance))
 
 
+def test_every_trip_counts_and_every_category_has_its_own_weight(spark):
+    trips = spark.range(30_000).selectExpr(
+        "element_at(array(1L, 301L, NULL), int(id % 3) + 1) AS place", "id % 3 AS label"
+    )
+    features = linear.Features({"place": F.col("place")}, {})
+    score = linear.fit_mean(trips, features, F.col("label"), prior_trips=10, default=0).score()
+    places = spark.sql("VALUES (1L), (301L), (NULL), (601L)").toDF("place")
+    found = values(places.select(score.alias("score")), "score")
+    assert found == pytest.approx([0, 1, 2, 1], abs=0.002)
+
+
 @pytest.mark.parametrize("training_trips", [0, 1, 2000])
 def test_any_training_set_gives_answers_that_do_not_need_the_outcome(
     spark, odd_dir, training_trips
@@ -117,15 +134,32 @@ def test_the_forecast_lists_actuals_and_baselines_for_28_days(spark, data_dir):
     assert all(0 <= trips < np.inf for trips in values(found, "forecast_trips"))
 
 
-def test_the_forecast_is_accurate_and_blind_to_later_trips(spark, sample_dir):
-    found = models.zone_demand_forecast(spark, sample_dir)
+def error_ratio(found):
     model, baseline = found.select(
         [
             F.sqrt(F.avg((F.col(name) - F.col("actual_trips")) ** 2))
             for name in ("forecast_trips", "baseline_trips")
         ]
     ).first()
-    assert model <= 1.1 * baseline
+    return model / baseline
+
+
+def test_with_many_trips_the_forecast_beats_the_baseline_and_follows_an_opening(spark, sample_dir):
+    trips = inputs.history(spark, str(Path(sample_dir).with_name("sf0.1")))
+    opened = spark.range(300 * 35).selectExpr(
+        "999L AS pulocationid", "TIMESTAMP_NTZ '2025-12-25' + make_dt_interval(id % 35) AS pickup"
+    )
+    extended = trips.select("pulocationid", "pickup_datetime").union(opened)
+    for given in trips, extended:
+        found = forecast.zone_demand_forecast(given, models.HISTORY_START, models.CUTOFF)
+        assert error_ratio(found) <= 0.95
+    daily = values(found.where("pulocationid = 999"), "forecast_trips")
+    assert daily == pytest.approx([300] * 28, rel=0.15)
+
+
+def test_the_forecast_is_accurate_and_blind_to_later_trips(spark, sample_dir):
+    found = models.zone_demand_forecast(spark, sample_dir)
+    assert error_ratio(found) <= 1.1
 
     earlier = inputs.history(spark, sample_dir).where(F.year("pickup_datetime") < 2026)
     blind = forecast.zone_demand_forecast(earlier, models.HISTORY_START, models.CUTOFF)
