@@ -16,7 +16,7 @@ from farelake.functions.wallclock import MINUTE
 from farelake.operators.demand import count_trips
 from farelake.operators.staging import has_plausible_duration
 from farelake.schemas import ROUTE
-from farelake.sources.storage import broadcast_if_few, materialize, materialize_measured
+from farelake.sources.storage import Steps, broadcast_if_few, materialize_measured
 
 _ORIGIN, _DESTINATION = ROUTE
 
@@ -57,10 +57,11 @@ def zone_flow_rank(
 
     # What flows into a dead end is not handed on. That scales all ranks alike, as the end undoes.
     ranks, change, total = locations.withColumn("flow_rank", F.lit(even)), math.inf, 1.0
+    steps = Steps()
     while change and change > tolerance:
         for _ in range(steps_per_job):
             ranks = ranks.join(edges, "location_id").groupBy(reached).agg(new_rank, old_rank)
-        ranks, measured = materialize_measured(
+        ranks, measured = steps.advance(
             ranks, change=F.sum(F.abs(rank - F.col("earlier"))), total=F.sum(rank)
         )
         change, total = measured["change"], measured["total"]
@@ -93,14 +94,14 @@ def zone_catchments(trips: DataFrame, leaps_per_job: int = 7) -> DataFrame:
             "location_id", "further AS reached", "least(lowest, cycle) AS lowest", "cycle"
         )
 
-    length = 1
+    length, steps = 1, Steps()
     walks = locations.select(
         "location_id",
         F.coalesce("main_destination", "location_id").alias("reached"),
         F.col("location_id").alias("lowest"),
     )
     while length < count:
-        walks = materialize(reduce(extend, [walks] * leaps_per_job))
+        walks, _ = steps.advance(reduce(extend, [walks] * leaps_per_job))
         length *= leaps_per_job
 
     members = locations.join(extend(walks, walks), "location_id")
@@ -144,7 +145,7 @@ def zone_travel_times(trips: DataFrame, min_trips: int = 2, steps_per_job: int =
     stops = legs.select("destination_id", "destination_id", F.lit(0)).distinct()
     onward = broadcast_if_few(best.union(stops).toDF("via", "next", "leg_cost"), 2 * base)
 
-    length = 1
+    length, steps = 1, Steps()
     while measured["growing"]:
         best = best.repartition(_shuffle_width(trips), "origin_id")
         for _ in range(steps_per_job):
@@ -155,7 +156,7 @@ def zone_travel_times(trips: DataFrame, min_trips: int = 2, steps_per_job: int =
                 .agg(F.min(cost + F.coalesce("leg_cost", F.lit(0))).alias("cost"))
             )
             length += 1
-        best, measured = materialize_measured(
+        best, measured = steps.advance(
             best.where(F.col("origin_id") != F.col("destination_id")),
             growing=F.count_if(leg_count == length),
         )
@@ -200,10 +201,11 @@ def flow_matrix_balancing(
         return scaled.groupBy(end).agg(factor.alias("factor"))
 
     by_destination = cells.select(_DESTINATION, F.lit(1.0).alias("factor")).distinct()
+    steps = Steps()
     for remaining in reversed(range(passes)):
         by_origin = fit(_ORIGIN, by_destination)
         if remaining % passes_per_job == 0:
-            by_origin, _ = materialize_measured(by_origin)
+            by_origin, _ = steps.advance(by_origin)
         by_destination = fit(_DESTINATION, by_origin)
 
     balanced = F.col("trip_count") * F.col("origin_factor") * F.col("factor")

@@ -1,17 +1,23 @@
 """A plain partitioned Parquet table, and the ways in which jobs write to one."""
 
 import json
+import math
 import secrets
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.columns import empty_table
+from farelake.functions.columns import empty_table, literal_table
+from farelake.schemas import INT, STRING, schema_of
 from farelake.sources import storage
 from farelake.sources.storage import Partition
 
+FILE_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -92,10 +98,49 @@ class PartitionedTable:
             storage.write_text(self.spark, self._unfinished, json.dumps(sorted(partitions)))
             self.recover()
 
-    def compact(self, partitions: Collection[Partition]) -> None:
-        """Merge the small files that appends have left in the partitions."""
+    def file_sizes(self, partitions: Iterable[Partition]) -> dict[Partition, list[int]]:
+        """The bytes of each data file, for those of the partitions that have any."""
+        sizes = {}
+        for folder in set(map(self.folder, partitions)):
+            for file in storage.data_files(self.spark, folder):
+                home = f"{folder}/{file.path}".rpartition("/")[0]
+                key = storage.partition_values(home, len(self.partition_by))
+                sizes.setdefault(key, []).append(file.size)
+        return sizes
+
+    def compact(
+        self,
+        partitions: Collection[Partition],
+        file_bytes: int = FILE_BYTES,
+        spare_files: int = 0,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Merge the small files of partitions into one per `file_bytes`, each sorted by `order`.
+
+        A partition keeps its files if it has no more than that, plus `spare_files`.
+        """
         self.recover()
-        self.rewrite(partitions, self.gathered(self.read(partitions)))
+        limits = {
+            key: limit
+            for key, sizes in self.file_sizes(partitions).items()
+            if len(sizes) > (limit := math.ceil(sum(sizes) / file_bytes)) + spare_files
+        }
+        if not limits:
+            return
+        # Each new file gets a task of its own, and a row's old place picks among those it may join.
+        firsts = accumulate(limits.values(), initial=0)
+        shares = [(*key, first, limits[key]) for key, first in zip(limits, firsts)]
+        columns = schema_of(**dict.fromkeys(self.partition_by, STRING), first_file=INT, files=INT)
+        draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        task = F.expr("int(first_file + pmod(draw, files))")
+        dealt = (
+            self.read(limits)
+            .withColumn("draw", draw)
+            .fillna(storage.NO_VALUE, self.partition_by)
+            .join(literal_table(self.spark, shares, columns), list(self.partition_by))
+            .repartitionById(sum(limits.values()), task)
+        )
+        self.rewrite(limits, dealt.sortWithinPartitions(*self.partition_by, *order))
 
     def recover(self) -> None:
         """Finish a `rewrite` whose rows were all written, if there is one."""

@@ -1,10 +1,12 @@
 """Folders on any file system that Spark can reach, and scratch space shared by all executors."""
 
+import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +18,7 @@ Partition = tuple[str, ...]
 
 # How Spark names partition folders: the characters it escapes, and its name for a missing value.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Fewer rows than this are processed sooner than a further task is started for them.
 _ROWS_PER_TASK = 100_000
@@ -53,6 +55,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+class DataFile(NamedTuple):
+    """A stored file, with the time of its last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def data_files(spark: SparkSession, folder: str) -> list[DataFile]:
+    """The files below a folder that Spark would read, by path within it; none if it is missing."""
+    file_system, location = _locate(spark, folder)
+    found = []
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        if (name := status.getPath().getName()).startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            inner = data_files(spark, f"{folder}/{name}")
+            found += [file._replace(path=f"{name}/{file.path}") for file in inner]
+        else:
+            found.append(DataFile(name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def edition(spark: SparkSession, folders: Iterable[str]) -> str:
+    """A digest that changes whenever a file in the folders is added, removed or rewritten."""
+    listing = [list(map(tuple, data_files(spark, folder))) for folder in folders]
+    return hashlib.sha256(repr(listing).encode()).hexdigest()[:20]
+
+
 def some_data_file(spark: SparkSession, folder: str) -> str | None:
     """Any one of the folder's files that Spark would read, without listing the others."""
     file_system, location = _locate(spark, folder)
@@ -83,7 +114,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def partition_folder(root: str, columns: Sequence[str], values: Partition) -> str:
     """The folder `root/column=value/...` for values of the leading partition columns."""
     escaped = (_ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", value or "") for value in values)
-    levels = (f"{name}={value or _NO_VALUE}" for name, value in zip(columns, escaped))
+    levels = (f"{name}={value or NO_VALUE}" for name, value in zip(columns, escaped))
     return "/".join([root, *levels])
 
 
