@@ -76,6 +76,11 @@ def period_text(time: ColumnOrName) -> Column:
     return F.concat(year_text(time), F.lit("-"), month_text(time))
 
 
+def day_text(time: ColumnOrName) -> Column:
+    """The time's day as YYYY-MM-DD."""
+    return F.to_date(time).cast("string")
+
+
 def filed_period_text() -> Column:
     """The period under which the row is filed, as YYYY-MM."""
     return F.concat_ws("-", "year", "month")

@@ -227,14 +227,14 @@ def error_slots(samples: DataFrame, quiet_seconds: int) -> DataFrame:
     )
 
 
-def error_bursts(slots: DataFrame, quiet_seconds: int) -> DataFrame:
-    """Join `error_slots` into incidents, which only a gap of over `quiet_seconds` separates."""
-    previous = F.lag("last_at").over(Window.partitionBy(*SERIES).orderBy("slot"))
+def error_bursts(slots: DataFrame, quiet_seconds: int, key: Sequence[str] = SERIES) -> DataFrame:
+    """Join `error_slots`, or parts of incidents, unless over `quiet_seconds` lie between them."""
+    previous = F.lag("last_at").over(Window.partitionBy(*key).orderBy("first_at"))
     follows_quiet = is_true(seconds_between(previous, "first_at") > quiet_seconds)
     return (
         slots.withColumn("opens", follows_quiet.cast("int"))
-        .withColumn("burst", running_total("opens", SERIES, ["slot"]))
-        .groupBy(*SERIES, "burst")
+        .withColumn("burst", running_total("opens", key, ["first_at"]))
+        .groupBy(*key, "burst")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

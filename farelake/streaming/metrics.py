@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.wallclock import (
     HOUR,
     MINUTE,
+    day_text,
     from_epoch_seconds,
     period_text,
     seconds_between,
@@ -20,6 +21,13 @@ from farelake.streaming.runner import MANY_KEYS, Runner, RunningJob
 from farelake.streaming.upsert import RunningTotals, merge, upsert
 
 _BREACHES = schema_of(rule_name=STRING, resource_name=STRING, window_start=TIMESTAMP, period=STRING)
+_BREACH_COUNTS = schema_of(
+    rule_name=STRING,
+    resource_name=STRING,
+    period=STRING,
+    breach_windows=BIGINT,
+    last_breach=TIMESTAMP,
+)
 _BOARD = schema_of(
     rule_name=STRING,
     resource_name=STRING,
@@ -35,6 +43,7 @@ _BURSTS = schema_of(
     last_at=TIMESTAMP,
     sample_count=BIGINT,
     error_total=DOUBLE,
+    day=STRING,
 )
 
 
@@ -58,7 +67,7 @@ def metric_rollup(
             F.count_if("is_late").alias("late_count"),
             F.sum(timely).alias("value_sum"),
             F.max(timely).alias("value_max"),
-        ).withColumn("period", F.to_date("window_start").cast("string"))
+        ).withColumn("period", day_text("window_start"))
 
     sums = dict.fromkeys(("sample_count", "late_count", "value_sum"), F.sum)
     series = RunningTotals.like(per_window(samples), runner.path("series"), value_max=F.max, **sums)
@@ -72,10 +81,11 @@ def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> Running
     """Keep each alarm's latest window and state, its number of breaches and its last breach.
 
     A late sample revises its window and can withdraw a breach. The breaching windows are therefore
-    kept in a table of their own, from which the board's counts are taken after each batch.
+    kept by month. A batch counts its own months anew, and the board adds up the monthly counts.
     """
     spark = samples.sparkSession
     breaches = PartitionedTable(spark, runner.path("breaches"), _BREACHES, ("period",))
+    counts = PartitionedTable(spark, runner.path("breach_counts"), _BREACH_COUNTS, ("period",))
     board = PartitionedTable(spark, runner.path("board"), _BOARD, ("rule_name",))
 
     def write(revised: DataFrame, _: int) -> None:
@@ -83,13 +93,21 @@ def alarm_board(samples: DataFrame, rules: DataFrame, runner: Runner) -> Running
             windows = revised.withColumn("period", period_text("window_start"))
             breaching = windows.where(F.col("state") == "ALARM").select(_BREACHES.names)
             upsert(breaches, windows, _BREACHES.names, new=breaching)
-            merge(board, windows, lambda stored: _revise_board(stored, windows, breaches.read()))
+            months = breaches.partitions_of(windows)
+            counts.replace(months, _count_breaches(breaches.read(months)))
+            merge(board, windows, lambda stored: _revise_board(stored, windows, counts.read()))
 
     states = monitoring.metric_alarms(samples, rules).select(*ALARM, "window_start", "state")
     return RunningJob((runner.on_batches("board", states, write, MANY_KEYS),), board.read)
 
 
-def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) -> DataFrame:
+def _count_breaches(breaches: DataFrame) -> DataFrame:
+    return breaches.groupBy(*ALARM, "period").agg(
+        F.count("*").alias("breach_windows"), F.max("window_start").alias("last_breach")
+    )
+
+
+def _revise_board(board: DataFrame, windows: DataFrame, monthly: DataFrame) -> DataFrame:
     def candidates(rows: DataFrame, start: str, is_revised: bool) -> DataFrame:
         recency = (F.col(start).alias("latest_window"), F.lit(is_revised).alias("is_revised"))
         return rows.select(*ALARM, F.struct(*recency, "state").alias("latest"))
@@ -101,8 +119,8 @@ def _revise_board(board: DataFrame, windows: DataFrame, breaches: DataFrame) ->
         .agg(F.max("latest").alias("latest"))
         .select(*ALARM, "latest.latest_window", "latest.state")
     )
-    counts = breaches.groupBy(*ALARM).agg(
-        F.count("*").alias("breach_windows"), F.max("window_start").alias("last_breach")
+    counts = monthly.groupBy(*ALARM).agg(
+        F.sum("breach_windows").alias("breach_windows"), F.max("last_breach").alias("last_breach")
     )
     return latest.join(counts, list(ALARM), "left").fillna(0, "breach_windows")
 
@@ -113,19 +131,21 @@ def error_bursts(
     """Keep the incidents, open ones included, that gaps of over `quiet_seconds` separate.
 
     A session window needs a watermark before it emits anything. The job instead keeps fixed slots,
-    which a late sample merely updates, and joins those of each series that a batch touches anew.
+    which a late sample merely updates. A batch joins the slots of its own days and series anew, and
+    the parts of an incident that runs over midnight are joined when the result is read.
     """
-    month = period_text(from_epoch_seconds(F.col("slot") * quiet_seconds))
-    counted = monitoring.error_slots(samples, quiet_seconds).withColumn("period", month)
-    spark = samples.sparkSession
-    slots = PartitionedTable(spark, runner.path("slots"), counted.schema, ("period",))
-    bursts = PartitionedTable(spark, runner.path("bursts"), _BURSTS, ("metric_name",))
+    day = day_text(from_epoch_seconds(F.col("slot") * quiet_seconds))
+    counted = monitoring.error_slots(samples, quiet_seconds).withColumn("day", day)
+    spark, key = samples.sparkSession, [*SERIES, "day"]
+    slots = PartitionedTable(spark, runner.path("slots"), counted.schema, ("day",))
+    parts = PartitionedTable(spark, runner.path("bursts"), _BURSTS, ("day",))
 
     def write(revised: DataFrame, _: int) -> None:
         with cached(revised):
             upsert(slots, revised, ("slot", *SERIES))
-            series = revised.select(*SERIES).distinct()
-            theirs = slots.read().join(series, list(SERIES), "left_semi")
-            upsert(bursts, series, SERIES, new=monitoring.error_bursts(theirs, quiet_seconds))
+            changed = revised.select(key).distinct()
+            theirs = slots.read(slots.partitions_of(revised)).join(changed, key, "left_semi")
+            upsert(parts, changed, key, new=monitoring.error_bursts(theirs, quiet_seconds, key))
 
-    return RunningJob((runner.on_batches("bursts", counted, write, MANY_KEYS),), bursts.read)
+    query = runner.on_batches("bursts", counted, write, MANY_KEYS)
+    return RunningJob((query,), lambda: monitoring.error_bursts(parts.read(), quiet_seconds))

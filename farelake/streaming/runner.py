@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.session import temporary_settings
@@ -12,7 +12,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings for an aggregation by the size of its state: thousands of keys, or too many for memory.
-FEW_KEYS = {_PARTITIONS: "2"}
+FEW_KEYS = {}
 MANY_KEYS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,15 +22,6 @@ MANY_KEYS = {
 }
 
 
-def _store_per_core(spark: SparkSession) -> dict[str, str]:
-    """At most one shuffle partition per core, since every batch commits a state store for each.
-
-    The number is fixed at a job's first start, when a cluster may have few of its cores yet.
-    """
-    cores = max(spark.sparkContext.defaultParallelism, 8)
-    return {_PARTITIONS: str(min(cores, int(spark.conf.get(_PARTITIONS))))}
-
-
 @dataclass(frozen=True)
 class RunningJob:
     """A started job: its streaming queries, and a way to `read` its result as it stands."""
@@ -59,10 +50,15 @@ class Runner:
 
     With an `interval` such as "5 minutes" the job runs until it is stopped. Without one it works
     off what has arrived and ends. Started again on the same folder, it goes on where it left off.
+
+    An aggregation keeps its state in `state_partitions` stores, by default one per shuffle
+    partition of the session. Every batch commits each of them, and the first start fixes their
+    number for good.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         """The folder of one of the job's tables."""
@@ -81,7 +77,9 @@ class Runner:
         says in `state` whether it has `FEW_KEYS` or `MANY_KEYS`.
         """
         writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        settings = {**_store_per_core(rows.sparkSession), **state} if state else {}
+        settings = dict(state or {})
+        if state is not None and self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
         with temporary_settings(rows.sparkSession, settings):
             return self._start(name, writer)
 

@@ -1,11 +1,13 @@
 """Keeping the silver table current as raw rows arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, is_true
+from farelake.functions.wallclock import day_text
 from farelake.operators.cleaning import (
     COPY_KEY,
     LIMITS,
@@ -19,31 +21,27 @@ from farelake.operators.cleaning import (
 )
 from farelake.schemas import FEED_PERIOD
 from farelake.session import cached
+from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
-from farelake.sources.storage import Partition
 from farelake.streaming.runner import Runner, RunningJob
+from farelake.streaming.upsert import Ledger
 
 # The cleaning rules on which all copies of a trip agree, since they read only its identity.
 _IDENTITY_RULES = ("missing_field", "location", "period", "duration")
 
 
-def _invalid_copies(rows: DataFrame, limits: Limits) -> DataFrame:
-    """The rows that break a rule which another copy of their trip may satisfy."""
-    holds = rules(limits)
-    identity = [holds.pop(name) for name in _IDENTITY_RULES]
-    return rows.where(all_of([~is_true(all_of(holds.values())), *identity]))
+def _on_days(days: Collection[date]) -> Column:
+    """True for silver trips of the days. A scan can skip by weekday, not by wall-clock time."""
+    weekdays = sorted({day.isoweekday() % 7 + 1 for day in days})
+    return F.col("pickup_day_of_week").isin(weekdays) & F.to_date("pickup_datetime").isin([*days])
 
 
-def _remove_displaced(table: PartitionedTable, touched: set[Partition], copies: DataFrame) -> None:
-    """Take out the stored trips of which `copies` has a lesser one."""
+def _remove_displaced(table: PartitionedTable, stored: DataFrame, copies: DataFrame) -> None:
+    """Take out of the table those of its `stored` trips of which `copies` has a lesser one."""
     challengers = copies.select(*COPY_KEY, copy_rank().alias("challenger"))
-    is_displaced = is_true(F.col("challenger") < copy_rank())
-
-    def challenged(partitions: set[Partition]) -> DataFrame:
-        return table.read(partitions).join(challengers, list(COPY_KEY), "left")
-
-    outdated = table.partitions_of(challenged(touched).where(is_displaced))
-    table.rewrite(outdated, challenged(outdated).where(~is_displaced))
+    displaced = stored.join(challengers, list(COPY_KEY)).where(F.col("challenger") < copy_rank())
+    outdated = table.partitions_of(displaced)
+    table.rewrite(outdated, table.read(outdated).join(displaced, list(COPY_KEY), "left_anti"))
 
 
 def _better_than(earlier: DataFrame, copies: DataFrame) -> DataFrame:
@@ -66,26 +64,37 @@ def silver_load(
 ) -> RunningJob:
     """Keep the silver table equal to a batch load of all the raw rows that have arrived.
 
-    The table itself remembers the valid copies, and a small one beside it the invalid ones, which
-    may yet keep a later copy out. New trips are appended. A partition is rewritten only if a lesser
-    copy displaces one of its trips.
+    The table itself remembers the valid copies, and a ledger beside it the invalid ones, which may
+    yet keep a later copy out. A batch looks up its own days, once. New trips are appended in pickup
+    order. A partition is rewritten only if a lesser copy displaces one of its trips.
     """
-    arriving = normalize(feeds)
-    invalid = PartitionedTable(table.spark, runner.path("invalid"), arriving.schema, FEED_PERIOD)
+    holds, key = rules(limits), list(COPY_KEY)
+    arriving = normalize(feeds).where(all_of(holds[name] for name in _IDENTITY_RULES))
+
+    def invalid_among(copies: DataFrame) -> DataFrame:
+        broken = copies.where(~is_true(all_of(holds.values())))
+        return broken.withColumn("day", day_text("pickup_datetime"))
+
+    invalid = Ledger.like(invalid_among(arriving), runner.path("invalid"))
 
-    def add(new: DataFrame, arrived: DataFrame) -> None:
-        table.append(enrich(keep_valid(new, limits), zones))
-        invalid.append(deduplicate(_invalid_copies(arrived, limits)))
+    def append(new: DataFrame) -> None:
+        trips = enrich(keep_valid(new, limits), zones)
+        table.append(trips.sortWithinPartitions(*FEED_PERIOD, "pickup_datetime"))
 
-    def write(rows: DataFrame, _: int) -> None:
+    def write(rows: DataFrame, batch: int) -> None:
         table.recover()
-        if not table.partitions() and not invalid.partitions():
-            add(deduplicate(rows), rows)
+        if not batch and not table.partitions():
+            append(deduplicate(rows))
+            invalid.record(deduplicate(invalid_among(rows)), batch)
             return
         with cached(deduplicate(rows)) as copies:
-            touched = table.partitions_of(copies)
-            _remove_displaced(table, touched, copies)
-            earlier = invalid.read(touched).union(table.read(touched).select(arriving.columns))
-            add(_better_than(earlier, copies), copies)
+            touched = copies.select(*FEED_PERIOD, F.to_date("pickup_datetime")).distinct().collect()
+            days = {row[-1] for row in touched}
+            nearby = table.read(row[:-1] for row in touched).where(_on_days(days))
+            same_trips = nearby.join(copies.select(key), key, "left_semi").select(arriving.columns)
+            stored = storage.save(same_trips, runner.path("rivals"))
+            _remove_displaced(table, stored, copies)
+            refused = invalid.record(invalid_among(copies), batch, {(str(day),) for day in days})
+            append(_better_than(stored.union(refused.select(arriving.columns)), copies))
 
     return RunningJob((runner.on_batches("silver", arriving, write),), table.read)

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_present, any_of, is_finite, union_all
-from farelake.functions.wallclock import HOUR, period_text, window_start
+from farelake.functions.columns import all_present, any_of, is_finite
+from farelake.functions.wallclock import HOUR, day_text, period_text, window_start
 from farelake.operators import marts
 from farelake.operators.cleaning import LIMITS, Limits, broken_rules, normalize, rules
 from farelake.operators.demand import count_trips
@@ -19,11 +19,12 @@ from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
 from farelake.streaming.runner import FEW_KEYS, Runner, RunningJob
 from farelake.streaming.upsert import (
+    Ledger,
     RunningTotals,
     keep_current,
     merge,
     not_yet_in,
-    record,
+    upsert,
     without_keys,
 )
 
@@ -38,7 +39,9 @@ def zone_hourly_demand(
     """
     identity = (*TRIP, "taxi_type")
     usable = all_present(TRIP) & rules(limits)["location"]
-    arriving = normalize(feeds).where(usable).select(*identity)
+    day = day_text("pickup_datetime").alias("day")
+    arriving = normalize(feeds).where(usable).select(*identity, day)
+    ledger = Ledger.like(arriving, runner.path("trips"))
 
     def per_hour(trips: DataFrame) -> DataFrame:
         hour = window_start("pickup_datetime", HOUR).alias("hour_start")
@@ -48,9 +51,9 @@ def zone_hourly_demand(
     demand = RunningTotals.like(per_hour(arriving), runner.path("demand"), trip_count=F.sum)
 
     def write(rows: DataFrame, batch: int) -> None:
-        trips = rows.distinct().withColumn("period", period_text("pickup_datetime"))
-        current, earlier = record(runner.path("trips"), trips, batch)
-        demand.add(per_hour(not_yet_in(earlier, current, identity)), batch)
+        with cached(rows.distinct()) as trips:
+            earlier = ledger.record(trips, batch)
+            demand.add(per_hour(not_yet_in(earlier, trips, identity)), batch)
 
     return RunningJob((runner.on_batches("demand", arriving, write),), demand.read)
 
@@ -144,41 +147,36 @@ def fare_alerts(
 def fare_reversals(raw: DataFrame, feed: str, runner: Runner) -> RunningJob:
     """Match a feed's negative fares with the charges of the same trip and amount.
 
-    A ledger holds the fares by pickup month, and each batch matches the months that it touches
-    anew. Only the few fares whose digest occurs among the reversals go on to be counted. Both sides
-    are counted under one key, so that, unlike in a join of the two, repeated rows make no pairs.
+    A ledger holds how often each batch brought a charge and its reversal. A batch counts anew only
+    its own trips and amounts. Both sides are counted under one key, so that, unlike in a join of
+    the two, repeated rows make no pairs.
     """
-    fare, is_charge = F.col("fare_amount"), F.col("fare_amount") > 0
-    digest = F.xxhash64(*TRIP, F.abs(fare))
-    arriving = (
-        normalize({feed: raw})
-        .where(all_present(TRIP) & is_finite(fare) & (fare != 0))
-        .select(*TRIP, fare, period_text("pickup_datetime").alias("period"))
-    )
+    fare, key = F.col("fare_amount"), [*TRIP, "fare_amount"]
+    charges, reversals = F.col("charge_rows"), F.col("reversal_rows")
+    arriving = normalize({feed: raw}).where(all_present(TRIP) & is_finite(fare) & (fare != 0))
+
+    def tally(rows: DataFrame) -> DataFrame:
+        amount, day = F.abs(fare).alias("fare_amount"), day_text("pickup_datetime").alias("day")
+        return rows.groupBy(*TRIP, amount, day).agg(
+            F.count_if(fare > 0).alias("charge_rows"), F.count_if(fare < 0).alias("reversal_rows")
+        )
 
-    def match(fares: DataFrame) -> DataFrame:
-        charges, reversals = F.col("charge_rows"), F.col("reversal_rows")
+    def match(tallies: DataFrame) -> DataFrame:
         return (
-            fares.groupBy(*TRIP, F.abs(fare).alias("fare_amount"), "period")
-            .agg(
-                F.count_if(is_charge).alias("charge_rows"),
-                F.count_if(~is_charge).alias("reversal_rows"),
-            )
+            tallies.groupBy(*key, "day")
+            .agg(F.sum(charges).alias("charge_rows"), F.sum(reversals).alias("reversal_rows"))
             .where((charges > 0) & (reversals > 0))
             .withColumn("fully_reversed", reversals >= charges)
         )
 
-    schema = match(arriving).schema
-    matches = PartitionedTable(raw.sparkSession, runner.path("reversals"), schema, ("period",))
+    ledger = Ledger.like(tally(arriving), runner.path("fares"))
+    schema = match(tally(arriving)).schema
+    matches = PartitionedTable(raw.sparkSession, runner.path("reversals"), schema, ("day",))
 
     def write(rows: DataFrame, batch: int) -> None:
-        fares = union_all(record(runner.path("fares"), rows, batch))
-        with cached(fares.where(~is_charge).select(digest.alias("digest")).distinct()) as wanted:
-            # Counting them also tells Spark whether they are few enough to broadcast.
-            if wanted.count():
-                candidates = fares.join(wanted, digest == F.col("digest"), "left_semi")
-                matches.store(match(candidates))
-
-    return RunningJob(
-        (runner.on_batches("reversals", arriving, write),), lambda: matches.read().drop("period")
-    )
+        with cached(tally(rows)) as brought:
+            earlier = ledger.record(brought, batch).join(brought.select(key), key, "left_semi")
+            upsert(matches, match(brought.unionByName(earlier.distinct().drop("batch"))), key)
+
+    query = runner.on_batches("reversals", arriving.select(key), write)
+    return RunningJob((query,), lambda: matches.read().drop("day"))

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of
 from farelake.session import cached
+from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
+from farelake.sources.storage import Partition
 from farelake.streaming.runner import MANY_KEYS, Runner, RunningJob
 
+_SPARE_LEDGER_FILES = 5
+
 
 def merge(
     table: PartitionedTable, changes: DataFrame, apply: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Replace the stored rows of the partitions that `changes` fall in with `apply` of them."""
     table.recover()
-    if not table.partitions():
+    if not storage.exists(table.spark, table.path):
         table.store(table.gathered(apply(table.no_rows())))
         return
     with cached(changes):
@@ -75,20 +79,31 @@ def keep_current(
     return RunningJob((query,), lambda: table.read().drop("period"))
 
 
-def record(folder: str, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-    """Add a batch's rows to a ledger, which has a folder per `period` and `batch`.
+@dataclass(frozen=True)
+class Ledger:
+    """What the batches of a job have brought, in a folder per `day`, each row with its `batch`.
 
-    Returns the rows as recorded, and those that earlier batches recorded for the same periods.
+    A batch reads and adds to its own days only, and a day's files are merged as they pile up. A
+    batch that came twice is in the ledger twice, so readers must not count equal rows.
     """
-    number = str(batch)
-    rows = rows.withColumn("batch", F.lit(number))
-    ledger = PartitionedTable(rows.sparkSession, folder, rows.schema, ("period", "batch"))
-    ledger.store(rows)
-    entries = ledger.partitions()
-    touched = {period for period, entered_by in entries if entered_by == number}
-    current = {(period, number) for period in touched}
-    earlier = {entry for entry in entries - current if entry[0] in touched}
-    return ledger.read(current), ledger.read(earlier)
+
+    table: PartitionedTable
+
+    @classmethod
+    def like(cls, rows: DataFrame, folder: str) -> "Ledger":
+        """The ledger in `folder` of rows that have the columns of `rows`."""
+        schema = rows.withColumn("batch", F.lit(0).cast("bigint")).schema
+        return cls(PartitionedTable(rows.sparkSession, folder, schema, ("day",)))
+
+    def record(self, rows: DataFrame, batch: int, days: set[Partition] | None = None) -> DataFrame:
+        """Add a batch's rows; return what earlier batches brought for their days, or for `days`."""
+        if storage.exists(self.table.spark, self.table.path):
+            days = self.table.partitions_of(rows) if days is None else days
+            self.table.compact(days, spare_files=_SPARE_LEDGER_FILES)
+        earlier = self.table.read(days or ()).where(F.col("batch") < batch)
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        self.table.append(self.table.gathered(numbered))
+        return earlier
 
 
 @dataclass(frozen=True)

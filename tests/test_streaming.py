@@ -1,6 +1,8 @@
 """Streaming results depend neither on batching and arrival order nor on failures and restarts."""
 
+import os
 import time
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -13,6 +15,7 @@ from farelake.sources.partitioned import PartitionedTable
 from farelake.sources.tables import SourceTables
 from farelake.streaming import trips
 from farelake.streaming.runner import Runner
+from farelake.streaming.upsert import Ledger
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_rows, values
 from tests.faults import Interrupted, interrupted
@@ -66,7 +69,9 @@ def test_three_deliveries_and_a_repeated_batch_give_the_batch_result(spark, tmp_
     folder = write_tables(tmp_path / "tables", **tables)
     for delivery in range(3):
         for table, rows in arriving.items():
-            add_file(folder, table, rows[delivery::3])
+            # Each delivery is dated a year before the last, as one restored from an archive is.
+            dated = time.time() - delivery * 365 * 86400
+            os.utime(add_file(folder, table, rows[delivery::3]), (dated, dated))
         if delivery == 1 and name != "stream_fare_alerts":
             with failing_before_the_commit(), pytest.raises(StreamingQueryException):
                 QUERIES[name](spark, folder, runner)
@@ -107,6 +112,29 @@ def test_a_late_sample_can_join_two_bursts(spark, folder, runner):
         assert values(streams.stream_error_bursts(spark, folder, runner), "sample_count") == counts
 
 
+def test_a_burst_runs_on_over_midnight(spark, folder, runner):
+    add_file(folder, SAMPLES, [sample(second, 1.0) for second in (-900, 900, 2701)])
+    bursts = streams.stream_error_bursts(spark, folder, runner)
+    assert_rows(bursts.select("sample_count"), [(2,), (1,)])
+
+
+def test_the_files_that_a_batch_reads_grow_with_neither_batches_nor_other_days(spark, runner):
+    rows = spark.range(4).selectExpr("id", "string(id) AS day")
+    ledger = Ledger.like(rows, runner.path("ledger"))
+    ledger.record(rows, 0)
+    for batch in range(1, 12):
+        earlier = ledger.record(rows.where("id = 2"), batch)
+        assert len(earlier.inputFiles()) <= 6
+        assert all("/day=2/" in file for file in earlier.inputFiles())
+    assert sorted(values(earlier, "batch")) == list(range(11))
+
+
+@pytest.mark.parametrize(("wanted", "stores"), [(None, 4), (3, 3)])
+def test_state_is_split_as_the_session_or_the_runner_says(spark, odd_dir, tmp_path, wanted, stores):
+    streams.stream_quality_counts(spark, odd_dir, Runner(str(tmp_path), state_partitions=wanted))
+    assert len(list(Path(tmp_path, "checkpoints/counts/state/0").glob("[0-9]*"))) == stores
+
+
 def test_samples_over_an_hour_late_are_set_aside(spark, folder, runner):
     add_file(folder, SAMPLES, [sample(0, 1.0, delay=3600), sample(0, 2.0, delay=3601)])
     series = streams.stream_metric_rollup(spark, folder, runner)
