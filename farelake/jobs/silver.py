@@ -10,7 +10,7 @@ from farelake.functions.columns import empty_table, literal_table, union_all
 from farelake.functions.money import exact_sum, exact_sum_or_zero
 from farelake.lake import Lake
 from farelake.operators.cleaning import LIMITS, Limits, clean, normalize
-from farelake.periods import PERIOD, Period, periods_in
+from farelake.periods import PERIOD, Period
 from farelake.schemas import (
     BIGINT,
     DOUBLE,
@@ -23,7 +23,7 @@ from farelake.schemas import (
     schema_of,
 )
 from farelake.session import concurrently
-from farelake.sources import catalog
+from farelake.sources import catalog, storage
 from farelake.sources.bronze import Slot, landed_slots, read_slot
 from farelake.sources.partitioned import PartitionedTable
 from farelake.sources.storage import Partition
@@ -43,6 +43,7 @@ LOAD_LOG = schema_of(
     total_fare=DOUBLE,
     total_tips=DOUBLE,
     status=STRING,
+    edition=STRING,
 )
 
 
@@ -54,8 +55,10 @@ def trips_table(spark: SparkSession, silver: str) -> PartitionedTable:
 def load_log(spark: SparkSession, silver: str) -> PartitionedTable:
     """The outcome of each period's last load.
 
-    With the status "loaded" there is a row per feed on what was read, kept and dropped. A period
-    is otherwise "failed", or "reloading" if a load has begun to replace an earlier one.
+    With the status "loaded" there is a row per feed on what was read, kept and dropped, with the
+    `edition` of the bronze files that were read. A period is otherwise "failed", "reloading" if a
+    load has begun to replace an earlier one, or "emptied" if no metered feed had landed; then
+    `dropped_rows` counts the silver rows that went.
     """
     return PartitionedTable(spark, f"{silver}/loads", LOAD_LOG, PERIOD)
 
@@ -89,9 +92,13 @@ def _account(raw: DataFrame, stored: DataFrame) -> DataFrame:
     return counted.withColumns({"dropped_rows": dropped, "status": F.lit("loaded")})
 
 
-def _set_status(loads: PartitionedTable, period: Period, status: str) -> None:
-    blank = literal_table(loads.spark, [period], LOAD_LOG)
-    loads.store(blank.withColumn("status", F.lit(status)))
+def _set_status(loads: PartitionedTable, period: Period, status: str, **counts: int) -> None:
+    entry = period._asdict() | counts | {"status": status}
+    loads.store(literal_table(loads.spark, [[*map(entry.get, LOAD_LOG.names)]], LOAD_LOG))
+
+
+def _edition(spark: SparkSession, bronze: str, period: Period) -> str:
+    return storage.edition(spark, (Slot(period, feed).folder(bronze) for feed in METERED_FEEDS))
 
 
 def load_month(
@@ -100,7 +107,7 @@ def load_month(
     """Replace one period of the silver table with its cleaned bronze rows; return its log rows.
 
     If nothing at all has landed for the period, its silver rows stay: their raw files may merely
-    have been archived.
+    have been archived. If only the for-hire feed has, they go, with a warning and a log row.
     """
     trips, loads = trips_table(spark, silver), load_log(spark, silver)
     slots = landed_slots(spark, bronze, period)
@@ -111,14 +118,22 @@ def load_month(
     if period in loads.partitions():
         _set_status(loads, period, "reloading")
     try:
-        raw = read_normalized(spark, bronze, slots)
-        trips.replace([period], clean(raw, read_zones(spark, bronze), limits))
-        loads.replace([period], _account(raw, trips.read([period])))
+        if any(slot.feed in METERED_FEEDS for slot in slots):
+            edition = F.lit(_edition(spark, bronze, period))
+            raw = read_normalized(spark, bronze, landed_slots(spark, bronze, period))
+            trips.replace([period], clean(raw, read_zones(spark, bronze), limits))
+            account = _account(raw, trips.read([period]))
+            loads.replace([period], account.withColumn("edition", edition))
+        else:
+            lost = trips.read([period]).count()
+            log.warning("no metered feed has landed for %s; its %d silver rows go", period, lost)
+            trips.replace([period], trips.no_rows())
+            _set_status(loads, period, "emptied", raw_rows=0, silver_rows=0, dropped_rows=lost)
     except Exception:
         _set_status(loads, period, "failed")
         raise
 
-    account = loads.read([period])
+    account = loads.read([period]).drop("edition")
     for feed in account.select("taxi_type", "raw_rows", "silver_rows", "dropped_rows").collect():
         log.info("%s %s: %d rows read, %d kept, %d dropped", period, *feed)
     return account
@@ -136,20 +151,22 @@ def backfill(
     """Load every landed period from `first` to `last`, several at a time; return their log rows.
 
     Each period reads only its own slots and is committed on its own, so one that fails does not
-    hold up the others. A restart skips those that the log shows as loaded, unless `reload` is set.
+    hold up the others. Unless `reload` is set, a period is skipped if the log shows it as loaded
+    from the files that it has now; one whose feed came late or was landed anew is loaded again.
     """
     slots = landed_slots(spark, bronze)
     landed = {slot.period for slot in slots if slot.feed in METERED_FEEDS}
     periods = sorted(period for period in landed if first <= period <= last)
     loads = load_log(spark, silver)
-    finished = [] if reload else periods_in(loads.read(periods).where("status = 'loaded'"))
+    loaded = loads.read(() if reload else periods).where("status = 'loaded'")
+    finished = set(map(tuple, loaded.select(*PERIOD, "edition").collect()))
     trips_table(spark, silver).recover()
     concurrently(
         spark,
         lambda period: load_month(spark, period, bronze, silver, limits),
-        [period for period in periods if period not in finished],
+        [month for month in periods if (*month, _edition(spark, bronze, month)) not in finished],
     )
-    return loads.read(periods)
+    return loads.read(periods).drop("edition")
 
 
 def register_silver(spark: SparkSession, lake: Lake) -> catalog.PartitionChanges:
