@@ -10,18 +10,17 @@ from farelake.functions.columns import literal_table, union_all
 from farelake.jobs.silver import SILVER_TABLE
 from farelake.lake import Lake
 from farelake.operators import data_tests
-from farelake.operators.marts import DEMAND_MART, MARTS
-from farelake.operators.staging import staging_query
+from farelake.operators.marts import DEMAND_MART, MARTS, all_marts, shared_totals
+from farelake.operators.staging import STAGING_VIEW, staging_query
 from farelake.periods import PERIOD, Period, in_periods
 from farelake.schemas import PERIODS
-from farelake.session import concurrently
+from farelake.session import cached, concurrently
 from farelake.sources import catalog, storage
 from farelake.sources.partitioned import PartitionedTable
+from farelake.sources.storage import Partition
 
 log = logging.getLogger(__name__)
 
-STAGING_VIEW = "staged_trips"
-
 
 def publish_staging(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish the staged trips as a view over the silver table, and return the view."""
@@ -38,21 +37,25 @@ def _mart_files(lake: Lake, name: str, mart: DataFrame) -> PartitionedTable:
     return PartitionedTable(mart.sparkSession, f"{lake.gold}/{name}", mart.schema, PERIOD)
 
 
-def build_marts(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(MARTS)) -> None:
-    """Publish the staging view and rebuild marts from it, as tables partitioned by period."""
-    staged = publish_staging(spark, lake)
+def _replace(lake: Lake, staged: DataFrame, scope: Partition, names: Iterable[str]) -> None:
+    """Replace a period of the named marts, or with an empty `scope` all, by those of `staged`."""
+    with cached(shared_totals(staged)) as shared:
+        built = all_marts(staged, shared)
 
-    def build(name: str) -> None:
-        mart = MARTS[name](staged)
-        writer = mart.hint("rebalance", *PERIOD).write.mode("overwrite").partitionBy(*PERIOD)
-        writer.saveAsTable(
-            lake.table(name),
-            format="parquet",
-            path=storage.qualified(spark, _mart_files(lake, name, mart).path),
-            partitionOverwriteMode="static",
-        )
+        def publish(name: str) -> None:
+            files = _mart_files(lake, name, built[name])
+            files.replace([scope], files.gathered(built[name]))
+            catalog.register(files, lake.table(name))
 
-    concurrently(spark, build, names)
+        concurrently(staged.sparkSession, publish, names)
+
+
+def build_marts(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(MARTS)) -> None:
+    """Publish the staging view and rebuild marts from it, as tables partitioned by period.
+
+    Silver is scanned twice. If the rebuild of a mart fails, its table still gives the old rows.
+    """
+    _replace(lake, publish_staging(spark, lake), (), names)
 
 
 def register_marts(spark: SparkSession, lake: Lake) -> None:
@@ -66,21 +69,22 @@ def register_marts(spark: SparkSession, lake: Lake) -> None:
 
 def refresh_period(spark: SparkSession, lake: Lake, period: Period) -> None:
     """Rebuild one period of every mart from that period of silver. No other is read or written."""
-    staged = publish_staging(spark, lake).where(period.matches())
+    _replace(lake, publish_staging(spark, lake).where(period.matches()), period, MARTS)
+
+
+def _stored_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    return {name: spark.table(lake.table(name)) for name in MARTS}
 
-    def refresh(name: str) -> None:
-        mart = MARTS[name](staged)
-        files = _mart_files(lake, name, mart)
-        files.replace([period], mart)
-        catalog.register(files, lake.table(name))
 
-    concurrently(spark, refresh, MARTS)
+def list_violations(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The rows of the published view and marts that violate a data test."""
+    return data_tests.all_violations(_staged(spark, lake), _stored_marts(spark, lake))
 
 
 def run_data_tests(spark: SparkSession, lake: Lake) -> DataFrame:
     """Run all 27 tests on the published view and marts; store, log and return the results."""
     on_staging = data_tests.check_staging(_staged(spark, lake))
-    on_marts = data_tests.check_marts({name: spark.table(lake.table(name)) for name in MARTS})
+    on_marts = data_tests.check_marts(_stored_marts(spark, lake))
     results = on_marts.withColumnRenamed("mart", "table_name").unionByName(
         on_staging.withColumn("table_name", F.lit(STAGING_VIEW))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import any_of, is_true, union_all
 from farelake.functions.trips import OTHER_PAYMENT, PAYMENT_LABELS
 from farelake.operators import marts
+from farelake.operators.staging import STAGING_VIEW
 from farelake.periods import PERIOD
 from farelake.schemas import METERED_FEEDS
 
@@ -94,6 +95,24 @@ MART_TESTS = {
     ),
 }
 
+# The columns that tell where an offending row is, as far as its table has them.
+_WHEREABOUTS = (
+    *PERIOD,
+    "taxi_type",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_location_id",
+    "dropoff_location_id",
+    "pickup_borough",
+    "pickup_zone",
+    "dropoff_borough",
+    "pickup_hour",
+    "pickup_day_of_week",
+    "is_weekend",
+    "is_rush_hour",
+    "payment_type",
+)
+
 
 def count_violations(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: test_kind, column_name, rows_tested, violations and passed."""
@@ -123,6 +142,35 @@ def check_marts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def violations(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """One row per row and test that it violates, with the tested value, from one pass."""
+    kinds = dict(rows.dtypes)
+
+    def finding(test: DataTest) -> Column:
+        text = test.column if kinds[test.column] == "string" else "NULL"
+        number = test.column if kinds[test.column] in ("int", "bigint", "double") else "NULL"
+        described = F.struct(
+            F.lit(test.kind).alias("test_kind"),
+            F.lit(test.column).alias("column_name"),
+            F.expr(f"string({text})").alias("offending_text"),
+            F.expr(f"double({number})").alias("offending_number"),
+        )
+        return F.when(test.violated(), described)
+
+    findings = F.inline(F.array_compact(F.array(*map(finding, tests))))
+    offending = rows.where(any_of(test.violated() for test in tests))
+    return offending.select(findings, *(name for name in _WHEREABOUTS if name in kinds))
+
+
+def all_violations(staged: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `violations` of all tests on the staged trips and on the marts, given by name."""
+    found = violations(staged, STAGING_TESTS).select(F.lit(STAGING_VIEW).alias("table_name"), "*")
+    for name, rows in tables.items():
+        of_mart = violations(rows, MART_TESTS[name]).withColumn("table_name", F.lit(name))
+        found = found.unionByName(of_mart, allowMissingColumns=True)
+    return found
+
+
 def failing_trips(staged: DataFrame) -> DataFrame:
     """One row per staged trip and assertion that it breaks, with the offending value."""
     verdicts = (

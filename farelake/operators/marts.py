@@ -10,9 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import nulls_last
+from farelake.functions.columns import named, nulls_last
 from farelake.functions.measures import group_total
-from farelake.functions.money import rounded_mean, rounded_percent, rounded_sum
+from farelake.functions.money import (
+    hundredths,
+    nearest_whole,
+    rounded_mean,
+    rounded_percent,
+    rounded_sum,
+)
 from farelake.functions.trips import payment_label, speed_mph
 from farelake.periods import PERIOD
 
@@ -44,14 +50,55 @@ FARE_KEY = (
 PAYMENT_KEY = ("payment_type", "pickup_borough", "taxi_type", "is_rush_hour", *PERIOD)
 FLOW_KEY = ("pickup_borough", "dropoff_borough", "taxi_type", *PERIOD)
 
+# The coarsest key from which the fare, payment and flow marts can all be added up.
+_SHARED_KEY = tuple(dict.fromkeys(FARE_KEY + PAYMENT_KEY + FLOW_KEY))
+
+
+def _totals(staged: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Unrounded sums, counts and extremes. Spark computes only those that are then used."""
+    tipped = F.col("tip_amount") > 0
+    amounts = {
+        "fare": "fare_amount",
+        "tip": "tip_amount",
+        "billed": "total_amount",
+        "tip_pct": "tip_pct",
+        "tipped_pct": F.when(tipped, F.col("tip_pct")),
+        "miles": "trip_distance_miles",
+        "minutes": "trip_duration_mins",
+    }
+    return staged.groupBy(*key).agg(
+        F.count("*").alias("trip_count"),
+        F.count_if(tipped).alias("tipped_trips"),
+        F.count_if("is_rush_hour").alias("rush_trips"),
+        F.min("fare_amount").alias("min_fare"),
+        F.max("fare_amount").alias("max_fare"),
+        *(F.sum(hundredths(amount)).alias(f"{name}_sum") for name, amount in amounts.items()),
+        *(F.count(amount).alias(f"{name}_count") for name, amount in amounts.items()),
+    )
+
+
+def shared_totals(staged: DataFrame) -> DataFrame:
+    """One aggregate from which `all_marts` takes three of the marts."""
+    return _totals(staged, _SHARED_KEY)
 
-def _summarize(staged: DataFrame, key: tuple[str, ...], **measures: Column) -> DataFrame:
-    columns = (measure.alias(name) for name, measure in measures.items())
-    return staged.groupBy(*key).agg(F.count("*").alias("trip_count"), *columns)
 
+def _coarser(shared: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    extremes = {"min_fare": F.min, "max_fare": F.max}
+    measures = shared.columns[len(_SHARED_KEY) :]
+    combined = {name: extremes.get(name, F.sum)(name) for name in measures}
+    return shared.groupBy(*key).agg(*named(combined))
 
-def _pct_of_trips(condition: Column) -> Column:
-    return rounded_percent(F.count_if(condition), F.count("*"))
+
+def _sum(name: str) -> Column:
+    return nearest_whole(F.col(f"{name}_sum")) / 100
+
+
+def _mean(name: str) -> Column:
+    return nearest_whole(F.try_divide(f"{name}_sum", f"{name}_count")) / 100
+
+
+def _present(totals: DataFrame, key: tuple[str, ...], **measures: Column) -> DataFrame:
+    return totals.select(*key, "trip_count", *named(measures))
 
 
 def zone_hourly_demand(staged: DataFrame) -> DataFrame:
@@ -60,9 +107,8 @@ def zone_hourly_demand(staged: DataFrame) -> DataFrame:
     `total_revenue` is fares alone. `avg_speed_mph` is the mean of each trip's own speed.
     """
     speed = speed_mph(F.col("trip_distance_miles"), F.col("trip_duration_mins"))
-    return _summarize(
-        staged,
-        DEMAND_KEY,
+    measures = dict(
+        trip_count=F.count("*"),
         avg_fare=rounded_mean("fare_amount"),
         avg_distance_miles=rounded_mean("trip_distance_miles"),
         avg_duration_mins=rounded_mean("trip_duration_mins"),
@@ -71,6 +117,7 @@ def zone_hourly_demand(staged: DataFrame) -> DataFrame:
         avg_passengers=rounded_mean("passenger_count"),
         avg_speed_mph=rounded_mean(speed),
     )
+    return staged.groupBy(*DEMAND_KEY).agg(*named(measures))
 
 
 def fare_analysis(staged: DataFrame) -> DataFrame:
@@ -78,31 +125,33 @@ def fare_analysis(staged: DataFrame) -> DataFrame:
 
     Here `total_revenue` is everything billed. Locations that share a name are one zone.
     """
-    tipped = F.col("tip_amount") > 0
-    return _summarize(
-        staged,
+    return _fare_mart(_totals(staged, FARE_KEY))
+
+
+def _fare_mart(totals: DataFrame) -> DataFrame:
+    return _present(
+        totals,
         FARE_KEY,
-        avg_fare=rounded_mean("fare_amount"),
-        min_fare=F.round(F.min("fare_amount"), 2),
-        max_fare=F.round(F.max("fare_amount"), 2),
-        avg_tip_pct=rounded_mean("tip_pct"),
-        avg_tip_pct_when_tipped=rounded_mean(F.when(tipped, F.col("tip_pct"))),
-        pct_trips_with_tip=_pct_of_trips(tipped),
-        total_fare_revenue=rounded_sum("fare_amount"),
-        total_tip_revenue=rounded_sum("tip_amount"),
-        total_revenue=rounded_sum("total_amount"),
+        avg_fare=_mean("fare"),
+        min_fare=F.round("min_fare", 2),
+        max_fare=F.round("max_fare", 2),
+        avg_tip_pct=_mean("tip_pct"),
+        avg_tip_pct_when_tipped=_mean("tipped_pct"),
+        pct_trips_with_tip=rounded_percent("tipped_trips", "trip_count"),
+        total_fare_revenue=_sum("fare"),
+        total_tip_revenue=_sum("tip"),
+        total_revenue=_sum("billed"),
     )
 
 
 def payment_totals(staged: DataFrame) -> DataFrame:
     """The payment mart without its shares: the part that a stream can aggregate."""
-    totals = _summarize(
-        staged,
-        PAYMENT_KEY,
-        total_fare=rounded_sum("fare_amount"),
-        total_tips=rounded_sum("tip_amount"),
-        avg_tip_pct=rounded_mean("tip_pct"),
-    )
+    return _payments(_totals(staged, PAYMENT_KEY))
+
+
+def _payments(totals: DataFrame) -> DataFrame:
+    money = {"total_fare": _sum("fare"), "total_tips": _sum("tip"), "avg_tip_pct": _mean("tip_pct")}
+    totals = _present(totals, PAYMENT_KEY, **money)
     code, *others = totals.columns
     return totals.select(code, payment_label().alias("payment_label"), *others)
 
@@ -120,19 +169,33 @@ def payment_trends(staged: DataFrame) -> DataFrame:
 
 def borough_comparison(staged: DataFrame) -> DataFrame:
     """Flows per pair of known boroughs, feed and month. `total_revenue` is fares alone."""
-    flows = _summarize(
-        staged.dropna(subset=["pickup_borough", "dropoff_borough"]),
+    return _flow_mart(_totals(staged, FLOW_KEY))
+
+
+def _flow_mart(totals: DataFrame) -> DataFrame:
+    flows = _present(
+        totals.dropna(subset=["pickup_borough", "dropoff_borough"]),
         FLOW_KEY,
-        avg_fare=rounded_mean("fare_amount"),
-        avg_distance=rounded_mean("trip_distance_miles"),
-        avg_duration=rounded_mean("trip_duration_mins"),
-        total_revenue=rounded_sum("fare_amount"),
-        avg_tip_pct=rounded_mean("tip_pct"),
-        rush_hour_pct=_pct_of_trips(F.col("is_rush_hour")),
+        avg_fare=_mean("fare"),
+        avg_distance=_mean("miles"),
+        avg_duration=_mean("minutes"),
+        total_revenue=_sum("fare"),
+        avg_tip_pct=_mean("tip_pct"),
+        rush_hour_pct=rounded_percent("rush_trips", "trip_count"),
     )
     return flows.withColumn("is_cross_borough", F.col("pickup_borough") != F.col("dropoff_borough"))
 
 
+def all_marts(staged: DataFrame, shared: DataFrame) -> dict[str, DataFrame]:
+    """The four marts by name. If `shared_totals` are cached or stored, they take two scans."""
+    return {
+        DEMAND_MART: zone_hourly_demand(staged),
+        FARE_MART: _fare_mart(_coarser(shared, FARE_KEY)),
+        PAYMENT_MART: with_payment_shares(_payments(_coarser(shared, PAYMENT_KEY))),
+        FLOW_MART: _flow_mart(_coarser(shared, FLOW_KEY)),
+    }
+
+
 def preview(mart: DataFrame, key: tuple[str, ...], size: int = 10) -> DataFrame:
     """The first rows of a mart by its key, which are the same rows every time."""
     others = [name for name in mart.columns if name not in key]

@@ -9,6 +9,11 @@ from farelake.operators import data_tests, marts
 from farelake.periods import Period, periods_in
 from farelake.plans import inputs
 from farelake.plans.inputs import LOAD_PERIOD, staged_history
+from farelake.sources.storage import materialize
+
+
+def _all_marts(staged: DataFrame) -> dict[str, DataFrame]:
+    return marts.all_marts(staged, materialize(marts.shared_totals(staged)))
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +86,13 @@ def staging_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the 14 data tests on the marts."""
+    return data_tests.check_marts(_all_marts(staged_history(spark, data_dir)))
+
+
+def data_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offending rows of all 27 data tests, to trace a failed one to its cause."""
     staged = staged_history(spark, data_dir)
-    return data_tests.check_marts({name: build(staged) for name, build in marts.MARTS.items()})
+    return data_tests.all_violations(staged, _all_marts(staged))
 
 
 def failing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
