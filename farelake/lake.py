@@ -35,6 +35,11 @@ class Lake:
         """Raw rows that silver probably held before they arrived."""
         return f"{self.root}/quarantine/resent"
 
+    @property
+    def removed(self) -> str:
+        """Silver rows that a repair took out."""
+        return f"{self.root}/quarantine/removed"
+
     @property
     def results(self) -> str:
         """Report exports, test results, validations and run outcomes."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs import corrections, daily, silver
+from farelake.jobs import corrections, daily, maintenance, silver
 from farelake.jobs.landing import land
 from farelake.lake import Lake
 from farelake.operators.cleaning import stack_feeds
@@ -100,6 +100,14 @@ def zone_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.relabel_zones(table, inputs.zones(spark, data_dir))
 
 
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply today's rules to a copy of the history and the provisional load; return what stays."""
+    tables, lake = SourceTables(spark, data_dir), inputs.empty_lake(spark)
+    stored = tables.history().unionByName(tables.read("trip_provisional"))
+    silver.trips_table(spark, lake.silver).store(stored)
+    return maintenance.repair(spark, lake.silver, periods_in(stored), tables.zones(), lake.removed)
+
+
 def daily_run(spark: SparkSession, data_dir: str, period: Period = LOAD_PERIOD) -> DataFrame:
     """Run one period from end to end on a copy of the history; no row if bronze is not fresh."""
     tables, lake = SourceTables(spark, data_dir), inputs.lake_with_history(spark, data_dir)

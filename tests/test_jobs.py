@@ -3,19 +3,21 @@
 import csv
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelake import Period
-from farelake.jobs import corrections, daily, gold, silver
+from farelake.jobs import corrections, daily, gold, maintenance, silver
 from farelake.jobs.export import export_reports
 from farelake.jobs.landing import land
 from farelake.jobs.quarantine import quarantine_rejected
 from farelake.operators.cleaning import normalize
 from farelake.operators.marts import DEMAND_MART, MARTS
+from farelake.operators.reconciliation import rule_audit
 from farelake.operators.staging import stage
-from farelake.periods import periods_in
+from farelake.periods import PERIOD, periods_in
 from farelake.schemas import SILVER_TRIPS
 from farelake.sources.bronze import Slot, landed_slots, read_slot
 from farelake.sources.partitioned import PartitionedTable
@@ -91,6 +93,84 @@ def test_a_backfill_takes_drifted_months_and_resumes_with_the_unfinished(spark,
     assert trips.read([finished]).inputFiles() == files
 
 
+def test_a_backfill_takes_up_a_late_or_changed_feed_and_no_other_month(spark, lake, trips):
+    def backfill(**feeds):
+        land(spark, rows.feeds(spark, **feeds), [FEBRUARY, MARCH], lake.bronze)
+        silver.backfill(spark, FEBRUARY, MARCH, lake.bronze, lake.silver)
+        return sorted(values(trips.read([FEBRUARY]), "fare_amount"))
+
+    assert backfill(yellow=[raw_trip(), raw_trip(IN_MARCH)]) == [10.0]
+    march = trips.read([MARCH]).inputFiles()
+    assert backfill(green=[raw_trip(fare_amount=7.0)]) == [7.0, 10.0]
+    assert backfill(green=[raw_trip(fare_amount=8.0)]) == [8.0, 10.0]
+    assert trips.read([MARCH]).inputFiles() == march
+
+
+def test_a_month_that_is_emptied_is_logged_with_its_lost_rows(spark, lake, trips, caplog):
+    land(spark, rows.feeds(spark, fhv=[raw_trip()]), [FEBRUARY], lake.bronze)
+    account = silver.load_month(spark, FEBRUARY, lake.bronze, lake.silver)
+    assert_rows(account.select("status", "dropped_rows"), [("emptied", 2)])
+    assert trips.read([FEBRUARY]).isEmpty()
+    assert "its 2 silver rows go" in caplog.text
+
+
+def test_marts_outlast_a_failed_rebuild_and_lose_a_period_that_is_gone(spark, lake, trips):
+    def months():
+        return set(map(tuple, gold.mart_inventory(spark, lake).select("mart", "month").collect()))
+
+    silver.register_silver(spark, lake)
+    gold.build_marts(spark, lake)
+    trips.replace([FEBRUARY], trips.no_rows())
+    silver.register_silver(spark, lake)
+    failing = stage(trips.read()).where("assert_true(fare_amount < 0, 'made-up fault') IS NULL")
+    with mock.patch.object(gold, "publish_staging", return_value=failing):
+        with pytest.raises(Exception, match="made-up fault"):
+            gold.build_marts(spark, lake)
+    assert months() == {(name, month) for name in MARTS for month in ("01", "02")}
+    gold.build_marts(spark, lake)
+    assert months() == {(name, "01") for name in MARTS}
+
+
+def test_a_stopped_compaction_is_finished_within_the_file_limit(spark, lake, trips):
+    for _ in range(3):
+        trips.append(rows.history(spark, [silver_trip()] * 40).coalesce(1))
+    before, green = trips.read().collect(), trips.read([(*FEBRUARY, "green")]).inputFiles()
+    half = sum(trips.file_sizes([FEBRUARY])[(*FEBRUARY, "yellow")]) // 2 + 1
+    with interrupted(PartitionedTable, "_overwrite"), pytest.raises(Interrupted):
+        maintenance.compact(spark, lake.silver, [FEBRUARY], half)
+    trips.recover()
+    assert len(trips.read([(*FEBRUARY, "yellow")]).inputFiles()) == 2
+    report = maintenance.compact(spark, lake.silver, [FEBRUARY, MARCH])
+    assert_rows(report.drop(*PERIOD), [("yellow", 2, 1, 121, 1299.0), ("green", 1, 1, 1, 10.0)])
+    assert_rows(trips.read(), before)
+    assert trips.read([(*FEBRUARY, "green")]).inputFiles() == green
+
+
+def test_a_repair_puts_each_row_in_one_place_however_often_it_is_run(spark, lake, trips):
+    def repair():
+        periods = [JANUARY, FEBRUARY, MARCH]
+        return maintenance.repair(spark, lake.silver, periods, rows.zones(spark), lake.removed)
+
+    stale = silver_trip(pickup_zone="Old Docks", tip_pct=1.0)
+    invalid = [silver_trip(taxi_type="fhv"), silver_trip(IN_MARCH, 59, fare_amount=2.0)]
+    trips.append(rows.history(spark, [stale, stale, *invalid]))
+    january = trips.read([JANUARY]).inputFiles()
+    with interrupted(PartitionedTable, "rewrite"), pytest.raises(Interrupted):
+        repair()
+    files = set(repair().inputFiles())
+    assert set(january) < files == set(repair().inputFiles())
+
+    expected = [silver_trip(IN_JANUARY), silver_trip(), silver_trip(taxi_type="green")]
+    assert_rows(trips.read(), rows.history(spark, expected).collect())
+    assert rule_audit(trips.read()).isEmpty()
+    removed = maintenance.removed_trips(spark, lake.removed).read()
+    assert_rows(
+        removed.select("reason", "fare_amount", "tip_pct"),
+        [("repeat", 99.0, 20.0), ("repeat", 10.0, 1.0), ("feed", 10.0, 20.0)]
+        + [("fare,duration", 2.0, 20.0)],
+    )
+
+
 def test_refreshing_a_period_equals_a_rebuild_and_touches_no_other(spark, lake, trips):
     def january_files():
         return sorted(Path(lake.gold).glob("*/year=2026/month=01/part-*"))
