@@ -11,7 +11,7 @@ from farelake.operators.cleaning import LIMITS, Limits, stack_feeds
 from farelake.operators.sketches import KeyFilter
 from farelake.periods import PERIOD
 from farelake.schemas import FEED_PERIOD, TRIP
-from farelake.session import concurrently, together
+from farelake.session import concurrently
 from farelake.sources.partitioned import PartitionedTable
 from farelake.sources.storage import materialize
 
@@ -42,21 +42,17 @@ def quarantine_rejected(
     return stack_feeds(dict(zip(feeds, concurrently(spark, reject, feeds))), *TRIP, "broken_rules")
 
 
-def screen_resent(rows: DataFrame, stored_trips: DataFrame, folder: str) -> DataFrame:
+def screen_resent(rows: DataFrame, known: KeyFilter, folder: str) -> DataFrame:
     """Store the normalized rows that the silver table probably holds already; count them per file.
 
-    No resent trip is missed, and at most about one new trip in 500 is flagged by mistake. Most new
-    rows are from days of which silver has no trips, and are not even looked up.
+    `known` is the stored `trip_filter`, so silver itself is not read. No resent trip is missed, and
+    at most about one new trip in 500 is flagged by mistake. Most new rows are from days of which
+    silver has no trips, and are not even looked up.
     """
-    file, day, identified = ["taxi_type", *PERIOD], F.to_date("pickup_datetime"), all_present(TRIP)
-    files, stored_days, known = together(
-        rows.sparkSession,
-        lambda: materialize(rows.groupBy(file).agg(F.count_if(identified).alias("row_count"))),
-        lambda: materialize(stored_trips.select(day.alias("day")).distinct()),
-        lambda: KeyFilter.of(stored_trips, ("taxi_type", *TRIP)),
-    )
-    suspects = rows.where(identified).join(stored_days, day == F.col("day"), "left_semi")
-    flagged = _set_aside(known.screen(suspects), files, folder)
+    file, identified = ["taxi_type", *PERIOD], all_present(TRIP)
+    files = materialize(rows.groupBy(file).agg(F.count_if(identified).alias("row_count")))
+    dated = rows.where(identified).withColumn("day", F.to_date("pickup_datetime"))
+    flagged = _set_aside(known.screen(dated, on="day").drop("day"), files, folder)
     return (
         files.where(F.col("row_count") > 0)
         .join(flagged.groupBy(file).agg(F.count("*").alias("flagged_rows")), file, "left")

@@ -1,11 +1,19 @@
 """Keeping mergeable summaries, so that questions about all of history need not read it again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from farelake.operators.sketches import route_sketches
+from farelake.operators.sketches import KeyFilter, route_sketches
 from farelake.periods import PERIOD
+from farelake.schemas import BIGINT, STRING, TRIP, schema_of
 from farelake.sources.partitioned import PartitionedTable
 
+_TRIP_KEY = ("taxi_type", *TRIP)
+_FILTER_WORDS = schema_of(
+    year=STRING, month=STRING, day=DateType(), word_count=BIGINT, word=BIGINT, bits=BIGINT
+)
+
 
 def update_route_sketches(trips: DataFrame, gold: str) -> DataFrame:
     """Store the route sketches of the whole periods in `trips`; return those of all periods."""
@@ -13,3 +21,19 @@ def update_route_sketches(trips: DataFrame, gold: str) -> DataFrame:
     table = PartitionedTable(trips.sparkSession, f"{gold}/route_sketches", sketches.schema, PERIOD)
     table.store(table.gathered(sketches))
     return table.read()
+
+
+def _filter_words(spark: SparkSession, gold: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{gold}/trip_filter", _FILTER_WORDS, PERIOD)
+
+
+def update_trip_filter(trips: DataFrame, gold: str) -> None:
+    """Store a filter per pickup day for the whole periods in `trips`, such as those just loaded."""
+    dated = trips.withColumn("day", F.to_date("pickup_datetime"))
+    words = KeyFilter.of(dated, _TRIP_KEY, by=[*PERIOD, "day"]).words
+    _filter_words(trips.sparkSession, gold).store(words.sortWithinPartitions(*PERIOD, "day"))
+
+
+def trip_filter(spark: SparkSession, gold: str) -> KeyFilter:
+    """The stored filter of silver trips, to be asked by pickup `day`."""
+    return KeyFilter(_TRIP_KEY, _filter_words(spark, gold).read())

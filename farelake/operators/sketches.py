@@ -11,7 +11,7 @@ from farelake.functions.columns import all_present
 from farelake.functions.money import hundredths
 from farelake.periods import PERIOD
 from farelake.schemas import FEED_PERIOD, ROUTE
-from farelake.sources.storage import materialize
+from farelake.sources.storage import broadcast_if_few, materialize_measured
 
 
 def duration_quantiles(
@@ -88,53 +88,68 @@ def heavy_routes(rows: DataFrame, share: float = 0.001, mergers: int = 256) -> D
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """A blocked Bloom filter (Putze et al., 2007) that is a table of 64-bit words.
+    """Blocked Bloom filters (Putze et al., 2007), one per group, as a table of 64-bit words.
 
     A key sets six bits in one word. With three keys a word, that is 21 bits a key and about one
-    false alarm in 500. Being a table, the filter can outgrow any one machine: it is stored, and
-    Spark broadcasts it only while it is small and otherwise joins it by word.
+    false alarm in 500. Being a table, the filter can outgrow any one machine and be stored in
+    parts. `words` has the columns of the group, its `word_count`, and `word` and `bits`.
     """
 
     key: tuple[str, ...]
-    word_count: int
     words: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], keys_per_word: int = 3) -> "KeyFilter":
-        """Summarize the keys of the rows."""
-        word_count = rows.count() // keys_per_word + 1
-        word, bits = cls._place(key, word_count)
-        words = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        return cls(tuple(key), word_count, materialize(words))
-
-    def screen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key was probably summarized, among them all whose key was."""
-        word, bits = self._place(self.key, self.word_count)
-        probes = rows.withColumns({"word": word, "wanted": bits}).join(self.words, "word")
-        all_set = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-        return probes.where(all_set).select(rows.columns)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], by: Sequence[str], keys_per_word: int = 3
+    ) -> "KeyFilter":
+        """Summarize the keys of each group of the rows."""
+        word_count = F.expr(f"count(*) DIV {keys_per_word:d} + 1").alias("word_count")
+        sized = rows.join(rows.groupBy(*by).agg(word_count), list(by))
+        word, bits = cls._place(F.xxhash64(*key))
+        words = sized.groupBy(*by, "word_count", word.alias("word"))
+        return cls(tuple(key), words.agg(F.bit_or(bits).alias("bits")))
+
+    def screen(self, rows: DataFrame, on: str) -> DataFrame:
+        """The rows whose key is probably in a group that has their value of `on`; none is missed.
+
+        Only those groups are read. Each distinct key is looked up once, as an eight-byte digest.
+        """
+        digest, (word, bits) = F.xxhash64(*self.key), self._place(F.col("digest"))
+        wanted = [value for (value,) in rows.select(on).distinct().collect()]
+        words = self.words.where(F.col(on).isin(wanted))
+        sizes, groups = materialize_measured(words.select(on, "word_count").distinct())
+        hits, found = materialize_measured(
+            rows.select(on, digest.alias("digest"))
+            .join(broadcast_if_few(sizes, groups["count"]), on)
+            .distinct()
+            .withColumn("word", word)
+            .join(words, [on, "word_count", "word"])
+            .where(F.col("bits").bitwiseAND(bits) == bits)
+            .select("digest")
+        )
+        hits = broadcast_if_few(hits, found["count"])
+        return rows.join(hits, digest == hits["digest"], "left_semi")
 
     @staticmethod
-    def _place(key: Sequence[str], word_count: int) -> tuple[Column, Column]:
+    def _place(digest: Column) -> tuple[Column, Column]:
         """The number of a key's word, and the bits that the key sets in it."""
-        digest = F.xxhash64(*key)
         one, bits = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
         for used in range(0, 36, 6):
             place = F.shiftright(F.xxhash64(digest), used).bitwiseAND(63).cast("int")
             bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
-        return F.pmod(digest, F.lit(word_count)), bits
+        return F.pmod(digest, "word_count"), bits
 
 
 def repeatable_sample(rows: DataFrame, one_in: int, keep: Sequence[str]) -> DataFrame:
     """Sample each row with probability 1 / `one_in`, whatever the order and layout of the rows.
 
-    There is a row of `keep` per distinct input row, with the number of its copies `sampled`. The
-    draw is a hash of the whole row. Copies would all stand or fall together, so from a start that
-    the hash picks, every `one_in`-th of them is taken.
+    Returns the distinct values of `keep`, each with the number of its rows that are `sampled`. Rows
+    that agree in them are interchangeable, so they are only counted, in the map tasks. From a start
+    that a hash picks, every `one_in`-th of them is taken.
     """
-    copies = rows.groupBy(F.xxhash64(*rows.columns).alias("draw"), *keep).count()
-    sampled = F.floor((F.col("count") + F.pmod("draw", F.lit(one_in))) / one_in)
-    return copies.select(*keep, sampled.alias("sampled"))
+    start = F.pmod(F.xxhash64(*keep, "count"), F.lit(one_in))
+    sampled = F.floor((F.col("count") + start) / one_in)
+    return rows.groupBy(*keep).count().select(*keep, sampled.alias("sampled"))
 
 
 def sampled_revenue_estimate(trips: DataFrame, one_in: int = 10) -> DataFrame:

@@ -26,8 +26,10 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_resent_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw rows that the silver table probably holds already, and count them."""
-    rows, stored = raw_rows(spark, data_dir), history(spark, data_dir)
-    return screen_resent(rows, stored, empty_lake(spark).resent)
+    lake = empty_lake(spark)
+    summaries.update_trip_filter(history(spark, data_dir), lake.gold)
+    known = summaries.trip_filter(spark, lake.gold)
+    return screen_resent(raw_rows(spark, data_dir), known, lake.resent)
 
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,16 +91,24 @@ def test_the_screen_flags_every_known_row_and_few_others(spark, data_dir):
         assert known <= found[file][1] <= min(count, known + 0.01 * count + 3)
 
 
-def test_flagged_rows_are_stored_for_review(spark, lake):
-    raw = normalize(rows.feeds(spark, yellow=[rows.raw_trip(), rows.raw_trip(seconds=901)]))
-    quarantine.screen_resent(raw, rows.history(spark, [rows.silver_trip()]), lake.resent)
-    assert values(spark.read.parquet(lake.resent), "dropoff_datetime") == [rows.later(900)]
+def test_flagged_rows_are_stored_for_review_and_the_filter_is_reused(spark, lake):
+    raw = normalize(rows.feeds(spark, yellow=[rows.raw_trip()] * 50 + [rows.raw_trip(seconds=901)]))
+    for loaded in rows.silver_trip(), rows.silver_trip(rows.later(30 * 86400)):
+        summaries.update_trip_filter(rows.history(spark, [loaded]), lake.gold)
+        quarantine.screen_resent(raw, summaries.trip_filter(spark, lake.gold), lake.resent)
+        assert values(spark.read.parquet(lake.resent), "dropoff_datetime") == [rows.later(900)] * 50
 
 
 def test_the_key_filter_errs_about_once_in_500(spark):
-    known = sketches.KeyFilter.of(spark.range(100_000), ["id"])
-    assert known.screen(spark.range(100_000)).count() == 100_000
-    assert known.screen(spark.range(100_000, 200_000)).count() < 100_000 / 400
+    keys = spark.range(200_000).selectExpr("id", "id % 3 AS part")
+    known = sketches.KeyFilter.of(keys.where("id < 100000"), ["id"], by=["part"])
+    assert known.screen(keys.where("id < 100000"), on="part").count() == 100_000
+    assert known.screen(keys.where("id >= 100000"), on="part").count() < 100_000 / 400
+
+
+def test_the_sample_has_a_row_per_fare_and_not_per_trip(spark):
+    trips = spark.range(10_000).selectExpr("id", "id % 5 AS fare")
+    assert_rows(sketches.repeatable_sample(trips, 10, ["fare"]), [(fare, 200) for fare in range(5)])
 
 
 def test_the_sample_estimates_trips_and_revenue(spark, data_dir):
