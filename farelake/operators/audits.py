@@ -123,27 +123,33 @@ def misfiled_trips(rows: DataFrame) -> DataFrame:
     )
 
 
-def feed_day_coverage(feeds: Mapping[str, DataFrame], thin_share: float = 0.5) -> DataFrame:
-    """Per file, the days of its month that are missing or thin: the mark of a cut-off delivery.
+def feed_day_coverage(feeds: Mapping[str, DataFrame], thin_share: float = 0.25) -> DataFrame:
+    """A row for each day of a file's month that is missing or thin: the mark of a cut-off delivery.
 
-    A thin day has pickups, but under `thin_share` of those of the file's median day.
+    A thin day has pickups, but under `thin_share` of `usual_rows`. That is the 90th percentile of
+    the file's days, or the lower of those of the feed's adjacent files if that is more. So a file
+    that is thin nearly throughout does not set its own standard.
     """
     day = F.when(in_filed_period("pickup_datetime"), F.to_date("pickup_datetime"))
-    pickups = F.when(F.col("day").isNotNull(), F.col("count"))
-    month_length = F.day(F.last_day(F.concat(filed_period_text(), F.lit("-01")).try_cast("date")))
+    in_month, months = F.col("day").isNotNull(), Window.partitionBy("taxi_type").orderBy(*PERIOD)
+    adjacent = F.least(F.lag("busy").over(months), F.lead("busy").over(months))
+    first_day = F.concat(filed_period_text(), F.lit("-01")).try_cast("date")
+    row_count = F.zeroifnull(F.try_element_at("pickups", "day"))
     return (
         stack_feeds(feeds, day.alias("day"))
         .groupBy(*_FILE, "day")
         .count()
-        .withColumn("usual", F.median(pickups).over(Window.partitionBy(*_FILE)))
         .groupBy(*_FILE)
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.max("usual").alias("median_daily_rows"),
-            (month_length - F.count("day")).alias("missing_days"),
-            F.count_if(pickups < thin_share * F.col("usual")).alias("thin_days"),
+            F.percentile(F.when(in_month, F.col("count")), 0.9).alias("busy"),
+            F.collect_list(F.when(in_month, F.struct("day", "count"))).alias("days"),
         )
+        .withColumn("usual_rows", F.greatest("busy", adjacent))
+        .withColumn("pickups", F.map_from_entries("days"))
+        .withColumn("day", F.explode(F.sequence(first_day, F.last_day(first_day))))
+        .where((row_count == 0) | (row_count < F.round(thin_share * F.col("usual_rows"), 6)))
+        .select(*_FILE, "day", row_count.alias("row_count"), "usual_rows")
+        .withColumn("finding", F.when(F.col("row_count") == 0, "missing").otherwise("thin"))
     )
 
 

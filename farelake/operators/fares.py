@@ -16,6 +16,7 @@ from farelake.functions.measures import (
     running_total,
     share_pct,
     spread,
+    sum_where,
     z_score,
 )
 from farelake.functions.money import exact_mean, exact_sum, exact_sum_or_zero, hundredths
@@ -26,6 +27,51 @@ from farelake.schemas import ROUTE
 from farelake.sources.storage import materialize
 
 
+def revenue_change_bridge(trips: DataFrame) -> DataFrame:
+    """Split each feed's change in fare revenue since its previous month with trips into three.
+
+    Volume is the change in trips at the old mean fare. Price is what this month's trips on routes
+    of both months paid above their route's old mean fare. Mix is the rest: the shift between cheap
+    and dear routes, new and vanished ones included.
+    """
+    months = Window.partitionBy("taxi_type").orderBy(*PERIOD)
+    same_route = Window.partitionBy("taxi_type", *ROUTE).orderBy("step")
+    count, cents, before = F.col("trip_count"), F.col("cents"), F.col("before")
+    is_matched = before["step"] == F.col("step") - 1
+    surplus = cents - count * before["cents"] / before["trip_count"]
+    previous_trips, previous_revenue = F.col("previous_trips"), F.col("previous_revenue")
+    volume = (count - previous_trips) * previous_revenue / previous_trips
+    mix = F.col("revenue") - previous_revenue - volume - F.col("price_effect")
+    return (
+        trips.groupBy("taxi_type", *PERIOD, *ROUTE)
+        .agg(F.count("*").alias("trip_count"), F.sum(hundredths("fare_amount")).alias("cents"))
+        .withColumn("step", F.dense_rank().over(months))
+        .withColumn("before", F.lag(F.struct("step", count, cents)).over(same_route))
+        .groupBy("taxi_type", *PERIOD)
+        .agg(
+            F.sum(count).alias("trip_count"),
+            sum_where(is_matched, count).alias("matched_trips"),
+            (F.sum(cents) / 100).alias("revenue"),
+            (sum_where(is_matched, surplus) / 100).alias("price_effect"),
+        )
+        .withColumn("previous_trips", F.lag(count).over(months))
+        .withColumn("previous_revenue", F.lag("revenue").over(months))
+        .where(previous_trips.isNotNull())
+        .select(
+            "taxi_type",
+            *PERIOD,
+            count,
+            previous_trips,
+            "matched_trips",
+            "revenue",
+            previous_revenue,
+            volume.alias("volume_effect"),
+            "price_effect",
+            mix.alias("mix_effect"),
+        )
+    )
+
+
 def revenue_rollup(trips: DataFrame) -> DataFrame:
     """Monthly revenue and per-trip means at three grains: zone, borough and city."""
     place = ("pickup_borough", "pickup_zone")

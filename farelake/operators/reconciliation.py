@@ -6,30 +6,23 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import is_true, named
 from farelake.functions.measures import sum_where
 from farelake.functions.money import hundredths
-from farelake.operators.cleaning import (
-    COPY_KEY,
-    LIMITS,
-    SURVIVOR_ORDER,
-    Limits,
-    broken_rules,
-    copy_rank,
-    derived_columns,
-)
-from farelake.schemas import FEED_PERIOD
+from farelake.operators.cleaning import COPY_KEY, LIMITS, Limits, broken_rules, derived_columns
+from farelake.schemas import FEED_PERIOD, SILVER_TRIPS
 
 
 def reload_preview(stored: DataFrame, reloaded: DataFrame) -> DataFrame:
     """Per partition, what replacing the `stored` trips with the `reloaded` ones would do.
 
-    A trip is changed if some stored copy differs in an amount, the distance, the passengers or the
-    payment. `dropped_copies` are stored rows beyond the first of their trip. Both sides are counted
-    under the trip's identity rather than joined, so copies are folded before the shuffle.
+    A trip is changed if some stored copy differs in any column, derived ones and zone names too.
+    `dropped_copies` are stored rows beyond the first of their trip. Both sides are counted under
+    the trip's identity rather than joined, so copies are folded before the shuffle.
     """
-    is_new, columns = F.col("is_new"), (*COPY_KEY, *SURVIVOR_ORDER)
+    is_new, columns = F.col("is_new"), SILVER_TRIPS.names
     both = stored.select(*columns, F.lit(False).alias("is_new")).union(
         reloaded.select(*columns, F.lit(True))
     )
-    content, cents = F.xxhash64(copy_rank()), hundredths("fare_amount")
+    # A hash skips nulls, so it is also told where they are.
+    content, cents = F.xxhash64(*columns, *map(F.isnull, columns)), hundredths("fare_amount")
     trips = both.groupBy(*COPY_KEY).agg(
         F.count_if(~is_new).alias("copies"),
         F.bool_or(is_new).alias("stays"),

@@ -34,6 +34,11 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_spikes(history(spark, data_dir))
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in fare revenue, split into volume, price and route mix."""
+    return fares.revenue_change_bridge(paid_history(spark, data_dir))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and per-trip means by zone, with borough subtotals and city totals."""
     return fares.revenue_rollup(paid_history(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.quarantine import quarantine_rejected
 from farelake.operators import audits, reconciliation
-from farelake.operators.cleaning import deduplicate, keep_valid
+from farelake.operators.cleaning import clean
 from farelake.periods import in_periods, periods_in
-from farelake.plans.inputs import empty_lake, history, raw_rows
+from farelake.plans.inputs import empty_lake, history, raw_rows, zones
 from farelake.schemas import FEEDS
 from farelake.sources.tables import SourceTables
 
@@ -72,4 +72,4 @@ def silver_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that reloading every month of the raw feeds would add, remove and change."""
     raw = raw_rows(spark, data_dir)
     stored = history(spark, data_dir).where(in_periods(periods_in(raw)))
-    return reconciliation.reload_preview(stored, keep_valid(deduplicate(raw)))
+    return reconciliation.reload_preview(stored, clean(raw, zones(spark, data_dir)))

@@ -7,7 +7,17 @@ trips AS (
                    OR old.total_amount IS DISTINCT FROM new.total_amount
                    OR old.trip_distance IS DISTINCT FROM new.trip_distance
                    OR old.passenger_count IS DISTINCT FROM new.passenger_count
-                   OR old.payment_type IS DISTINCT FROM new.payment_type) AS differs,
+                   OR old.payment_type IS DISTINCT FROM new.payment_type
+                   OR old.trip_duration_mins IS DISTINCT FROM new.trip_duration_mins
+                   OR old.tip_pct IS DISTINCT FROM new.tip_pct
+                   OR old.pickup_hour IS DISTINCT FROM new.pickup_hour
+                   OR old.pickup_day_of_week IS DISTINCT FROM new.pickup_day_of_week
+                   OR old.is_weekend IS DISTINCT FROM new.is_weekend
+                   OR old.is_rush_hour IS DISTINCT FROM new.is_rush_hour
+                   OR old.pickup_borough IS DISTINCT FROM new.pickup_borough
+                   OR old.pickup_zone IS DISTINCT FROM new.pickup_zone
+                   OR old.dropoff_borough IS DISTINCT FROM new.dropoff_borough
+                   OR old.dropoff_zone IS DISTINCT FROM new.dropoff_zone) AS differs,
            coalesce(max(new.fare_amount), 0) - coalesce(sum(old.fare_amount), 0) AS gain
     FROM old
     FULL JOIN {clean_trips} new
