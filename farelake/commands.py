@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs import corrections, gold, landing, silver
+from farelake.jobs import corrections, gold, landing, maintenance, silver
 from farelake.jobs.daily import run_period
 from farelake.jobs.export import export_reports
 from farelake.jobs.quarantine import quarantine_rejected
@@ -24,11 +24,12 @@ from farelake.session import concurrently
 from farelake.sources import bronze, storage, zones
 from farelake.streaming.runner import Runner
 
-_ROWS_SHOWN = 100
+# Far more than any saved report has. A longer result says that it was cut; `--output` stores it.
+_ROWS_SHOWN = 100_000
 
 
 def _show(rows: DataFrame) -> DataFrame:
-    rows.show(_ROWS_SHOWN, truncate=60)
+    rows.show(_ROWS_SHOWN, truncate=False)
     return rows
 
 
@@ -69,7 +70,7 @@ def load(spark: SparkSession, lake: Lake, period: Period) -> None:
 
 
 def backfill(spark: SparkSession, lake: Lake, first: Period, last: Period, reload: bool) -> None:
-    """Clean a range of landed months into the silver table, skipping those that are done."""
+    """Clean a range of landed months into the silver table, skipping those that are unchanged."""
     _show(silver.backfill(spark, first, last, lake.bronze, lake.silver, reload=reload))
     silver.register_silver(spark, lake)
 
@@ -92,6 +93,12 @@ def check(spark: SparkSession, lake: Lake) -> bool:
     return _show(gold.run_data_tests(spark, lake)).where(~F.col("passed")).isEmpty()
 
 
+def violations(spark: SparkSession, lake: Lake, output: str | None) -> None:
+    """List the rows that fail a data test."""
+    _register(spark, lake)
+    _deliver(gold.list_violations(spark, lake), output)
+
+
 def validate(spark: SparkSession, lake: Lake, period: Period) -> bool:
     """Check that the demand mart accounts for all of a month's staged trips."""
     _register(spark, lake)
@@ -110,11 +117,13 @@ def daily(spark: SparkSession, lake: Lake, source: str, period: Period, incremen
     return _show(run_period(spark, lake, period, feeds, incremental=incremental)).first().succeeded
 
 
-def report(spark: SparkSession, lake: Lake, report_name: str, period: Period) -> None:
-    """Print one of the saved reports."""
+def report(
+    spark: SparkSession, lake: Lake, report_name: str, period: Period, output: str | None
+) -> None:
+    """Print or store one of the saved reports."""
     _register(spark, lake)
     saved = REPORTS[report_name]
-    _show(saved.run(spark.table(lake.table(saved.mart)), period))
+    _deliver(saved.run(spark.table(lake.table(saved.mart)), period), output)
 
 
 def sql(spark: SparkSession, lake: Lake, statement: str, output: str | None) -> None:
@@ -164,7 +173,14 @@ def relabel(spark: SparkSession, lake: Lake) -> None:
 
 def compact(spark: SparkSession, lake: Lake, period: Period) -> None:
     """Merge the small files that streams and late trips have left in a silver month."""
-    silver.trips_table(spark, lake.silver).compact([period])
+    _show(maintenance.compact(spark, lake.silver, [period]))
+
+
+def repair(spark: SparkSession, lake: Lake, period: Period, through: Period | None) -> None:
+    """Apply today's rules to stored months, and count the rows that are set aside by reason."""
+    periods, current = period.through(through or period), zones.read_zones(spark, lake.bronze)
+    maintenance.repair(spark, lake.silver, periods, current, lake.removed)
+    _show(maintenance.removed_trips(spark, lake.removed).read(periods).groupBy("reason").count())
 
 
 def query(
@@ -193,6 +209,7 @@ COMMANDS = (
     build,
     refresh,
     check,
+    violations,
     validate,
     freshness,
     report,
@@ -202,6 +219,7 @@ COMMANDS = (
     merge_late,
     relabel,
     compact,
+    repair,
     query,
     stream,
 )

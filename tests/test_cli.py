@@ -42,6 +42,7 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
     publish_zone("Marina")
     assert run("relabel") == 0
     assert run("compact", *february) == 0
+    assert run("repair", *february, "--through", "2026-04") == 0
     assert run("validate", *february) == 1
     assert run("refresh", *february) == 0
     assert run("validate", *february) == 0
@@ -53,6 +54,10 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
     capsys.readouterr()
     assert run("report", "peak_demand_zones", *february) == 0
     assert "Marina" in capsys.readouterr().out
+    assert run("violations") == 0
+    assert "|tip_pct" in capsys.readouterr().out
+    assert run("report", "tip_behaviour", *february, "--output", tmp_path / "tips") == 0
+    assert spark.read.parquet(f"{tmp_path}/tips").count() == 1
     assert run("sql", "SELECT upper(pickup_zone) FROM mart_fare_analysis") == 0
     assert "MARINA" in capsys.readouterr().out
     assert run("export", *february) == 0
