@@ -8,18 +8,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import ColumnOrName, column
 
 # The arrays made from a slice take some twenty times the memory of its texts.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The seed of Spark's `xxhash64`, so that a string has the same hash in Python and in SQL.
 _HASH_SEED = 42
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session has chosen a batch size.
+
+    Results are the same either way, but the default keeps some hundred megabytes of text per core
+    outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES)
+
+
 def text_of(value: ColumnOrName) -> Column:
     """A column as text: null becomes empty, and a byte that is not UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column(value).cast("string")), F.lit(""))
@@ -28,9 +39,12 @@ def text_of(value: ColumnOrName) -> Column:
 def slices(values: pa.Array) -> Iterator[slice]:
     """Runs of texts or lists with some two million bytes or items in all. No value is cut."""
     size_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    ends = np.cumsum(size_of(values).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(values)]))
+    starts = offsets_of(size_of(values).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(values)]):
+        yield slice(start, stop)
+    # Python workers outlive their tasks, and Arrow would hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAY_BE_SPACE = (np.arange(256) <= 0x20) | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 _NO_TOKEN = np.iinfo(TOKEN).max
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 340_000
 _SHORT_BYTES = 48
 
 

@@ -23,6 +23,7 @@ from farelake.llm import (
     simhash,
     token_pieces,
 )
+from farelake.llm.batches import use_small_batches
 from farelake.llm.bpe_vocabulary import Vocabulary
 from farelake.sources.storage import materialize
 
@@ -33,7 +34,8 @@ QUALITY_METADATA = ("floor(log2(1 + coalesce(octet_length(text), 0)))",)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of one of the folder's tables."""
+    """All rows of one of the folder's tables, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

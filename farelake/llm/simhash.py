@@ -67,8 +67,9 @@ def group_near_duplicates(
         .where(F.col("id").isNotNull())
     )
     links = gray_index.spanning_links(codes, distinct["count"], max_distance, page_size)
+    roots = connected_components(materialize(links))
     grouped = (
-        codes.join(connected_components(links), F.col("id") == F.col("node"), "left")
+        codes.join(roots, F.col("id") == F.col("node"), "left")
         .where("copies > 1 OR root IS NOT NULL")
         .select("code", "copies", F.coalesce("root", "id").alias("root"))
     )
