@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 FEATURES = {
@@ -136,7 +136,7 @@ class _Page:
         self._current = _Element("html")
         self._current.box = self._current
         self.elements, self.blocks = [self._current], []
-        self._open_tags, self._runs, self._after_break = Counter(), [], False
+        self._open_by_tag, self._runs, self._after_break = defaultdict(list), [], False
         position = 0
         while markup := _MARKUP.search(source, position):
             self._text(source[position : markup.start()])
@@ -169,7 +169,7 @@ class _Page:
 
     def _close(self, element: _Element) -> None:
         while self._current is not element.parent:
-            self._open_tags[self._current.tag] -= 1
+            self._open_by_tag[self._current.tag].pop()
             self._current = self._current.parent
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -184,16 +184,16 @@ class _Page:
         if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
             self._current = _open(tag, attributes, self._current)
             self.elements.append(self._current)
-            self._open_tags[tag] += 1
+            self._open_by_tag[tag].append(self._current)
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._finish_block()
-        if self._open_tags[tag]:
-            element = self._current
-            while element.tag != tag:
-                element = element.parent
-            self._close(element)
+        for element in self._open_by_tag[tag][-1:]:
+            # A stray end of mere formatting, such as </b>, must not close the blocks opened since.
+            is_formatting = tag not in _BLOCKS and not (element.is_link or element.is_hidden)
+            if not is_formatting or element.box is self._current.box:
+                self._close(element)
 
 
 def _spread_marks(page: _Page) -> None:

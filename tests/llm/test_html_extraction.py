@@ -41,6 +41,7 @@ LAYOUTS = {
         <div><h3>Replies</h3>{f"<div><div><a href=/u>kim</a></div><p>{REMARK}</p></div>" * 3}</div>
         <div>{MENU}</div><div>Copyright the Gazette. All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Late ferry</h1>{BODY}<tr><td>Copyright the Gazette""",
+    "misnested": f"<b><aside></b>{COOKIES}</aside><article><h1>Late ferry</h1></b>{BODY}",
     "plain": f"<title>Gazette</title><h1>Late ferry</h1>{BODY}",
 }
 
