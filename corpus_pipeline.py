@@ -14,7 +14,7 @@ from farelake.sources.storage import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, trained on the folder's labels, scores at 0.7 or more.
 
-    A null text is judged as an empty one. Without any label, every document stays.
+    Null and wordless texts go. Without any label, every document stays.
     """
     return quality_classifier.keep_good(docs, queries.quality_model(spark, sf_dir))
 

@@ -43,7 +43,7 @@ class Training:
     epochs: int = 2
     learning_rate: float = 0.2
     factor_learning_rate: float = 0.08
-    penalty: float = 1e-4
+    penalty: float = 2e-3
     seed: int = 0
 
 

@@ -136,7 +136,8 @@ def _probability(spark: SparkSession, model: QualityModel) -> Column:
     shared = spark.sparkContext.broadcast(vars(model.machine))
 
     def probability(texts: pa.Array, *metadata: pa.Array) -> pa.Array:
-        return pa.array(Machine(**shared.value).forward(_describe(texts, *metadata))[0])
+        found, _ = Machine(**shared.value).forward(_describe(texts, *metadata))
+        return pc.if_else(pc.match_substring_regex(texts, r"[^ \t-\r]"), found, 0.0)
 
     return map_texts(probability, "double", "text", *_metadata_slots(model.metadata))
 
@@ -145,8 +146,8 @@ def classify(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD)
     """Add `score`, the probability of label 1, and `predicted`: 1 from the threshold up, else 0.
 
     Every row is scored from its whole text, without a shuffle; the model's size is fixed, 10 MB at
-    rank 8. A null text is scored as an empty one, and a null metadata value is a category of its
-    own. Repeated rows get equal scores. A model fitted on no example scores 0.5 throughout.
+    rank 8. A null or wordless text scores 0, and a null metadata value is a category of its own.
+    Repeated rows get equal scores. A model fitted on no example scores any other text 0.5.
     """
     scored = docs.withColumn("score", _probability(docs.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

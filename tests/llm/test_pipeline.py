@@ -36,7 +36,7 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
         docs = materialize(stage(spark, docs, folder))
         kept.append([row.doc_id for row in docs.select("doc_id").collect()])
 
-    assert set(kept[0]) - {201, 202} == {*range(80), 200, 300, 400}
+    assert set(kept[0]) == {*range(80), 200, 300, 400}
     assert sorted(kept[1]) == sorted([*range(80), 1, 300, 400])
     assert sorted(kept[2]) == [*range(80), 400]
     assert set(kept[3]) == set(kept[2])

@@ -51,7 +51,7 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     found = quality_classifier.classify(docs, model).collect()
     assert bag(row[:2] for row in found) == bag(odd_rows())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    assert len({row.score for row in found if not row.text}) == 1
+    assert {row.score for row in found if not (row.text or "").strip()} == {0}
     assert len({row.score for row in found if row.doc_id == 1011}) == 1
 
 
