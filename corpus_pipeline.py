@@ -25,7 +25,7 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null texts, texts without letters and texts in unknown scripts go. A null `lang` does no harm,
     and if no document names a language, all stay.
     """
-    return language_id.keep_identified(docs, language_id.fit(docs.where(~queries.held_out())))
+    return language_id.keep_identified(docs, queries.learned_languages(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import is_finite
 from farelake.llm import pivots
 from farelake.llm.components import Forest, connected_components
-from farelake.llm.grouping import attach
+from farelake.llm.grouping import attach, identity
 from farelake.sources.storage import materialize, materialize_measured
 
 MIN_COSINE = 0.9
@@ -48,11 +48,6 @@ class Sizing:
     sample_per_pivot: int = 16
 
 
-def _identity(vector: Column) -> Column:
-    """128 bits that stand for a vector."""
-    return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-
-
 def _route(distinct: DataFrame, min_cosine: float, sizing: Sizing) -> DataFrame:
     count = distinct.count()
     cells = math.ceil(count / (_CELL_FILL * sizing.block_size))
@@ -174,12 +169,12 @@ def group_near_duplicates(
         rows.where(usable)
         .groupBy("vector")
         .agg(F.min(own_id).alias("id"), F.count("*").alias("copies"))
-        .withColumn("key", _identity(vector))
+        .withColumn("key", identity(vector))
     )
     linked = materialize(_linked_vectors(distinct, min_cosine, sizing))
 
     # Unusable rows get keys that match nothing and do not all fall into one partition.
-    key = F.when(usable, _identity(vector)).otherwise(_identity(F.to_json(F.struct(own_id))))
+    key = F.when(usable, identity(vector)).otherwise(identity(F.to_json(F.struct(own_id))))
     keyed, size = materialize_measured(rows.select(own_id, key.alias("key")))
     component = F.coalesce("root", own_id)
     return attach(keyed, linked, "key", size["count"]).select(

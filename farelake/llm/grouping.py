@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,11 @@ _LANES = 16_384
 _LANE_COUNTS = T.StructType().add("group", "long").add("lanes", "long")
 
 
+def identity(value: Column) -> Column:
+    """128 bits, `high` and `low`, that stand for a large value as a key."""
+    return F.struct(F.xxhash64(value).alias("high"), F.xxhash64(F.lit(1), value).alias("low"))
+
+
 def attach(rows: DataFrame, lookup: DataFrame, key: str, row_count: int) -> DataFrame:
     """Left-join to `row_count` rows a table with one row per key, whose `copies` counts its rows.
 

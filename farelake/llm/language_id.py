@@ -1,189 +1,137 @@
 """Language identification by words first, backing off to ever shorter character n-grams.
 
-A word that any language knows is scored by its log frequency in each language. An unseen word is
-scored by the mean over its known 4-grams, or failing that its 3-grams, and so on down to single
-letters (Jauhiainen, Lindén and Jauhiainen, 2016). A text gets the language with the best mean.
+A text gets the language in which its words have the best mean score. The commonest words are
+broadcast and scored where the text is read. All others are scored once each, by joins with the
+whole model. So memory is bounded, and yet no word that was ever seen is forgotten.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import Words, expand, hashes, map_texts, offsets_of, slices, text_of
-from farelake.sources.storage import materialize
+from farelake.functions.columns import constant
+from farelake.llm.batches import Words, expand, hashes, map_texts, offsets_of
+from farelake.llm.grouping import attach, identity
+from farelake.llm.language_model import GAIN_SCALE, LanguageModel, split_words
+from farelake.sources.storage import materialize, materialize_measured
 
 UNDETERMINED = "und"
 
-_WHOLE_WORD = 0
-_BACKOFF = (_WHOLE_WORD, 4, 3, 2, 1)
-_HASH_FACTOR = 6364136223846793005
-
-
-def _features(words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each whole word, or each n-gram of the words: the number of its word, and its hash.
+# A broadcast of at most 24 MB, whatever the number of languages.
+BROADCAST_GAINS = 2_000_000
+
+_TALLY = "words long, known long, gains array<long>, rare array<struct<word:string,times:long>>"
+
+
+def _list_rare(tokens: Words, words: Words, is_rare: np.ndarray) -> pa.Array:
+    """Per text, each `word` of the vocabulary that `is_rare`, and how many `times` it occurs."""
+    chosen = is_rare[words.codes]
+    per_token = words.count(chosen)
+    firsts, holders = offsets_of(per_token), np.flatnonzero(per_token[tokens.codes])
+    holder, places = expand(firsts[tokens.codes[holders]], firsts[tokens.codes[holders] + 1])
+    found = words.codes[chosen][places], tokens.owners[holders[holder]]
+    owners, codes, times = Words(words.vocabulary, *found, tokens.text_count).tally()
+    listed = pa.record_batch({"word": words.vocabulary.take(codes), "times": times})
+    offsets = owners.searchsorted(np.arange(tokens.text_count + 1))
+    return pa.ListArray.from_arrays(offsets, listed.to_struct_array())
+
+
+def _tally(texts: pa.Array, common: np.ndarray, common_gains: np.ndarray) -> pa.Array:
+    """Per text: its `words`, the number `known` and `gains` of the common ones, and the `rare`."""
+    tokens, words = split_words(texts)
+    keys = hashes(words.vocabulary.to_numpy(False))
+    places = common.searchsorted(keys)
+    is_common = places < len(common)
+    is_common[is_common] = common[places[is_common]] == keys[is_common]
+    gains = np.zeros((len(keys), common_gains.shape[1]))
+    gains[is_common] = common_gains[places[is_common]]
+
+    def total(per_word: np.ndarray) -> np.ndarray:
+        return tokens.total(words.total(per_word)).astype(np.int64)
+
+    sums = np.column_stack(list(map(total, gains.T)))
+    has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
+    columns = {
+        "words": has_letter * total(np.ones(len(keys))),
+        "known": total(is_common),
+        "gains": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * sums.shape[1], sums.ravel()),
+        "rare": _list_rare(tokens, words, ~is_common),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _key(text: str) -> Column:
+    return identity(F.col(text).cast("string")).alias("key")
+
+
+def _rare_gains(tallies: DataFrame, use_count: int, model: LanguageModel) -> DataFrame:
+    """What each rare word adds to the `known` words and the `gains` of the text with a `key`."""
+    uses = tallies.select("key", F.inline("rare"))
+    scores = model.score_words(uses.groupBy("word").agg(F.count("*").alias("copies")))
+    hashed = uses.select("key", "times", F.xxhash64("word").alias("word_id"))
+    weighted = F.transform("gains", lambda gain: gain * F.col("times"))
+    return (
+        attach(hashed, scores.drop("word"), "word_id", use_count)
+        .where(F.col("gains").isNotNull())
+        .select("key", F.col("times").alias("known"), weighted.alias("gains"))
+    )
 
-    N-grams of two characters or more include a space at either end of the word.
-    """
-    if order == _WHOLE_WORD:
-        return np.arange(len(words)), hashes(words)
-    padding = " " if order > 1 else ""
-    joined = padding + (2 * padding).join(words) + padding
-    characters = np.frombuffer(joined.encode("utf-32-le"), "<i4")
-    starts = offsets_of(np.fromiter(map(len, words), np.int64) + 2 * len(padding))
-    owners, places = expand(starts[:-1], np.maximum(starts[1:] - order + 1, starts[:-1]))
-    keys = np.full(len(places), order)
-    for step in range(order):
-        keys = keys * _HASH_FACTOR + characters[places + step]
-    return owners, keys
-
-
-def _summed(columns: dict, counts: np.ndarray) -> pa.Table:
-    """The distinct rows of the columns, each followed by the sum of its counts."""
-    groups = pa.table(columns | {"count": counts}).group_by(list(columns), use_threads=False)
-    return groups.aggregate([("count", "sum")]).rename_columns([*columns, "count"])
-
-
-def _split(texts: pa.Array) -> tuple[Words, Words]:
-    """The texts' tokens between spaces, and the lower-case runs of letters in each distinct one."""
-    tokens = Words.split(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM]+")
-    return tokens, Words.from_lists(runs)
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """What each language knows, as entries sorted by the hash of a word or n-gram.
-
-    Entry i says that `features[i]` is `exp(gains[i])` times as frequent in `languages[owners[i]]`
-    as a feature is taken to be in a language that has not shown it.
-    """
 
-    languages: list[str]
-    features: np.ndarray
-    owners: np.ndarray
-    gains: np.ndarray
-
-    def score_words(self, words: np.ndarray) -> np.ndarray:
-        """A row of gains by language for each word; all zero if not even a letter is known."""
-        scores = np.zeros((len(words), len(self.languages)))
-        unseen = np.arange(len(words))
-        for order in _BACKOFF:
-            word_of, features = _features(words[unseen], order)
-            ascending = features.argsort()
-            word_of, features = word_of[ascending], features[ascending]
-            starts, stops = (self.features.searchsorted(features, end) for end in ("left", "right"))
-            known = np.bincount(word_of[starts < stops], minlength=len(unseen))
-            feature_of, entries = expand(starts, stops)
-            hit = word_of[feature_of]
-            cells = unseen[hit] * len(self.languages) + self.owners[entries]
-            np.add.at(scores.ravel(), cells, self.gains[entries] / known[hit])
-            unseen = unseen[known == 0]
-        return scores
-
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """The language of each text, and the confidence in it."""
-        names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if self.languages:
-            tokens, words = _split(texts)
-            scores = self.score_words(words.vocabulary.to_numpy(False))
-            sums = np.column_stack([tokens.total(words.total(gains)) for gains in scores.T])
-            known = tokens.total(words.total(scores.any(axis=1)))
-            means = sums / np.maximum(known, 1)[:, None]
-            posterior = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
-            coverage = known / np.maximum(tokens.total(words.count()), 1)
-            has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
-            best = np.array(self.languages, object)[means.argmax(axis=1)]
-            names, confidence = np.where(has_letter, best, names), has_letter * posterior * coverage
-        columns = {"lang_pred": pa.array(names, pa.string()), "score": confidence}
-        return pa.record_batch(columns).to_struct_array()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            languages = batch["lang"][rows].dictionary_encode()
-            tokens, words = _split(batch["text"][rows])
-            language, token, counts = tokens.tally(languages.indices.to_numpy())
-            firsts = offsets_of(words.count())
-            entry, places = expand(firsts[token], firsts[token + 1])
-            found = _summed({"lang": language[entry], "word": words.codes[places]}, counts[entry])
-            spelled = languages.dictionary.take(found["lang"]), words.vocabulary.take(found["word"])
-            yield from pa.table([*spelled, found["count"]], found.column_names).to_batches()
-
-
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, counts = batch["word"].to_numpy(False), batch["count"].to_numpy()
-        for order in _BACKOFF:
-            owners, features = _features(words, order)
-            keys = {"lang": batch["lang"].take(owners), "order": np.full(len(owners), order)}
-            yield from _summed(keys | {"feature": features}, counts[owners]).to_batches()
-
-
-def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
-
-
-def fit(
-    docs: DataFrame, max_entries: int = 1_000_000, text: str = "text", label: str = "lang"
-) -> LanguageModel:
-    """Count the words and n-grams of every whole text that has a label, repeated rows included.
-
-    Tasks sum their words before the shuffle, and n-grams are counted from the distinct words. The
-    model has 16 bytes per entry and at most `max_entries`. If there are more, the frequency under
-    which a feature counts as unseen is doubled until they fit; such a word backs off like any other
-    unseen one. Without a labelled word, the model has no language.
-    """
-    labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text).alias("text"))
-    words = labelled.dropna().mapInArrow(_count_words, "lang string, word string, count long")
-    features = _sum_counts(words, "lang", "word").mapInArrow(
-        _count_features, "lang string, order long, feature long, count long"
+def _verdicts(
+    docs: DataFrame, model: LanguageModel, text: str, broadcast_gains: int
+) -> tuple[DataFrame, int]:
+    """`key`, `copies`, `lang_pred` and `score` of each distinct text, and the number of rows."""
+    shared = docs.sparkSession.sparkContext.broadcast(model.common_words(broadcast_gains))
+    tally = map_texts(lambda texts: _tally(texts, *shared.value), _TALLY, text)
+    tallies, size = materialize_measured(
+        docs.select(_key(text), tally.alias("tally"))
+        .groupBy("key")
+        .agg(F.count("*").alias("copies"), F.any_value("tally").alias("tally"))
+        .select("key", "copies", "tally.*"),
+        copies=F.zeroifnull(F.sum("copies")),
+        uses=F.zeroifnull(F.sum(F.size("rare"))),
     )
-    counts = materialize(_sum_counts(features, "lang", "order", "feature"))
-    totals = materialize(_sum_counts(counts, "lang", "order").withColumnRenamed("count", "total"))
-    entries = counts.join(totals, ["lang", "order"]).select(
-        "lang", "feature", F.log2(F.col("total") / F.col("count")).alias("rarity")
+    counts = (F.sum(name).alias(name) for name in ("copies", "words", "known"))
+    totals = (
+        tallies.drop("rare")
+        .unionByName(_rare_gains(tallies, size["uses"], model), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(*counts, model.gains_by(F.sum))
     )
 
-    bands = sorted(entries.groupBy(F.floor("rarity")).count().collect())
-    fitting = np.cumsum([size for _, size in bands]).searchsorted(max_entries, "right")
-    limit = bands[fitting - 1][0] + 1 if fitting else 0
-    gain = ((limit + 1 - F.col("rarity")) * float(np.log(2))).cast("float")
-    kept = entries.where(F.col("rarity") < limit).select("lang", "feature", gain.alias("gain"))
-    table = kept.toArrow().sort_by([("feature", "ascending"), ("lang", "ascending")])
-    languages = table["lang"].unique().sort()
-    return LanguageModel(
-        languages.to_pylist(),
-        table["feature"].to_numpy(),
-        pc.index_in(table["lang"], languages).to_numpy(),
-        table["gain"].to_numpy(),
-    )
+    best, scale = F.array_max("gains"), GAIN_SCALE * F.greatest("known", F.lit(1))
+    odds = F.aggregate("gains", F.lit(0.0), lambda done, gain: done + F.exp((gain - best) / scale))
+    winner = constant(model.languages, "array<string>")[F.array_position("gains", best) - 1]
+    has_words, coverage = F.col("words") > 0, F.col("known") / F.col("words")
+    language = F.when(has_words, winner).otherwise(UNDETERMINED).alias("lang_pred")
+    score = F.when(has_words, coverage / odds).otherwise(0.0).alias("score")
+    return totals.select("key", "copies", language, score), size["copies"]
 
 
-def _prediction(spark: SparkSession, model: LanguageModel, text: str) -> Column:
-    shared = spark.sparkContext.broadcast(vars(model))
-
-    def predict(texts: pa.Array) -> pa.Array:
-        return LanguageModel(**shared.value).predict(texts)
-
-    return map_texts(predict, "lang_pred string, score double", text)
-
-
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add `lang_pred` and a `score` from 0 to 1, from the whole text alone and without a shuffle.
+def identify(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    broadcast_gains: int = BROADCAST_GAINS,
+) -> DataFrame:
+    """Add `lang_pred` and a `score` from 0 to 1, from the whole text alone.
 
     The score is the winner's probability for an average word of the text, times the share of words
     of which anything is known. It is low for mixed texts and for foreign scripts. A text that is
     null or has no letter gets `und` and 0, as does every text if the model has no language. Of tied
     languages the first in the alphabet wins. Every row is answered, repeated or not.
+
+    `broadcast_gains` changes the cost and never the result. The input is read three times, and only
+    the columns that are selected from the result are shuffled.
     """
-    found = _prediction(docs.sparkSession, model, text)
-    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    verdicts, row_count = _verdicts(docs, model, text, broadcast_gains)
+    rows = docs.drop("lang_pred", "score").select(_key(text), F.struct("*").alias("row"))
+    judged = attach(rows, materialize(verdicts), "key", row_count)
+    return judged.select("row.*", "lang_pred", "score")
 
 
 def keep_identified(
@@ -191,9 +139,14 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, to which `identify` gives a language with at least `min_score`.
 
-    A model without any language has no grounds to reject a row, and keeps them all.
+    Only the keys of rejected and of repeated texts are joined back, so the texts are not shuffled
+    while those are few. A model without any language has no grounds to reject, and keeps all rows.
     """
     if not model.languages:
         return docs
-    found = _prediction(docs.sparkSession, model, text)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    verdicts, row_count = _verdicts(docs, model, text, BROADCAST_GAINS)
+    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    marks = verdicts.select("key", "copies", rejected.alias("rejected"))
+    rows = docs.select(_key(text), F.struct("*").alias("row"))
+    marked = attach(rows, materialize(marks.where("rejected OR copies > 1")), "key", row_count)
+    return marked.where("rejected IS NOT TRUE").select("row.*")

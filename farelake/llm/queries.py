@@ -16,6 +16,7 @@ from farelake.llm import (
     embedding_dedup,
     html_extraction,
     language_id,
+    language_model,
     packing,
     quality_classifier,
     quality_rules,
@@ -54,6 +55,11 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Qual
     return quality_classifier.fit(docs, labels.where(~held_out()), metadata=QUALITY_METADATA)
 
 
+def learned_languages(docs: DataFrame) -> language_model.LanguageModel:
+    """The model of the languages that the documents name, without those that are held out."""
+    return language_model.fit(docs.where(~held_out()))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of the documents in sequences of 2,048 tokens, with its checksum."""
     vocabulary = Vocabulary.from_tokenizer_file(_located("byte_bpe_50k.json", tokenizer_dir))
@@ -76,7 +82,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    identified = language_id.identify(docs, language_id.fit(docs.where(~held_out())))
+    identified = language_id.identify(docs, learned_languages(docs))
     return identified.select("doc_id", held_out(), "lang_pred", "score")
 
 

@@ -3,12 +3,14 @@
 import math
 from random import Random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm import language_id, queries
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from farelake.llm import language_id, language_model, queries
+from tests.llm.corpus import bag, documents, odd_rows, prose, table
+
+CLASHING = ("score", "key", "row", "copies", "tally")
 
 
 @pytest.fixture(scope="module")
@@ -16,28 +18,49 @@ def model(spark):
     random = Random(0)
     rows = [(n, prose(random, 300, lang), lang) for n, lang in enumerate(["ka", "lo"] * 10)]
     rows += [*odd_rows(), (50, None, "ka"), (51, "123", "numbers")]
-    return language_id.fit(documents(spark, rows), max_entries=3000)
+    return language_model.fit(documents(spark, rows))
 
 
 def test_each_word_is_scored_at_the_first_level_that_knows_it(spark):
     rows = [(1, "ab ab, AB cd", "one"), (2, "ab cdx cdx cdx", "two")]
-    model = language_id.fit(documents(spark, rows))
-    words = np.array(["ab", "cd", "cdxq", "qxq", "qq"], object)
-    shared, word, long_gram, letter, unknown = model.score_words(words)
-    assert shared[0] - shared[1] == pytest.approx(math.log(3))
+    model = language_model.fit(documents(spark, rows))
+    words = ["ab", "cd", "cdxq", "qxq", "qq"]
+    scored = model.score_words(table(spark, zip(words), pa.schema({"word": pa.string()})))
+    gains = dict(scored.select("word", "gains").collect())
+    shared, word, long_gram, letter, unknown = (gains[each] for each in words)
+    assert shared[0] - shared[1] == pytest.approx(math.log(3) * language_model.GAIN_SCALE, abs=1)
     assert word[0] > word[1] == 0
     assert long_gram[1] > long_gram[0] == 0
     assert letter[1] > letter[0] == 0
-    assert not unknown.any()
+    assert unknown is None
 
 
-def test_the_model_keeps_to_its_size(model):
+def test_the_broadcast_keeps_to_its_size(model):
     assert model.languages == ["ka", "lo"]
-    assert 0 < len(model.features) <= 3000
+    assert 0 < model.common_words(300)[1].size <= 300 < model.common_words(10**6)[1].size
+
+
+def test_the_size_of_the_broadcast_changes_no_result(spark, model):
+    random = Random(3)
+    rows = [(n, f"{prose(random, n, 'ka')} {prose(random, 20, 'lo')} язык") for n in range(40)]
+    docs = documents(spark, [*rows, *[rows[5]] * 25, *odd_rows()])
+    whole, *smaller = (
+        bag(language_id.identify(docs, model, broadcast_gains=size).drop("text").collect())
+        for size in (10**6, 300, 0)
+    )
+    assert smaller == [whole, whole]
+
+
+def test_a_word_seen_once_outweighs_its_spelling_and_ties_go_to_the_first(spark):
+    rows = [(1, "katos " * 99 + "both", "ka"), (2, "ord " * 98 + "kato both", "lo")]
+    model = language_model.fit(documents(spark, rows))
+    docs = documents(spark, enumerate(["kato", "katoss", "both"]))
+    found = language_id.identify(docs, model, broadcast_gains=4).select("doc_id", "lang_pred")
+    assert bag(found.collect()) == [(0, "lo"), (1, "ka"), (2, "ka")]
 
 
 def test_odd_rows_get_an_answer(spark, model):
-    docs = documents(spark, odd_rows()).withColumn("score", F.lit("x"))
+    docs = documents(spark, odd_rows()).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
     found = language_id.identify(docs, model).collect()
     assert bag(row[:2] for row in found) == bag(odd_rows())
     assert all(0 <= row.score <= 1 for row in found)
@@ -53,7 +76,7 @@ def test_the_whole_text_decides_and_foreign_scripts_are_rejected(spark, model):
 
 
 def test_a_model_of_no_documents_determines_nothing(spark):
-    model = language_id.fit(documents(spark, []))
+    model = language_model.fit(documents(spark, []))
     assert language_id.identify(documents(spark, [(1, "kato")]), model).first()[-2:] == ("und", 0)
     assert language_id.identify(documents(spark, []), model).collect() == []
     assert language_id.keep_identified(documents(spark, [(1, "kato")]), model).count() == 1
