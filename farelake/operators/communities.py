@@ -15,7 +15,7 @@ from farelake.functions.measures import group_total, sum_where
 from farelake.operators.demand import count_trips
 from farelake.operators.zones import look_up
 from farelake.schemas import ROUTE
-from farelake.sources.storage import materialize, materialize_measured
+from farelake.sources.storage import Steps, materialize, materialize_measured
 
 
 class _Graph(NamedTuple):
@@ -31,6 +31,7 @@ class _Division(NamedTuple):
     nodes: DataFrame
     modularity: float
     movers: int
+    scratch: Steps
 
 
 def _assess(graph: _Graph, members: DataFrame, min_gain: float) -> _Division:
@@ -50,7 +51,8 @@ def _assess(graph: _Graph, members: DataFrame, min_gain: float) -> _Division:
     home_pull = inside - F.coalesce(F.sum("loop"), F.lit(0)) - chance * others_at_home
     pull = (F.col("weight") - chance * F.col("size")).alias("pull")
     best = F.max(F.when(~at_home, F.struct(pull, "target")))
-    nodes, measured = materialize_measured(
+    scratch = Steps()
+    nodes, measured = scratch.advance(
         ties.join(members, "node")
         .groupBy("node", "degree", "community", "volume")
         .agg(
@@ -63,11 +65,14 @@ def _assess(graph: _Graph, members: DataFrame, min_gain: float) -> _Division:
         movers=F.count_if(F.col("gain") > min_gain),
     )
     excess = (measured["inside"] or 0) - (measured["expected"] or 0) / graph.weight
-    return _Division(nodes, excess / graph.weight, measured["movers"])
+    return _Division(nodes, excess / graph.weight, measured["movers"], scratch)
 
 
 def _settle(graph: _Graph, division: _Division, min_gain: float) -> _Division:
-    """Move nodes between communities until no single move gains over `min_gain`."""
+    """Move nodes between communities until no single move gains over `min_gain`.
+
+    Only the division that is returned keeps its scratch space.
+    """
     tried = division.movers
     while division.movers:
         best = division.nodes.orderBy(F.desc("gain"), "node").limit(tried)
@@ -77,9 +82,10 @@ def _settle(graph: _Graph, division: _Division, min_gain: float) -> _Division:
         )
         attempt = _assess(graph, moved, min_gain)
         if tried == 1 or attempt.modularity > division.modularity + min_gain:
-            division, tried = attempt, attempt.movers
+            discarded, division, tried = division, attempt, attempt.movers
         else:
-            tried //= 2
+            discarded, tried = attempt, tried // 2
+        discarded.scratch.release(graph.edges.sparkSession)
     return division
 
 

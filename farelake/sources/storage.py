@@ -185,12 +185,17 @@ class Steps:
         folder, observation = scratch_folder(rows.sparkSession), Observation()
         observed = rows.observe(observation, *named({"count": F.count("*")} | measures))
         stored = save(observed, f"{folder}/rows")
+        self.release(rows.sparkSession)
+        self._latest = folder
+        return stored.coalesce(observation.get["count"] // _ROWS_PER_TASK + 1), observation.get
+
+    def release(self, spark: SparkSession) -> None:
+        """Give up the scratch folder of the latest state, which can then no longer be read."""
         if self._latest:
-            file_system, location = _locate(rows.sparkSession, self._latest)
+            file_system, location = _locate(spark, self._latest)
             file_system.cancelDeleteOnExit(location)
             file_system.delete(location, True)
-        self._latest = folder
-        return stored.coalesce(observation.get["count"] // _ROWS_PER_TASK + 1), observation.get
+        self._latest = None
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
