@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs import corrections, gold, landing, maintenance, silver
+from farelake.jobs import corrections, gold, landing, maintenance, silver, summaries
 from farelake.jobs.daily import run_period
 from farelake.jobs.export import export_reports
-from farelake.jobs.quarantine import quarantine_rejected
+from farelake.jobs.quarantine import quarantine_rejected, screen_resent
 from farelake.lake import Lake
 from farelake.operators.freshness import source_freshness
 from farelake.operators.reports import REPORTS
@@ -156,6 +156,14 @@ def quarantine(spark: SparkSession, lake: Lake, period: Period) -> None:
     _show(rejected.groupBy("taxi_type", "broken_rules").count().orderBy(F.desc("count")))
 
 
+def screen(spark: SparkSession, lake: Lake, period: Period) -> None:
+    """Set aside a landed month's rows that another month of silver probably holds already."""
+    summaries.refresh_trip_filter(silver.trips_table(spark, lake.silver), lake.gold)
+    slots = bronze.landed_slots(spark, lake.bronze, period)
+    rows = silver.read_normalized(spark, lake.bronze, slots)
+    _show(screen_resent(rows, summaries.trip_filter(spark, lake.gold, without=period), lake.resent))
+
+
 def merge_late(spark: SparkSession, lake: Lake, period: Period) -> None:
     """Move the earlier months' trips that a landed month brought into their own months."""
     slots = bronze.landed_slots(spark, lake.bronze, period)
@@ -216,6 +224,7 @@ COMMANDS = (
     sql,
     export,
     quarantine,
+    screen,
     merge_late,
     relabel,
     compact,

@@ -1,12 +1,15 @@
 """Keeping mergeable summaries, so that questions about all of history need not read it again."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from farelake.operators.sketches import KeyFilter, route_sketches
-from farelake.periods import PERIOD
+from farelake.periods import PERIOD, Period
 from farelake.schemas import BIGINT, STRING, TRIP, schema_of
+from farelake.sources import storage
 from farelake.sources.partitioned import PartitionedTable
 
 _TRIP_KEY = ("taxi_type", *TRIP)
@@ -27,13 +30,36 @@ def _filter_words(spark: SparkSession, gold: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{gold}/trip_filter", _FILTER_WORDS, PERIOD)
 
 
-def update_trip_filter(trips: DataFrame, gold: str) -> None:
-    """Store a filter per pickup day for the whole periods in `trips`, such as those just loaded."""
+def _words_of(trips: DataFrame) -> DataFrame:
     dated = trips.withColumn("day", F.to_date("pickup_datetime"))
     words = KeyFilter.of(dated, _TRIP_KEY, by=[*PERIOD, "day"]).words
-    _filter_words(trips.sparkSession, gold).store(words.sortWithinPartitions(*PERIOD, "day"))
+    return words.sortWithinPartitions(*PERIOD, "day")
+
+
+def update_trip_filter(trips: DataFrame, gold: str) -> None:
+    """Store a filter per pickup day for the whole periods in `trips`, such as those just loaded."""
+    _filter_words(trips.sparkSession, gold).store(_words_of(trips))
+
+
+def refresh_trip_filter(trips: PartitionedTable, gold: str) -> set[Period]:
+    """Bring the stored filter up to date with a silver table; return the periods that needed it.
+
+    Only periods whose files were added, rewritten or removed are read. The state of the files is
+    noted last, so a refresh that fails is done again by the next.
+    """
+    spark, words = trips.spark, _filter_words(trips.spark, gold)
+    note = f"{words.path}.editions.json"
+    noted = set(map(tuple, json.loads(storage.read_text(spark, note) or "[]")))
+    stored = {partition[: len(PERIOD)] for partition in trips.partitions()}
+    current = {(*period, storage.edition(spark, [trips.folder(period)])) for period in stored}
+    changed = {Period(year, month) for year, month, _ in noted ^ current}
+    if changed:
+        words.replace(changed, _words_of(trips.read(changed)))
+        storage.write_text(spark, note, json.dumps(sorted(current)))
+    return changed
 
 
-def trip_filter(spark: SparkSession, gold: str) -> KeyFilter:
-    """The stored filter of silver trips, to be asked by pickup `day`."""
-    return KeyFilter(_TRIP_KEY, _filter_words(spark, gold).read())
+def trip_filter(spark: SparkSession, gold: str, without: Period | None = None) -> KeyFilter:
+    """The stored filter of silver trips, or of all but one period, to be asked by pickup `day`."""
+    words = _filter_words(spark, gold).read()
+    return KeyFilter(_TRIP_KEY, words.where(~without.matches()) if without else words)

@@ -38,7 +38,10 @@ def test_a_lake_is_filled_corrected_checked_and_reported_on(spark, lake, tmp_pat
     assert run("land", "--source", tmp_path, *february, "--through", "2026-04") == 0
     assert run("backfill", "--first", "2026-01", "--last", "2026-03") == 0
     assert run("load", *march) == 0
+    assert run("screen", *march) == 0
     assert run("merge-late", *march) == 0
+    assert run("screen", *march) == 0
+    assert_rows(spark.read.parquet(lake.resent).select("pickup_datetime"), [(later(2),)])
     publish_zone("Marina")
     assert run("relabel") == 0
     assert run("compact", *february) == 0

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 
-from farelake.jobs import quarantine, summaries
+from farelake.jobs import quarantine, silver, summaries
 from farelake.operators import sketches
 from farelake.operators.cleaning import normalize
 from farelake.plans import estimates, inputs
@@ -99,6 +99,25 @@ def test_flagged_rows_are_stored_for_review_and_the_filter_is_reused(spark, lake
         assert values(spark.read.parquet(lake.resent), "dropoff_datetime") == [rows.later(900)] * 50
 
 
+def test_the_filter_is_rebuilt_for_changed_months_only(spark, lake):
+    trips, march = silver.trips_table(spark, lake.silver), rows.later(30 * 86400)
+    candidates = [rows.silver_trip(), rows.silver_trip(march), rows.silver_trip(rows.later(60))]
+    dated = rows.history(spark, candidates).selectExpr("*", "to_date(pickup_datetime) AS day")
+
+    def refresh():
+        rebuilt = summaries.refresh_trip_filter(trips, lake.gold)
+        known = summaries.trip_filter(spark, lake.gold).screen(dated, on="day")
+        return sorted(map(str, rebuilt)), known.count()
+
+    trips.store(rows.history(spark, candidates[:2]))
+    assert refresh() == (["2026-02", "2026-03"], 2)
+    assert refresh() == ([], 2)
+    trips.append(rows.history(spark, candidates[2:]))
+    assert refresh() == (["2026-02"], 3)
+    trips.replace([("2026", "03")], trips.no_rows())
+    assert refresh() == (["2026-03"], 2)
+
+
 def test_the_key_filter_errs_about_once_in_500(spark):
     keys = spark.range(200_000).selectExpr("id", "id % 3 AS part")
     known = sketches.KeyFilter.of(keys.where("id < 100000"), ["id"], by=["part"])
