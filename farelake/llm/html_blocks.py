@@ -59,6 +59,8 @@ _FURNITURE_NAMES = frozenset(
     promotion recommended related replies reply respond search share sharing side sidebar signup
     social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
+# Kinds of furniture after which templates also name the frame around the article.
+_FRAME_NAMES = frozenset("form side sidebar widget".split())
 _CONTENT_NAMES = frozenset("article content entry main post prose story".split())
 # A name with one of these, such as has-sidebar or tag-social, is not about its own element.
 _QUALIFIERS = frozenset("and category has no tag with without".split())
@@ -90,6 +92,7 @@ class _Element:
     is_link: bool = False
     is_furniture: bool = False
     is_header: bool = False
+    may_be_frame: bool = False
     mark: int = 0
     blocks: int = 0
     words: int = 0
@@ -124,6 +127,7 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
                 names |= set() if words & _QUALIFIERS else words
     kinds = names & _FURNITURE_NAMES | {tag} & (_FURNITURE | {"form"})
     element.is_header = kinds == {"header"}
+    element.may_be_frame = kinds <= _FRAME_NAMES
     element.is_furniture = bool(kinds) and not element.is_header and tag != "main"
     element.mark = _ARTICLE if tag == "article" else _CONTENT * bool({tag, *names} & _CONTENT_NAMES)
     return element
@@ -196,6 +200,22 @@ class _Page:
                 self._close(element)
 
 
+def _framed_content(page: _Page) -> _Element | None:
+    """The content that seems to lie in a form, sidebar or widget, if the page has no other."""
+    excluded, framed, found = set(), set(), []
+    for element in page.elements[1:]:
+        if element.parent in excluded or not element.may_be_frame:
+            excluded.add(element)
+        elif element.parent in framed or element.is_furniture:
+            framed.add(element)
+            stands_out = element.has_headline or 2 * element.words > page.elements[0].words
+            if element.mark and stands_out and not element.is_furniture:
+                found.append(element)
+        elif element.words and (element.mark or element.tag == "h1"):
+            return None
+    return max(found, key=lambda element: element.words, default=None)
+
+
 def _spread_marks(page: _Page) -> None:
     """Sum the text upwards, and hand down what the markup says about each element."""
     for block in page.blocks:
@@ -206,6 +226,9 @@ def _spread_marks(page: _Page) -> None:
         element.parent.blocks += element.blocks
         element.parent.words += element.words
         element.parent.has_headline |= element.has_headline or element.tag == "main"
+    frame = _framed_content(page)
+    while frame:
+        frame.is_furniture, frame = False, frame.parent
     for element in page.elements[1:]:
         parent = element.parent
         wraps_page = element.has_headline and 2 * element.words > page.elements[0].words

@@ -43,7 +43,7 @@ def label_blocks(pages: DataFrame) -> DataFrame:
 
 
 def fit(
-    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 10, min_leaf: int = 8
+    labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 14, min_leaf: int = 8
 ) -> Tree:
     """Grow the tree on `label_blocks`; of more than `max_blocks`, on the first in hash order."""
     rows = labelled.select("features", "is_main").dropna()

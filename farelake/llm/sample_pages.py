@@ -106,10 +106,17 @@ class _Author:
     def _some(self, *parts: str) -> str:
         return "".join(part for part in parts if self._sometimes(0.6))
 
+    def _flat_page(self) -> str:
+        article = self._article(is_alone=True)
+        if self._style == _BARE:
+            return article
+        menu = self._region("nav", "menu", self._links(2), unmarked=0)
+        return f"<body>{menu}{article}{self._note('footer', 'footer', 25, unmarked=0)}</body>"
+
     def page(self) -> str:
-        """The page's HTML. A few are nothing but an article, and a few have several or none."""
+        """The page's HTML. A few are flat, and a few have several articles or none."""
         if self._sometimes(0.1):
-            return self._article(is_alone=True)
+            return self._flat_page()
         top = self._some(self._note("div", "cookie-notice", 35), self._note("header", "header", 8))
         top += self._region("nav", "menu", self._links(2)) + self._some(self._note("div", "ad", 20))
         several = 0 if self._style == _BARE else 8
@@ -119,7 +126,7 @@ class _Author:
         return f"<body>{top}{middle}{bottom}{self._note('footer', 'footer', 25)}</body>"
 
 
-def sample_pages(spark: SparkSession, seeds: range = range(300)) -> DataFrame:
+def sample_pages(spark: SparkSession, seeds: range = range(1000)) -> DataFrame:
     """The `html` and `main_text` of a page for each seed; a seed always gives the same page."""
     authors = list(map(_Author, seeds))
     sources = [author.page() for author in authors]

@@ -42,6 +42,16 @@ LAYOUTS = {
         <div>{MENU}</div><div>Copyright the Gazette. All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Late ferry</h1>{BODY}<tr><td>Copyright the Gazette""",
     "misnested": f"<b><aside></b>{COOKIES}</aside><article><h1>Late ferry</h1></b>{BODY}",
+    "flat": f"<body><nav>{MENU}</nav><h1>Late ferry</h1>{BODY}<footer>{COOKIES}</footer></body>",
+    "column frame": f"""<div class="layout sidebar-right"><article><h1>Late ferry</h1>{BODY}
+        </article><aside>{MENU}</aside></div><div id="comments">{f"<p>{REMARK}</p>" * 20}</div>""",
+    "widget frame": f"""<div class="header"><h1>Gazette</h1></div><div class="widget">
+        <div class="post"><h3>Late ferry</h3>{BODY}</div></div>
+        <div class="widget"><div class="content">{COOKIES}</div></div>""",
+    "form frame": f"""<form><div id="nav">{MENU}</div><div id="content"><h2>Late ferry</h2>{BODY}
+        </div><div id="footer">{COOKIES}</div></form>""",
+    "long sidebar": f"""<div class="sidebar"><div class="content">{f"<p>{REMARK}</p>" * 20}</div>
+        </div><div><h1>Late ferry</h1>{BODY}</div>""",
     "plain": f"<title>Gazette</title><h1>Late ferry</h1>{BODY}",
 }
 

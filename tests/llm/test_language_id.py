@@ -71,6 +71,7 @@ def test_the_whole_text_decides_and_foreign_scripts_are_rejected(spark, model):
     random = Random(9)
     mixed = f"{prose(random, 5000, 'ka')} {prose(random, 20_000, 'lo')}"
     docs = documents(spark, [(1, mixed, "ka"), (2, "совсем другой язык"), (3, None)])
+    docs = docs.withColumns(dict.fromkeys([*CLASHING, "rejected"], F.lit(True)))
     assert language_id.identify(docs, model).where("doc_id = 1").first().lang_pred == "lo"
     assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [1]
 
