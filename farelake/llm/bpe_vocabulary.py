@@ -3,7 +3,7 @@
 import base64
 import heapq
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 from pathlib import Path
@@ -12,9 +12,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+from pyspark.sql import SparkSession
 
 from farelake.llm.batches import offsets_of, raw_bytes, recut
+from farelake.llm.pre_tokens import Splitter
 
 TOKEN = np.dtype("<u4")
 
@@ -72,7 +73,7 @@ class Vocabulary:
         return cls({text.encode("latin-1"): rank for text, rank in tokens if rank not in special})
 
     def tables(self) -> dict:
-        """The arguments of an `Encoder`, with every two tokens that make a third, to broadcast."""
+        """The tables of an `Encoder`: the ranks, and every two tokens that make a third."""
         ranks = self.ranks
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
@@ -81,7 +82,12 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         pairs, merged = pd.Index(list(merges), "int64"), np.array([*merges.values(), _NO_TOKEN])
-        return {"ranks": ranks, "pattern": self.pattern, "pairs": pairs, "merged": merged}
+        return {"ranks": ranks, "pairs": pairs, "merged": merged}
+
+    def broadcast(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """Send the tables to the executors, and return what a task calls to get its encoder."""
+        splitter, tables = Splitter(self.pattern), spark.sparkContext.broadcast(self.tables())
+        return lambda: Encoder(splitter, **tables.value)
 
 
 def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -114,8 +120,10 @@ class Encoder:
     lowest rank are joined, the leftmost on a tie, until no two make a token.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, pairs: pd.Index, merged: np.ndarray):
-        self._pattern, self._is_usual = regex.compile(pattern), pattern == SPLIT_PATTERN
+    def __init__(
+        self, splitter: Splitter, ranks: dict[bytes, int], pairs: pd.Index, merged: np.ndarray
+    ):
+        self._split, self._is_usual = splitter.split, splitter.pattern.pattern == SPLIT_PATTERN
         self._ranks, self._pairs, self._merged = ranks, pairs, merged
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._known: dict[bytes, bytes] = {}
@@ -160,7 +168,7 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> np.ndarray:
         is_one_piece = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(False) & self._is_usual
         found = zip(words.to_numpy(False), is_one_piece.tolist())
-        pieces = [(word,) if is_one else self._pattern.findall(word) for word, is_one in found]
+        pieces = [(word,) if is_one else self._split(word) for word, is_one in found]
         return self.encode_pieces(pieces).to_numpy(False)
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -12,39 +12,39 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import ColumnOrName, column, union_all
 from farelake.llm.batches import map_texts, offsets_of, raw_bytes, recut, slices, text_of
-from farelake.llm.bpe_vocabulary import TOKEN, Encoder, Vocabulary
+from farelake.llm.bpe_vocabulary import TOKEN, Vocabulary
+from farelake.llm.pre_tokens import Splitter
 
 # The end of a chunk can cut its last pre-token short, and turn 're into ' and r.
 _UNSURE_PIECES = 2
 
 
-def _stitch(text: str, scans: list[np.ndarray], match: Callable) -> Iterator[str]:
+def _stitch(text: str, scans: list[np.ndarray], splitter: Splitter) -> Iterator[str]:
     """The pre-tokens of a text, from the boundaries that the scan of each chunk has found.
 
     A scan is followed from where it meets the boundary reached so far. Until it does, as after a
     pre-token that is longer than the overlap, the text itself is matched.
     """
-    reached = 0
+    reached, masked = 0, splitter.masked(text)
     for scan in *scans, np.array([len(text)]):
         while reached < scan[-1]:
             ahead = scan[scan.searchsorted(reached) :]
             in_step = ahead[0] == reached
-            bounds = ahead.tolist() if in_step else match(text, reached).span()
+            bounds = ahead.tolist() if in_step else splitter.pattern.match(masked, reached).span()
             yield from (text[start:end] for start, end in pairwise(bounds))
             reached = bounds[-1]
 
 
-def _scan_in_chunks(texts: DataFrame, pattern: regex.Pattern, size: int, overlap: int) -> DataFrame:
+def _scan_in_chunks(texts: DataFrame, splitter: Splitter, size: int, overlap: int) -> DataFrame:
     """Add `scans`: for each chunk of the text, the lengths of the pre-tokens found in it."""
 
     def scan(chunks: pa.Array) -> pa.Array:
-        found = (pattern.findall(chunk)[:-_UNSURE_PIECES] for chunk in chunks.to_pylist())
+        found = (splitter.split(chunk)[:-_UNSURE_PIECES] for chunk in chunks.to_pylist())
         return pa.array([list(map(len, pieces)) for pieces in found], pa.list_(pa.int32()))
 
     def overlapping(body: Column, number: Column) -> Column:
@@ -103,16 +103,16 @@ def encode(
     """
     if chunk_chars < 1 or overlap < 0:
         raise ValueError("chunks need a positive size and an overlap that is not negative")
-    tables = docs.sparkSession.sparkContext.broadcast(vocabulary.tables())
-    pattern, concatenate = regex.compile(vocabulary.pattern), _decoder(vocabulary)
+    new_encoder = vocabulary.broadcast(docs.sparkSession)
+    splitter, concatenate = Splitter(vocabulary.pattern), _decoder(vocabulary)
 
     def stitched(text: pa.StringScalar, scans: pa.ListScalar) -> list[str]:
         lengths = (scan.values.to_numpy() for scan in scans)
         bounds = [number * chunk_chars + offsets_of(found) for number, found in enumerate(lengths)]
-        return list(_stitch(text.as_py(), bounds, pattern.match))
+        return list(_stitch(text.as_py(), bounds, splitter))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(**tables.value)
+        encoder = new_encoder()
         for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
             if "scans" in rows.column_names:
                 encoded = encoder.encode_pieces(list(map(stitched, rows["text"], rows["scans"])))
@@ -125,7 +125,7 @@ def encode(
 
     texts = docs.select("doc_id", text_of("text").alias("text"))
     is_long = (F.octet_length("text") > chunk_chars) & (F.length("text") > chunk_chars)
-    chunked = _scan_in_chunks(texts.where(is_long), pattern, chunk_chars, overlap)
+    chunked = _scan_in_chunks(texts.where(is_long), splitter, chunk_chars, overlap)
     columns = f"doc_id {texts.dtypes[0][1]}, ids array<int>" + ", decoded binary" * round_trip
     kinds = texts.where(~is_long), chunked
     return union_all(rows.mapInArrow(encode_batches, columns) for rows in kinds)

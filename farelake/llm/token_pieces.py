@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farelake.llm.batches import expand, offsets_of, raw_bytes, recut, slices, text_of
-from farelake.llm.bpe_vocabulary import TOKEN, Encoder, Vocabulary
+from farelake.llm.bpe_vocabulary import TOKEN, Vocabulary
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -38,10 +38,10 @@ def cut_into_pieces(
     A null or empty text gives a piece of just `end_id`. A null id is carried along, and a repeated
     row gives its pieces again. An empty table gives no rows.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(vocabulary.tables())
+    new_encoder = vocabulary.broadcast(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(**tables.value)
+        encoder = new_encoder()
         for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
             data, starts = raw_bytes(encoder.encode(rows["text"]))
             starts //= TOKEN.itemsize

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from farelake.llm import byte_bpe, queries
 from farelake.llm.bpe_vocabulary import TOKEN, Encoder, Vocabulary
+from farelake.llm.pre_tokens import Splitter
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, table
 
 FRAGMENTS = [*" \n\t'\u00a0\u2003😀é漢.17", "  ", "'re", "'ll", "s", "the"]
 FRAGMENTS += ["aaaa", "=" * 30, "ab" * 30]
+# Two letters and a digit that came with Unicode 17.
+FRAGMENTS += [*"\ua7ce\U000323b0\U00011de0"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +32,7 @@ def expected_ids(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return Encoder(**vocabulary.tables())
+    return Encoder(Splitter(vocabulary.pattern), **vocabulary.tables())
 
 
 @settings(deadline=None, database=None)
@@ -40,6 +43,14 @@ def test_a_task_encodes_like_tiktoken(encoder, expected_ids, texts):
     assert found == list(map(expected_ids, texts))
 
 
+def test_every_character_of_the_assigned_planes_is_split_like_tiktoken(encoder, expected_ids):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s ".join(characters[start : start + 4096]) for start in range(0, 0x40000, 4096)]
+    encoded = encoder.encode(pa.array(texts)).to_pylist()
+    found = (np.frombuffer(ids, TOKEN).tolist() for ids in encoded)
+    assert not [ord(text[0]) for text, ids in zip(texts, found) if ids != expected_ids(text)]
+
+
 def test_odd_rows_survive_a_round_trip(spark, vocabulary, expected_ids):
     rows = [*odd_rows(), (1, "=" * 70_000 + " end")]
     docs = documents(spark, rows).withColumns({"ids": F.lit("extra"), "scans": F.lit(1)})
