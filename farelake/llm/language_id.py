@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import constant
 from farelake.llm.batches import Words, expand, hashes, map_texts, offsets_of
 from farelake.llm.grouping import attach, identity
-from farelake.llm.language_model import GAIN_SCALE, LanguageModel, split_words
+from farelake.llm.language_model import (
+    BROADCAST_GAINS,
+    GAIN_SCALE,
+    Common,
+    LanguageModel,
+    as_lists,
+    look_up,
+    split_words,
+)
 from farelake.sources.storage import materialize, materialize_measured
 
 UNDETERMINED = "und"
 
-# A broadcast of at most 24 MB, whatever the number of languages.
-BROADCAST_GAINS = 2_000_000
-
 _TALLY = "words long, known long, gains array<long>, rare array<struct<word:string,times:long>>"
 
 
@@ -38,25 +43,19 @@ def _list_rare(tokens: Words, words: Words, is_rare: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, listed.to_struct_array())
 
 
-def _tally(texts: pa.Array, common: np.ndarray, common_gains: np.ndarray) -> pa.Array:
+def _tally(texts: pa.Array, common: Common) -> pa.Array:
     """Per text: its `words`, the number `known` and `gains` of the common ones, and the `rare`."""
     tokens, words = split_words(texts)
-    keys = hashes(words.vocabulary.to_numpy(False))
-    places = common.searchsorted(keys)
-    is_common = places < len(common)
-    is_common[is_common] = common[places[is_common]] == keys[is_common]
-    gains = np.zeros((len(keys), common_gains.shape[1]))
-    gains[is_common] = common_gains[places[is_common]]
+    is_common, gains = look_up(hashes(words.vocabulary.to_numpy(False)), common)
 
     def total(per_word: np.ndarray) -> np.ndarray:
         return tokens.total(words.total(per_word)).astype(np.int64)
 
-    sums = np.column_stack(list(map(total, gains.T)))
     has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
     columns = {
-        "words": has_letter * total(np.ones(len(keys))),
+        "words": has_letter * total(np.ones(len(is_common))),
         "known": total(is_common),
-        "gains": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * sums.shape[1], sums.ravel()),
+        "gains": as_lists(np.column_stack(list(map(total, gains.T)))),
         "rare": _list_rare(tokens, words, ~is_common),
     }
     return pa.record_batch(columns).to_struct_array()
@@ -66,10 +65,13 @@ def _key(text: str) -> Column:
     return identity(F.col(text).cast("string")).alias("key")
 
 
-def _rare_gains(tallies: DataFrame, use_count: int, model: LanguageModel) -> DataFrame:
+def _rare_gains(
+    tallies: DataFrame, use_count: int, model: LanguageModel, broadcast_gains: int
+) -> DataFrame:
     """What each rare word adds to the `known` words and the `gains` of the text with a `key`."""
     uses = tallies.select("key", F.inline("rare"))
-    scores = model.score_words(uses.groupBy("word").agg(F.count("*").alias("copies")))
+    distinct = uses.groupBy("word").agg(F.count("*").alias("copies"))
+    scores = model.score_words(distinct, broadcast_gains)
     hashed = uses.select("key", "times", F.xxhash64("word").alias("word_id"))
     weighted = F.transform("gains", lambda gain: gain * F.col("times"))
     return (
@@ -84,7 +86,7 @@ def _verdicts(
 ) -> tuple[DataFrame, int]:
     """`key`, `copies`, `lang_pred` and `score` of each distinct text, and the number of rows."""
     shared = docs.sparkSession.sparkContext.broadcast(model.common_words(broadcast_gains))
-    tally = map_texts(lambda texts: _tally(texts, *shared.value), _TALLY, text)
+    tally = map_texts(lambda texts: _tally(texts, shared.value), _TALLY, text)
     tallies, size = materialize_measured(
         docs.select(_key(text), tally.alias("tally"))
         .groupBy("key")
@@ -94,9 +96,10 @@ def _verdicts(
         uses=F.zeroifnull(F.sum(F.size("rare"))),
     )
     counts = (F.sum(name).alias(name) for name in ("copies", "words", "known"))
+    rare = _rare_gains(tallies, size["uses"], model, broadcast_gains)
     totals = (
         tallies.drop("rare")
-        .unionByName(_rare_gains(tallies, size["uses"], model), allowMissingColumns=True)
+        .unionByName(rare, allowMissingColumns=True)
         .groupBy("key")
         .agg(*counts, model.gains_by(F.sum))
     )

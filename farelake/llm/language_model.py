@@ -6,9 +6,8 @@ letters (Jauhiainen, Lindén and Jauhiainen, 2016). The model is a table that gr
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import union_all
-from farelake.llm.batches import Words, expand, hashes, map_texts, offsets_of, slices, text_of
-from farelake.sources.storage import materialize, materialize_measured
+from farelake.functions.columns import constant, named
+from farelake.llm.batches import Words, expand, hashes, offsets_of, slices, text_of
+from farelake.sources.storage import materialize
 
 # Logarithms are whole multiples of one over this, so that their sums do not depend on the order.
 GAIN_SCALE = 1 << 16
 
+# A broadcast of at most 24 MB, whatever the number of languages.
+BROADCAST_GAINS = 2_000_000
+
+# Sorted hashes of features, and a row of gains for each.
+Common = tuple[np.ndarray, np.ndarray]
+
 _WHOLE_WORD = 0
-_BACKOFF = (_WHOLE_WORD, 4, 3, 2, 1)
+_BACKOFF = (4, 3, 2, 1)
 _HASH_FACTOR = 6364136223846793005
+_EVIDENCE = "word_id long, order long, feature long, known long, gains array<long>"
 
 
 def split_words(texts: pa.Array) -> tuple[Words, Words]:
@@ -53,9 +59,48 @@ def _features(words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     return owners, keys
 
 
-def _feature_lists(words: pa.Array, order: int) -> pa.Array:
-    owners, keys = _features(words.to_numpy(False), order)
-    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(words) + 1)), keys)
+def look_up(keys: np.ndarray, common: Common) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashed features are among the common ones, and their gains; 0 for all others."""
+    features, their_gains = common
+    places = features.searchsorted(keys)
+    is_common = places < len(features)
+    is_common[is_common] = features[places[is_common]] == keys[is_common]
+    gains = np.zeros((len(keys), their_gains.shape[1]))
+    gains[is_common] = their_gains[places[is_common]]
+    return is_common, gains
+
+
+def as_lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix of whole numbers, each as a list."""
+    offsets = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.astype(np.int64).ravel())
+
+
+def _evidence(words: pa.RecordBatch, common: Common) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each word, at every `order` down to the first that has a common one.
+
+    The common ones are summed into one row, with the number `known` and their `gains`. Each of the
+    others gets a row without gains, for its `feature` to be looked up in the whole model.
+    """
+    ids, spelled = words["word_id"].to_numpy(), words["word"].to_numpy(False)
+
+    def rows(order: int, owners: np.ndarray, keys: np.ndarray, known: np.ndarray, gains: pa.Array):
+        columns = {"word_id": owners, "order": np.full(len(owners), order), "feature": keys}
+        return pa.record_batch(columns | {"known": known, "gains": gains})
+
+    for order in _BACKOFF:
+        owners, keys = _features(spelled, order)
+        is_common, gains = look_up(keys, common)
+        rare = keys[~is_common]
+        no_gains = pa.nulls(len(rare), pa.list_(pa.int64()))
+        yield rows(order, ids[owners[~is_common]], rare, np.ones_like(rare), no_gains)
+
+        known = np.bincount(owners[is_common], minlength=len(ids))
+        sums = np.column_stack([np.bincount(owners, gain, len(ids)) for gain in gains.T])
+        done = known > 0
+        # A sum takes its word's hash as its feature, so that the sums spread evenly over the join.
+        yield rows(order, ids[done], ids[done], known[done], as_lists(sums[done]))
+        ids, spelled = ids[~done], spelled[~done]
 
 
 @dataclass(frozen=True)
@@ -75,41 +120,56 @@ class LanguageModel:
         each = (aggregate(F.col("gains")[number]) for number in range(len(self.languages)))
         return F.array(*each).cast("array<long>").alias("gains")
 
-    def common_words(self, max_gains: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the commonest words and their gains, at most `max_gains` in all."""
-        band = F.floor(F.log2("count")).alias("band")
-        words = self.entries.where(F.col("order") == _WHOLE_WORD).select("feature", "gains", band)
-        bands = sorted(words.groupBy("band").count().collect(), reverse=True)
+    def _commonest(self, entries: DataFrame, max_gains: int) -> Common:
+        banded = entries.select("feature", "gains", F.floor(F.log2("count")).alias("band"))
+        bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
         sizes = np.cumsum([count for _, count in bands]) * len(self.languages)
         fitting = [band for (band, _), size in zip(bands, sizes) if size <= max_gains]
-        table = words.where(F.col("band").isin(fitting)).drop("band").toArrow().sort_by("feature")
+        table = banded.where(F.col("band").isin(fitting)).drop("band").toArrow().sort_by("feature")
         gains = pc.list_flatten(table["gains"]).to_numpy().reshape(len(table), len(self.languages))
         return table["feature"].to_numpy(), gains
 
-    def score_words(self, words: DataFrame) -> DataFrame:
+    def common_words(self, max_gains: int) -> Common:
+        """The sorted hashes of the commonest words and their gains, at most `max_gains` in all."""
+        return self._commonest(self.entries.where(F.col("order") == _WHOLE_WORD), max_gains)
+
+    def _back_off(self, unseen: DataFrame, max_gains: int) -> DataFrame:
+        """Per `word_id`, the mean `gains` of the longest n-grams of its `word` that are known."""
+        grams = self.entries.where(F.col("order") != _WHOLE_WORD)
+        shared = unseen.sparkSession.sparkContext.broadcast(self._commonest(grams, max_gains))
+
+        def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words in (batch[run] for batch in batches for run in slices(batch["word"])):
+                yield from _evidence(words, shared.value)
+
+        return (
+            unseen.select("word_id", "word")
+            .mapInArrow(evidence, _EVIDENCE)
+            .join(grams.withColumnRenamed("gains", "listed"), ["order", "feature"], "left")
+            .withColumn("gains", F.coalesce("gains", "listed"))
+            .where(F.col("gains").isNotNull())
+            .repartition("word_id")
+            .groupBy("word_id", "order")
+            .agg(self.gains_by(lambda gain: F.sum(gain) / F.sum("known")))
+            .groupBy("word_id")
+            .agg(self.gains_by(lambda gain: F.max_by(gain, "order")))
+        )
+
+    def score_words(self, words: DataFrame, max_gains: int = BROADCAST_GAINS) -> DataFrame:
         """Add to rows with a distinct `word` its hash `word_id` and its `gains`.
 
-        Each level of the backoff is a join, for the words that the levels before it did not know.
-        The gains are null if not even a letter is known.
+        One join finds the known words, and one more the rare n-grams of the others. The commonest
+        n-grams, which would be hot keys in it, are broadcast; `max_gains` bounds them and changes
+        no result. The gains are null if not even a letter is known.
         """
-        unseen, scored = materialize(words.withColumn("word_id", F.xxhash64("word"))), []
-        for order in _BACKOFF:
-            features = map_texts(partial(_feature_lists, order=order), "array<long>", "word")
-            means = (
-                unseen.select("word_id", F.explode_outer(features).alias("feature"))
-                .join(self.entries.where(F.col("order") == order), "feature")
-                .groupBy("word_id")
-                .agg(self.gains_by(F.avg))
-            )
-            is_unseen = F.col("gains").isNull()
-            tried, found = materialize_measured(
-                unseen.join(means, "word_id", "left"), unseen=F.count_if(is_unseen)
-            )
-            if not found["unseen"] or order == _BACKOFF[-1]:
-                break
-            scored.append(tried.where(~is_unseen))
-            unseen = tried.where(is_unseen).drop("gains")
-        return union_all([*scored, tried])
+        known = self.entries.where(F.col("order") == _WHOLE_WORD)
+        hashed = words.withColumn("word_id", F.xxhash64("word"))
+        tried = materialize(
+            hashed.join(known.selectExpr("feature AS word_id", "gains"), "word_id", "left")
+        )
+        unseen = tried.where(F.col("gains").isNull()).drop("gains")
+        guessed = materialize(unseen.join(self._back_off(unseen, max_gains), "word_id", "left"))
+        return tried.where(F.col("gains").isNotNull()).unionByName(guessed)
 
 
 def _summed(columns: dict, counts: np.ndarray) -> pa.Table:
@@ -134,14 +194,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, counts = batch["word"].to_numpy(False), batch["count"].to_numpy()
-        for order in _BACKOFF:
+        for order in _WHOLE_WORD, *_BACKOFF:
             owners, features = _features(words, order)
             keys = {"lang": batch["lang"].take(owners), "order": np.full(len(owners), order)}
             yield from _summed(keys | {"feature": features}, counts[owners]).to_batches()
 
 
-def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("count").alias("count"))
+def _model_of(counts: DataFrame, columns: Mapping[str, str]) -> LanguageModel:
+    """The model from stored counts per `order` and `feature`, with a column for each label."""
+    totals, rarest = {}, 0
+    summaries = (F.struct(F.sum(name), F.min(name)) for name in columns.values())
+    for order, *found in counts.groupBy("order").agg(*summaries).collect() if columns else ():
+        for label, (total, least) in zip(columns, found):
+            if total:
+                totals.setdefault(label, [1] * (max(_BACKOFF) + 1))[order] = total
+                rarest = max(rarest, (total // least).bit_length() - 1)
+
+    def gain(label: str) -> Column:
+        rarity = constant(totals[label], "array<long>")[F.col("order")] / F.col(columns[label])
+        return F.zeroifnull(GAIN_SCALE * ((rarest + 2) * math.log(2) - F.log(rarity))).cast("int")
+
+    languages = sorted(totals)
+    gains = F.array(*map(gain, languages)).cast("array<int>").alias("gains")
+    return LanguageModel(languages, counts.select("order", "feature", "count", gains))
 
 
 def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
@@ -152,25 +227,19 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageMod
     rare as the rarest of all. Without a labelled word, the model has no language.
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_of(text).alias("text"))
-    words = labelled.dropna().mapInArrow(_count_words, "lang string, word string, count long")
-    features = _sum_counts(words, "lang", "word").mapInArrow(
-        _count_features, "lang string, order long, feature long, count long"
-    )
-    counts = materialize(_sum_counts(features, "lang", "order", "feature"))
-    totals, found = materialize_measured(
-        counts.groupBy("lang", "order").agg(
-            F.sum("count").alias("total"), F.min("count").alias("least")
-        ),
-        rarest=F.max(F.floor(F.log2(F.col("total") / F.col("least")))),
-    )
-    languages = sorted(row.lang for row in totals.select("lang").distinct().collect())
-
-    unseen_rarity = ((found["rarest"] or 0) + 2) * math.log(2)
-    gain = GAIN_SCALE * (unseen_rarity - F.log(F.col("total") / F.col("count")))
-    gains = (F.max(F.when(F.col("lang") == name, gain).otherwise(0)) for name in languages)
-    entries = (
-        counts.join(totals, ["lang", "order"])
+    labels = sorted(row.lang for row in labelled.select("lang").dropna().distinct().collect())
+    columns = {name: f"count_{number}" for number, name in enumerate(labels)}
+    per_label = {
+        column: F.sum(F.when(F.col("lang") == name, F.col("count")))
+        for name, column in columns.items()
+    }
+    counts = (
+        labelled.dropna()
+        .mapInArrow(_count_words, "lang string, word string, count long")
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("count"))
+        .mapInArrow(_count_features, "lang string, order long, feature long, count long")
         .groupBy("order", "feature")
-        .agg(F.sum("count").alias("count"), F.array(*gains).cast("array<int>").alias("gains"))
+        .agg(F.sum("count").alias("count"), *named(per_label))
     )
-    return LanguageModel(languages, materialize(entries))
+    return _model_of(materialize(counts), columns)

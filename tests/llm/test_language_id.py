@@ -1,8 +1,10 @@
 """Known words decide first, unseen ones back off, and unseen documents are identified."""
 
 import math
+from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,41 @@ def test_each_word_is_scored_at_the_first_level_that_knows_it(spark):
     assert unknown is None
 
 
+def grams(word, order):
+    """The word itself for order 0, and else its n-grams."""
+    padded = f" {word} " if order > 1 else word
+    return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+
+
+@pytest.mark.parametrize("max_gains", [0, 60, 10**6])
+def test_word_scores_equal_brute_force(spark, max_gains):
+    random = Random(4)
+
+    def words(letters, count):
+        return ["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(count)]
+
+    texts, asked = {"one": words("abcd", 40), "two": words("cdeé", 25)}, set(words("abcdeéxy", 300))
+    levels = {
+        order: [Counter(g for word in text for g in grams(word, order)) for text in texts.values()]
+        for order in (0, 4, 3, 2, 1)
+    }
+    rarest = max(seen.total() / min(seen.values()) for level in levels.values() for seen in level)
+    unseen = 2 ** (math.floor(math.log2(rarest)) + 2)
+
+    def expected(word):
+        for order, level in levels.items():
+            if known := [g for g in grams(word, order) if any(g in seen for seen in level)]:
+                odds = [[unseen * seen[g] / seen.total() or 1 for g in known] for seen in level]
+                return pytest.approx(np.log(odds).mean(axis=1) * language_model.GAIN_SCALE, abs=2)
+        return None
+
+    rows = [(1, " ".join(text), lang) for lang, text in texts.items()]
+    model = language_model.fit(documents(spark, rows))
+    given = table(spark, zip(asked), pa.schema({"word": pa.string()}))
+    scored = model.score_words(given, max_gains).select("word", "gains")
+    assert dict(scored.collect()) == {word: expected(word) for word in asked}
+
+
 def test_the_broadcast_keeps_to_its_size(model):
     assert model.languages == ["ka", "lo"]
     assert 0 < model.common_words(300)[1].size <= 300 < model.common_words(10**6)[1].size
