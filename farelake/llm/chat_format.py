@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.llm.batches import text_of
+from farelake.sources.storage import broadcast_if_few, materialize_measured
+
+SECTION_RECORDS = 4096
 
 _ROWS_AT_ONCE = 1000
 
@@ -56,10 +59,14 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _section(section_records: int) -> Column:
+    return F.expr(f"bigint(position) div {section_records:d}").alias("section")
+
+
 def format_conversations(
     records: DataFrame,
     template: Template = Template(),
-    section_records: int = 4096,
+    section_records: int = SECTION_RECORDS,
     part_chars: int = 1 << 18,
 ) -> DataFrame:
     """Render conversations from rows with `conv_id`, an integer `position` and a list of `turns`.
@@ -73,19 +80,24 @@ def format_conversations(
     turns. A null role or text is empty, all null ids are one conversation, and a row without turns
     adds nothing. An empty table gives no rows.
     """
-    role, position = text_of("col.role"), F.col("position").cast("long")
+    role, position = F.col("role"), F.col("position").cast("long")
     head = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
     several = F.when(F.size("turns") > 1, F.xxhash64("turns"))
-    turns = records.select("conv_id", position, several.alias("record"), "turns").select(
-        "conv_id", "position", "record", F.posexplode_outer("turns")
-    )
+    contents = (text_of(f"col.{name}").alias(name) for name in ("role", "text"))
     # A plain explode would add a filter on `turns`, for which Spark computes them a second time.
-    rendered = turns.where(F.col("pos").isNotNull()).select(
+    turns = (
+        records.select("conv_id", position, several.alias("record"), "turns")
+        .select("conv_id", "position", "record", F.posexplode_outer("turns"))
+        .where(F.col("pos").isNotNull())
+        .select("conv_id", _section(section_records), "position", "record", "pos", *contents)
+        .repartition("conv_id", "section")
+    )
+    rendered = turns.select(
         "conv_id",
-        F.expr(f"position div {section_records:d}").alias("section"),
+        "section",
         F.struct(position.isNull(), position, "record", "pos", role).alias("order"),
         head.alias("head"),
-        template.escape(text_of("col.text")).alias("body"),
+        template.escape(F.col("text")).alias("body"),
         role.isin(*template.trained_roles).alias("is_trained"),
     ).withColumn("size", F.length("head") + F.length("body") + len(template.end))
 
@@ -140,12 +152,8 @@ def _digest(conv_id: object, parts: Iterator[dict]) -> dict:
     return found | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def conversation_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Per conversation, sizes and SHA-256 digests of what is read back, to compare with the source.
-
-    `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` the
-    unescaped text under the mask. Parts pass through the hash one by one, so memory is bounded.
-    """
+def _digest_in_place(formatted: DataFrame, template: Template) -> DataFrame:
+    """The digests of conversations of which each has all its parts in one partition."""
     schema = T.StructType.fromDDL(
         f"conv_id {formatted.select('conv_id').dtypes[0][1]}, n_turns long, turns_sha256 string,"
         " loss_chars long, loss_sha256 string, formatted_chars long"
@@ -159,6 +167,40 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     order = "conv_id", F.col("section").asc_nulls_last(), "part"
-    parts = read_back(formatted.repartition("conv_id").sortWithinPartitions(*order), template)
+    parts = read_back(formatted.sortWithinPartitions(*order), template)
     sized = parts.select("conv_id", "turns", "loss_text", F.length("formatted").alias("size"))
     return sized.mapInArrow(digest, schema)
+
+
+def conversation_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
+    """Per conversation, sizes and SHA-256 digests of what is read back, to compare with the source.
+
+    `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` the
+    unescaped text under the mask. Parts pass through the hash one by one, so memory is bounded.
+    """
+    return _digest_in_place(formatted.repartition("conv_id"), template)
+
+
+def format_and_digest(
+    records: DataFrame, template: Template = Template(), section_records: int = SECTION_RECORDS
+) -> DataFrame:
+    """The `conversation_digests` of `format_conversations`, with most texts shuffled only once.
+
+    A conversation of one section is read back by the task that renders it. The others, which are
+    found from ids and positions alone, are rendered by several tasks and then brought together.
+    """
+    sections = records.select(F.col("conv_id").alias("split_id"), _section(section_records))
+    counted = sections.distinct().groupBy("split_id").count()
+    split, found = materialize_measured(counted.where("count > 1").drop("count"))
+
+    def formatted(how: str) -> DataFrame:
+        chosen = records.select("conv_id", "position", "turns").join(
+            broadcast_if_few(split, found["count"]), F.expr("conv_id <=> split_id"), how
+        )
+        return format_conversations(chosen, template, section_records)
+
+    # The rows are partitioned like this already, so Spark leaves the shuffle out.
+    digests = _digest_in_place(formatted("left_anti").repartition("conv_id", "section"), template)
+    if not found["count"]:
+        return digests
+    return digests.union(conversation_digests(formatted("left_semi"), template))

@@ -69,8 +69,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def chat_digests(records: DataFrame) -> DataFrame:
     """Convert and render JSON chat records by `conv_id` and `position`, and digest the output."""
-    formatted = chat_format.format_conversations(chat_layouts.to_turns(records))
-    return chat_format.conversation_digests(formatted)
+    return chat_format.format_and_digest(chat_layouts.to_turns(records))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

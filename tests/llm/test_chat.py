@@ -96,6 +96,16 @@ def test_hostile_texts_read_back_exactly_from_a_conversation_in_many_parts(spark
     assert formatted.where("conv_id = 1").agg(F.max(F.length("formatted"))).first()[0] < 1200
     found = chat_format.conversation_digests(formatted).drop("formatted_chars").collect()
     assert bag(found) == bag([digests(1, turns), digests(None, [*odd, ("user", "last")])])
+    for section_records in 100, 1000:
+        at_once = chat_format.format_and_digest(given, section_records=section_records)
+        assert bag(at_once.drop("formatted_chars").collect()) == bag(found)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    given = table(spark, [(number % 50, number, EXCHANGE) for number in range(200)], TURNS)
+    digests = chat_format.format_and_digest(given.withColumn("split_id", F.lit(1)))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    assert bag(row[:2] for row in digests.collect()) == bag((number, 8) for number in range(50))
 
 
 def test_an_empty_table_gives_no_rows(spark):
