@@ -138,18 +138,26 @@ def identify(
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    text: str = "text",
+    broadcast_keys: int = 500_000,
 ) -> DataFrame:
     """The rows, unchanged, to which `identify` gives a language with at least `min_score`.
 
-    Only the keys of rejected and of repeated texts are joined back, so the texts are not shuffled
-    while those are few. A model without any language has no grounds to reject, and keeps all rows.
+    The rows are not shuffled unless over `broadcast_keys` distinct texts are rejected; that bound
+    changes no result. A model without any language has no grounds to reject, and keeps all rows.
     """
     if not model.languages:
         return docs
     verdicts, row_count = _verdicts(docs, model, text, BROADCAST_GAINS)
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
-    marks = verdicts.select("key", "copies", rejected.alias("rejected"))
+    marks, found = materialize_measured(
+        verdicts.select("key", "copies", rejected.alias("goes")).where("goes OR copies > 1"),
+        rejected=F.count_if("goes"),
+    )
     rows = docs.select(_key(text), F.struct("*").alias("row"))
-    marked = attach(rows, materialize(marks.where("rejected OR copies > 1")), "key", row_count)
-    return marked.where("rejected IS NOT TRUE").select("row.*")
+    if found["rejected"] <= broadcast_keys:
+        return rows.join(F.broadcast(marks.where("goes")), "key", "left_anti").select("row.*")
+    return attach(rows, marks, "key", row_count).where("goes IS NOT TRUE").select("row.*")

@@ -108,11 +108,18 @@ def test_the_whole_text_decides_and_foreign_scripts_are_rejected(spark, model):
     random = Random(9)
     mixed = f"{prose(random, 5000, 'ka')} {prose(random, 20_000, 'lo')}"
     docs = documents(spark, [(1, mixed, "ka"), (2, "совсем другой язык"), (3, None)])
-    docs = docs.withColumns(dict.fromkeys([*CLASHING, "rejected"], F.lit(True)))
+    docs = docs.withColumns(dict.fromkeys([*CLASHING, "rejected", "goes"], F.lit(True)))
     assert language_id.identify(docs, model).where("doc_id = 1").first().lang_pred == "lo"
     assert [row.doc_id for row in language_id.keep_identified(docs, model).collect()] == [1]
 
 
+def test_the_same_rows_stay_if_the_rejected_are_too_many_to_broadcast(spark, model):
+    clear = [(n, prose(Random(n % 7), 50)) for n in range(10)]
+    docs = documents(spark, [*clear, clear[0], (20, None), (21, "язык"), (22, "язык")])
+    kept = language_id.keep_identified(docs, model, broadcast_keys=0)
+    assert bag(kept.select("doc_id", "text").collect()) == bag([*clear, clear[0]])
+
+
 def test_a_model_of_no_documents_determines_nothing(spark):
     model = language_model.fit(documents(spark, []))
     assert language_id.identify(documents(spark, [(1, "kato")]), model).first()[-2:] == ("und", 0)
