@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import is_true, literal_table
 from farelake.jobs.silver import partition_totals, trips_table
-from farelake.operators.cleaning import LIMITS, Limits, broken_rules, deduplicate, derived_columns
+from farelake.operators.cleaning import (
+    COPY_KEY,
+    LIMITS,
+    Limits,
+    broken_rules,
+    deduplicate,
+    derived_columns,
+)
+from farelake.operators.repeats import flag_repeats
 from farelake.operators.zones import ZONE_NAMES, with_zone_names
 from farelake.periods import PERIOD, Period, in_periods, periods_in
 from farelake.schemas import BIGINT, FEED_PERIOD, METERED_FEEDS, SILVER_TRIPS, STRING, schema_of
+from farelake.session import shuffles_sized_for
 from farelake.sources import storage
 from farelake.sources.partitioned import FILE_BYTES, PartitionedTable
 
@@ -55,6 +64,31 @@ def _reason(limits: Limits) -> Column:
     return F.concat_ws(",", *(F.when(rule, name) for name, rule in broken.items()))
 
 
+def _sift(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows that have their `reason` into those that stay, and the repeats and invalid ones.
+
+    A valid trip without copies stays whatever the other rows are, so it is not shuffled.
+    """
+    flagged = flag_repeats(rows, COPY_KEY)
+    in_doubt = F.col("may_repeat") | (F.col("reason") != "")
+    # Rows are told apart by their place, so that a flood of copies does not meet in one task.
+    place = F.monotonically_increasing_id()
+    doubtful = storage.materialize(flagged.where(in_doubt).withColumn("place", place))
+    least = storage.materialize(deduplicate(doubtful))
+    repeats = doubtful.join(least.select("place"), "place", "left_anti")
+    removed = least.where("reason <> ''").unionByName(repeats.withColumn("reason", F.lit("repeat")))
+    kept = flagged.where(~in_doubt).unionByName(least.where("reason = ''").drop("place"))
+    return kept, removed
+
+
+def _renewed(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Valid trips with new derived columns and zone names, and whether one `is_corrected` by it."""
+    content = F.struct(*SILVER_TRIPS.names)
+    derived = trips.withColumn("stored", content).withColumns(derived_columns())
+    named = with_zone_names(derived.drop(*ZONE_NAMES), zones)
+    return named.withColumn("is_corrected", F.col("stored") != content)
+
+
 def repair(
     spark: SparkSession,
     silver: str,
@@ -74,20 +108,15 @@ def repair(
     if not any(table.file_sizes(periods).values()):
         return table.no_rows()
 
-    # Rows are told apart by their place, so that a flood of copies does not meet in one task.
-    place = F.struct("_metadata.file_path", "_metadata.row_index")
-    rows = table.read(periods).withColumn("place", place)
-    least = storage.materialize(deduplicate(rows).withColumn("reason", _reason(limits)))
-    repeats = rows.join(least.select("place"), "place", "left_anti")
-    removed = least.where("reason <> ''").unionByName(repeats.withColumn("reason", F.lit("repeat")))
+    rows = table.read(periods).withColumn("reason", _reason(limits))
     editions = {(*period, storage.edition(spark, [table.folder(period)])) for period in periods}
     set_aside = removed_trips(spark, quarantine)
-    set_aside.store(removed.join(literal_table(spark, editions, _EDITIONS), list(PERIOD)))
-
-    content = F.struct(*SILVER_TRIPS.names)
-    valid = least.where("reason = ''").withColumn("stored", content)
-    renewed = with_zone_names(valid.withColumns(derived_columns()).drop(*ZONE_NAMES), zones)
-    corrected = renewed.where(F.col("stored") != content).select(*PERIOD)
-    outdated = periods_in(corrected.union(set_aside.read(editions).select(*PERIOD)))
-    table.rewrite(outdated, renewed.where(in_periods(outdated)))
+    with shuffles_sized_for(rows):
+        kept, removed = _sift(rows)
+        set_aside.store(removed.join(literal_table(spark, editions, _EDITIONS), list(PERIOD)))
+
+    outdated = periods_in(set_aside.read(editions))
+    others = _renewed(rows.where(~in_periods(outdated)).where("reason = ''"), zones)
+    outdated += periods_in(others.where("is_corrected"))
+    table.rewrite(outdated, _renewed(kept.where(in_periods(outdated)), zones))
     return table.read(periods)

@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
 
+# A task sorts or groups this many trips in under 200 MB.
+_ROWS_IN_MEMORY = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,6 +46,23 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.set(key, value)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count the rows, and say over how many tasks to spread them for each to hold its share."""
+    return rows.count() // _ROWS_IN_MEMORY + 1
+
+
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, shuffle into more partitions if the session has too few for the rows.
+
+    Adaptive execution merges the small partitions of a grouping, but never splits a large one.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = max(int(spark.conf.get(setting)), tasks_for(rows))
+    with temporary_settings(spark, {setting: str(partitions)}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Within the block, compute the rows once. What a lost executor held is computed again."""

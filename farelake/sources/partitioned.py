@@ -18,6 +18,10 @@ from farelake.sources.storage import Partition
 
 FILE_BYTES = 64 << 20
 
+# A task streams its rows into up to this many partitions: a month of days, or a year of both
+# feeds. Without the setting, and beyond it, Spark first sorts the task's rows by partition.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -173,6 +177,9 @@ class PartitionedTable:
         self._writer(self.no_rows()).mode("overwrite").parquet(folder)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+        # The setting stays: taking it back would break a write that another thread planned with it.
+        if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is None:
+            rows.sparkSession.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
         writer = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).write
         writer.option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by)

@@ -171,6 +171,34 @@ def test_a_repair_puts_each_row_in_one_place_however_often_it_is_run(spark, lake
     )
 
 
+def test_a_repair_compares_only_the_rows_in_doubt(spark, lake):
+    sound = [silver_trip(later(second)) for second in range(200)]
+    flawed = [silver_trip(), silver_trip(later(1), fare_amount=-10.0), silver_trip(seconds=5)]
+    table = silver.trips_table(spark, lake.silver)
+    table.store(rows.history(spark, [*sound, *flawed, silver_trip(IN_MARCH, tip_pct=1.0)]))
+    with mock.patch.object(maintenance, "deduplicate", wraps=maintenance.deduplicate) as compare:
+        maintenance.repair(spark, lake.silver, [FEBRUARY, MARCH], rows.zones(spark), lake.removed)
+
+    assert compare.call_args.args[0].count() == 5
+    expected = [sound[0], *sound[2:], silver_trip(IN_MARCH)]
+    assert_rows(table.read(), rows.history(spark, expected).collect())
+    assert_rows(
+        maintenance.removed_trips(spark, lake.removed).read().select("reason", "fare_amount"),
+        [("repeat", 10.0), ("repeat", 10.0), ("fare", -10.0), ("duration", 10.0)],
+    )
+
+
+def test_a_repair_keeps_single_trips_that_were_taken_for_repeats(spark, lake):
+    sound = [silver_trip(later(second)) for second in range(200)]
+    table = silver.trips_table(spark, lake.silver)
+    table.store(rows.history(spark, sound + sound[:100]))
+    with mock.patch("farelake.operators.repeats._FILTER_WORDS", 1):
+        maintenance.repair(spark, lake.silver, [FEBRUARY], rows.zones(spark), lake.removed)
+    assert_rows(table.read(), rows.history(spark, sound).collect())
+    removed = maintenance.removed_trips(spark, lake.removed).read()
+    assert values(removed, "reason") == ["repeat"] * 100
+
+
 def test_refreshing_a_period_equals_a_rebuild_and_touches_no_other(spark, lake, trips):
     def january_files():
         return sorted(Path(lake.gold).glob("*/year=2026/month=01/part-*"))
