@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.columns import empty_table, literal_table
 from farelake.schemas import INT, STRING, schema_of
+from farelake.session import tasks_for
 from farelake.sources import storage
 from farelake.sources.storage import Partition
 
@@ -119,9 +120,11 @@ class PartitionedTable:
         spare_files: int = 0,
         order: Sequence[str] = (),
     ) -> None:
-        """Merge the small files of partitions into one per `file_bytes`, each sorted by `order`.
+        """Merge the small files of partitions into one per `file_bytes`.
 
-        A partition keeps its files if it has no more than that, plus `spare_files`.
+        A partition keeps its files if it has no more than that, plus `spare_files`. A new file is
+        made of runs that are sorted by `order` and do not overlap, so readers can skip its pages.
+        No task sorts a whole large file, whose rows take over ten times its size in memory.
         """
         self.recover()
         limits = {
@@ -137,14 +140,18 @@ class PartitionedTable:
         columns = schema_of(**dict.fromkeys(self.partition_by, STRING), first_file=INT, files=INT)
         draw = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         task = F.expr("int(first_file + pmod(draw, files))")
+        rows = self.read(limits)
         dealt = (
-            self.read(limits)
-            .withColumn("draw", draw)
+            rows.withColumn("draw", draw)
             .fillna(storage.NO_VALUE, self.partition_by)
             .join(literal_table(self.spark, shares, columns), list(self.partition_by))
-            .repartitionById(sum(limits.values()), task)
+            .withColumn("task", task)
         )
-        self.rewrite(limits, dealt.sortWithinPartitions(*self.partition_by, *order))
+        if order:
+            runs = max(tasks_for(rows), self.spark.sparkContext.defaultParallelism)
+            dealt = dealt.repartitionByRange(runs, "task", *order, "draw")
+            dealt = dealt.sortWithinPartitions(*order)
+        self.rewrite(limits, dealt.drop("draw").repartitionById(sum(limits.values()), "task"))
 
     def recover(self) -> None:
         """Finish a `rewrite` whose rows were all written, if there is one."""

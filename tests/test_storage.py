@@ -1,8 +1,10 @@
 """Partitioned tables, scratch space, CSV files and the catalog, also when a write goes wrong."""
 
+from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +87,28 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert [len(table.read([row[1:]]).inputFiles()) for row in STORED] == [2, 1, 1]
 
 
+def test_compaction_sorts_a_large_file_in_runs_before_its_rows_meet(spark, table, capsys):
+    scattered = spark.range(0, 1000, 1, 4).selectExpr("id * 7 % 1000 AS value")
+    table.append(scattered.withColumns({"month": F.lit("03"), "feed": F.lit("a")}))
+    spy = mock.patch.object(
+        PartitionedTable, "rewrite", autospec=True, side_effect=PartitionedTable.rewrite
+    )
+    with spy as rewrite:
+        table.compact([("03",)], order=["value"])
+
+    rewrite.call_args.args[2].explain()
+    writing_task, _, earlier_tasks = capsys.readouterr().out.partition("Exchange")
+    assert "Sort" not in writing_task
+    assert "Sort" in earlier_tasks
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+
+    [file] = Path(table.folder(("03", "a"))).glob("part-*")
+    stored = pq.ParquetFile(file).read()["value"].to_pylist()
+    assert sorted(stored) == list(range(1000))
+    run_ends = sum(following != value + 1 for value, following in pairwise(stored))
+    assert run_ends < spark.sparkContext.defaultParallelism
+
+
 def test_the_catalog_gains_new_partitions_and_logs_vanished_ones(spark, lake, table, caplog):
     name = lake.table("stored")
     catalog.create_database(spark, lake.database, lake.gold)
