@@ -19,8 +19,11 @@ from farelake.operators.cleaning import (
     rules,
     stack_feeds,
 )
+from farelake.operators.repeats import flag_repeats
 from farelake.periods import PERIOD
 from farelake.schemas import FEED_PERIOD, ROUTE, TRIP
+from farelake.session import shuffles_sized_for
+from farelake.sources.storage import materialize
 
 _FILE = ("taxi_type", *PERIOD)
 
@@ -90,21 +93,26 @@ def duplicate_trip_groups(rows: DataFrame, limits: Limits = LIMITS) -> DataFrame
 
 
 def cross_file_repeats(rows: DataFrame) -> DataFrame:
-    """Trips that several files hold, of one feed or of both, and so escape deduplication."""
-    return (
-        rows.where(all_present(TRIP))
-        .groupBy(*TRIP, *_FILE)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*TRIP)
-        .agg(
-            F.count("*").alias("file_count"),
-            F.sum("rows").alias("row_count"),
-            (F.min("taxi_type") != F.max("taxi_type")).alias("in_both_feeds"),
-            F.min(filed_period_text()).alias("first_period"),
-            F.max(filed_period_text()).alias("last_period"),
+    """Trips that several files hold, of one feed or of both, and so escape deduplication.
+
+    A trip with a single row cannot be one, so files are counted only for those that may repeat.
+    """
+    with shuffles_sized_for(rows):
+        return materialize(
+            flag_repeats(rows.where(all_present(TRIP)), TRIP)
+            .where("may_repeat")
+            .groupBy(*TRIP, *_FILE)
+            .agg(F.count("*").alias("rows"))
+            .groupBy(*TRIP)
+            .agg(
+                F.count("*").alias("file_count"),
+                F.sum("rows").alias("row_count"),
+                (F.min("taxi_type") != F.max("taxi_type")).alias("in_both_feeds"),
+                F.min(filed_period_text()).alias("first_period"),
+                F.max(filed_period_text()).alias("last_period"),
+            )
+            .where(F.col("file_count") > 1)
         )
-        .where(F.col("file_count") > 1)
-    )
 
 
 def misfiled_trips(rows: DataFrame) -> DataFrame:

@@ -15,9 +15,12 @@ Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
 
-# A task sorts or groups this many trips in under 200 MB.
+# A task sorts or groups this many trips in about 200 MB.
 _ROWS_IN_MEMORY = 500_000
 
+# Shuffled rows take over ten times their compressed size once a task groups them.
+_SMALL_MERGES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,7 +62,7 @@ def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
     """
     spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
     partitions = max(int(spark.conf.get(setting)), tasks_for(rows))
-    with temporary_settings(spark, {setting: str(partitions)}):
+    with temporary_settings(spark, {setting: str(partitions)} | _SMALL_MERGES):
         yield
 
 
