@@ -13,7 +13,7 @@ from farelake.jobs import corrections, daily, gold, maintenance, silver
 from farelake.jobs.export import export_reports
 from farelake.jobs.landing import land
 from farelake.jobs.quarantine import quarantine_rejected
-from farelake.operators.cleaning import normalize
+from farelake.operators.cleaning import deduplicate, normalize
 from farelake.operators.marts import DEMAND_MART, MARTS
 from farelake.operators.reconciliation import rule_audit
 from farelake.operators.staging import stage
@@ -176,10 +176,16 @@ def test_a_repair_compares_only_the_rows_in_doubt(spark, lake):
     flawed = [silver_trip(), silver_trip(later(1), fare_amount=-10.0), silver_trip(seconds=5)]
     table = silver.trips_table(spark, lake.silver)
     table.store(rows.history(spark, [*sound, *flawed, silver_trip(IN_MARCH, tip_pct=1.0)]))
-    with mock.patch.object(maintenance, "deduplicate", wraps=maintenance.deduplicate) as compare:
+    compared = []
+
+    def counting(candidates):
+        compared.append(candidates.count())
+        return deduplicate(candidates)
+
+    with mock.patch.object(maintenance, "deduplicate", counting):
         maintenance.repair(spark, lake.silver, [FEBRUARY, MARCH], rows.zones(spark), lake.removed)
 
-    assert compare.call_args.args[0].count() == 5
+    assert compared == [5]
     expected = [sound[0], *sound[2:], silver_trip(IN_MARCH)]
     assert_rows(table.read(), rows.history(spark, expected).collect())
     assert_rows(
